@@ -1,0 +1,20 @@
+"""DuckDB statements that state what some jobs return, kept beside the jobs.
+
+Each ``sql/<name>.sql`` file computes the same rows as the job of that name,
+over the raw tables registered as views under their own names (``inms``,
+``master_plan``, ``cda``). They serve as independent checks of the Spark jobs.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def names() -> list[str]:
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+
+
+def load(name: str) -> str:
+    return (SQL_DIR / f"{name}.sql").read_text()
