@@ -62,9 +62,13 @@ def dense_ids(df: DataFrame, order_by: list, id_col: str = "id",
     )
     if not groups:
         return numbered
-    starts = numbered.groupBy(*groups).agg((F.min(id_col) - 1).alias("_start"))
+    renamed = {g: f"_group_{i}" for i, g in enumerate(groups)}
+    starts = numbered.groupBy(*groups).agg((F.min(id_col) - 1).alias("_start")).select(
+        *[F.col(g).alias(renamed[g]) for g in groups], "_start"
+    )
+    cond = [F.col(g).eqNullSafe(F.col(renamed[g])) for g in groups]
     return (
-        numbered.join(starts, [numbered[g].eqNullSafe(starts[g]) for g in groups])
-        .select(*[numbered[c] for c in numbered.columns if c != id_col],
-                (numbered[id_col] - starts["_start"]).alias(id_col))
+        numbered.join(starts, cond)
+        .withColumn(id_col, F.col(id_col) - F.col("_start"))
+        .drop("_start", *renamed.values())
     )
