@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plumeline.session import shared_dir
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -44,6 +46,7 @@ def dense_ids(df: DataFrame, order_by: list, id_col: str = "id",
 
     full_order = [F.col(g).asc_nulls_last() for g in groups] + order
     ranged = df.repartitionByRange(*full_order).sortWithinPartitions(*full_order)
+    shared_dir(df.sparkSession)  # checkpoints go to the cluster's shared folder
     fixed = ranged.checkpoint(eager=True)
     tagged = fixed.withColumn("_rowpos", F.monotonically_increasing_id())
     part = F.shiftright(F.col("_rowpos"), _POSITION_BITS)
