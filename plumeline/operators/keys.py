@@ -1,19 +1,22 @@
 """Dense surrogate keys 1..n in a stated order.
 
 A global ``row_number()`` window moves every row into one task, and
-``monotonically_increasing_id()`` leaves gaps. :func:`dense_ids` gets exact
-consecutive ids without either:
+``monotonically_increasing_id()`` leaves gaps. :func:`dense_ids` counts the
+input first. Up to ``single_task_rows`` rows (or when the caller declares the
+input bounded by construction, such as one row per week) one window numbers
+them. Larger inputs are numbered without gathering them anywhere:
 
-1. range-partition the rows on the full ordering and sort each partition;
-2. checkpoint that to the shared folder, which fixes the partitions and the
-   row order inside each, and survives the loss of executors;
+1. range-partition the rows on the full ordering and sort each partition, so
+   even a hot key range is split across tasks;
+2. tag each row with its partition and its position inside the partition
+   and write that to the shared folder, which fixes the numbering inputs and
+   survives the loss of executors;
 3. count rows per partition (one small row per partition), turn the counts
    into starting offsets and broadcast them;
 4. id = partition offset + position inside the partition + 1.
 
 Rows equal on every ordering column are interchangeable, so any order among
-them is right. Only inputs whose size is bounded by construction (one row
-per week, say) use a single global window, via ``bounded=True``.
+them is right.
 """
 
 from __future__ import annotations
@@ -21,9 +24,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumeline.session import shared_dir
+from plumeline.session import run_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
+# Inputs up to this many rows are numbered by a single window.
+SINGLE_TASK_ROWS = 1_000_000
 
 
 def _order_columns(order_by: list) -> list[Column]:
@@ -31,37 +36,39 @@ def _order_columns(order_by: list) -> list[Column]:
 
 
 def dense_ids(df: DataFrame, order_by: list, id_col: str = "id",
-              partition_by: list[str] | None = None, bounded: bool = False) -> DataFrame:
+              partition_by: list[str] | None = None, bounded: bool = False,
+              single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Add ``id_col`` numbering rows 1..n by ``order_by`` (per ``partition_by`` group).
 
     String entries of ``order_by`` sort ascending with NULLs last; Column
-    entries keep their own direction. ``bounded=True`` declares the input
-    small by construction and numbers it with one window.
+    entries keep their own direction.
     """
     order = _order_columns(order_by)
     groups = list(partition_by or [])
-    if bounded:
+    if bounded or df.count() <= single_task_rows:
         w = Window.partitionBy(*groups).orderBy(*order) if groups else Window.orderBy(*order)
         return df.withColumn(id_col, F.row_number().over(w).cast("long"))
 
     full_order = [F.col(g).asc_nulls_last() for g in groups] + order
     ranged = df.repartitionByRange(*full_order).sortWithinPartitions(*full_order)
-    shared_dir(df.sparkSession)  # checkpoints go to the cluster's shared folder
-    fixed = ranged.checkpoint(eager=True)
-    tagged = fixed.withColumn("_rowpos", F.monotonically_increasing_id())
-    part = F.shiftright(F.col("_rowpos"), _POSITION_BITS)
-    local = F.col("_rowpos").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    rowpos = F.monotonically_increasing_id()
+    tagged_path = run_dir(df.sparkSession, "dense-ids")
+    ranged.select(
+        "*",
+        F.shiftright(rowpos, _POSITION_BITS).alias("_part"),
+        rowpos.bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_local"),
+    ).write.parquet(tagged_path)
+    tagged = df.sparkSession.read.parquet(tagged_path)
 
-    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = tagged.groupBy("_part").agg((F.max("_local") + 1).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
     numbered = (
-        tagged.withColumn("_part", part)
-        .join(F.broadcast(offsets), "_part")
-        .withColumn(id_col, (F.col("_offset") + local + 1).cast("long"))
-        .drop("_part", "_offset", "_rowpos")
+        tagged.join(F.broadcast(offsets), "_part")
+        .withColumn(id_col, (F.col("_offset") + F.col("_local") + 1).cast("long"))
+        .drop("_part", "_offset", "_local")
     )
     if not groups:
         return numbered

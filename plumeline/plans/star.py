@@ -33,7 +33,7 @@ from plumeline.operators.keys import dense_ids
 from plumeline.schemas import PLAN_COLUMNS
 from plumeline.session import run_dir
 from plumeline.sources.feeds import read_feed_table, table_path
-from plumeline.sources.tables import replace_table
+from plumeline.sources.tables import materialize, replace_table
 
 # Lookup name, plan column it is built from, and the events column holding its id.
 LOOKUPS = [
@@ -246,16 +246,16 @@ def approx_lookup_cardinality(plan: DataFrame, relative_error: float = 0.01) ->
 # ------------------------------------------------------------ job entries
 
 def built_star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Lookups and events built from the plan, both checkpointed."""
+    """Lookups and events built from the plan, both written to the shared folder."""
     plan = read_plan(spark, data_dir)
-    lookups = build_lookups(plan).checkpoint(eager=True)
-    events = build_events(plan, lookups).checkpoint(eager=True)
+    lookups = materialize(build_lookups(plan), "lookups")
+    events = materialize(build_events(plan, lookups), "events")
     return lookups, events
 
 
 def run_build_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the five lookups, check their ids and write each as a table."""
-    lookups = build_lookups(read_plan(spark, data_dir)).checkpoint(eager=True)
+    lookups = materialize(build_lookups(read_plan(spark, data_dir)), "lookups")
     checks = [duplicate_or_null_keys(lookup_table(lookups, n), "id", n) for n, _, _ in LOOKUPS]
     raise_if_any(union_all(checks), "lookup ids")
     out = run_dir(spark, "lookups")

@@ -17,7 +17,7 @@ from plumeline.operators.checks import duplicate_or_null_keys, raise_if_any, uni
 from plumeline.plans import impacts, star, telemetry
 from plumeline.session import run_dir
 from plumeline.sources.feeds import read_feed, table_path
-from plumeline.sources.tables import replace_table
+from plumeline.sources.tables import materialize, replace_table
 
 TABLES = ["staged_master_plan", "staged_inms", "staged_cda", "event_types", "requests",
           "spass_types", "targets", "teams", "events", "enceladus_events", "cleaned_inms",
@@ -36,14 +36,14 @@ def build_warehouse(spark: SparkSession, plan_path: str, inms_path: str, cda_pat
     inms = replace_table(read_feed(spark, inms_path, "inms", fmt), path("staged_inms"))
     cda = replace_table(read_feed(spark, cda_path, "cda", fmt), path("staged_cda"))
 
-    lookups = star.build_lookups(plan).checkpoint(eager=True)
+    lookups = replace_table(star.build_lookups(plan), path("lookups"))
     checks = [duplicate_or_null_keys(star.lookup_table(lookups, n), "id", n)
               for n, _, _ in star.LOOKUPS]
     raise_if_any(union_all(checks), "lookup ids")
     for name, _, _ in star.LOOKUPS:
         replace_table(star.lookup_table(lookups, name), path(name))
 
-    events = star.build_events(plan, lookups).checkpoint(eager=True)
+    events = materialize(star.build_events(plan, lookups), "events")
     raise_if_any(star.events_integrity(events, lookups), "events")
     events = replace_table(events, path("events"))
     replace_table(star.target_events(events, lookups), path("enceladus_events"))

@@ -23,3 +23,14 @@ def replace_sorted_table(df: DataFrame, path: str, *order) -> DataFrame:
     whole files for range filters. Readers still sort again for display order.
     """
     return replace_table(df.repartitionByRange(*order).sortWithinPartitions(*order), path)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared folder and read it back.
+
+    Cuts the lineage so later jobs start from the written rows, and the rows
+    survive the loss of executors.
+    """
+    from plumeline.session import run_dir
+
+    return replace_table(df, run_dir(df.sparkSession, name))
