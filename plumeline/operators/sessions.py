@@ -43,7 +43,7 @@ def session_starts(df: DataFrame, ts: str, gap_seconds: int,
         F.lag("_bucket").over(ordered).alias("_prev_bucket"),
         F.lag("_last").over(ordered).alias("_prev_last"),
     )
-    gap_before = F.timestamp_diff("MICROSECOND", F.col("_prev_last"), F.col("_first"))
+    gap_before = ntz_micros(F.col("_first")) - ntz_micros(F.col("_prev_last"))
     starts_here = (
         F.col("_prev_bucket").isNull()
         | (F.col("_prev_bucket") < F.col("_bucket") - 1)

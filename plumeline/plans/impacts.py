@@ -43,18 +43,19 @@ def read_cda(spark: SparkSession, data_dir: str) -> DataFrame:
 def impact_rows(raw: DataFrame) -> DataFrame:
     """One typed row per feed row, repeats kept; untypeable text stops the job."""
     counter_text = without_marker(F.col("counter_number"), NO_COUNTER)
-    counter = strict(int_text(counter_text), counter_text, "counter_number")
-    time_stamp = strict(wallclock(F.col("impact_event_time")), F.col("impact_event_time"),
-                        "impact_event_time")
-    measures = [
-        strict(decimal_text(F.col(src), p, s), F.col(src), src).alias(name)
-        for name, src, p, s in MEASURES
-    ]
-    typed = raw.select(
-        strict(int_text(F.col("event_id")), F.col("event_id"), "event_id").alias("id"),
-        time_stamp.alias("time_stamp"),
-        counter.alias("counter"),
-        *measures,
+    parsed = raw.select(
+        "event_id", "impact_event_time", counter_text.alias("counter_text"),
+        *[F.col(src) for _, src, _, _ in MEASURES],
+        int_text(F.col("event_id")).alias("_id"),
+        wallclock(F.col("impact_event_time")).alias("_time"),
+        int_text(counter_text).alias("_counter"),
+        *[decimal_text(F.col(src), p, s).alias(f"_{name}") for name, src, p, s in MEASURES],
+    )
+    typed = parsed.select(
+        strict(F.col("_id"), F.col("event_id"), "event_id").alias("id"),
+        strict(F.col("_time"), F.col("impact_event_time"), "impact_event_time").alias("time_stamp"),
+        strict(F.col("_counter"), F.col("counter_text"), "counter_number").alias("counter"),
+        *[strict(F.col(f"_{name}"), F.col(src), src).alias(name) for name, src, _, _ in MEASURES],
     )
     return typed.select(
         "id", "time_stamp", F.to_date("time_stamp").alias("impact_date"), "counter",

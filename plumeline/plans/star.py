@@ -98,9 +98,12 @@ def typed_plan(plan: DataFrame) -> DataFrame:
     trailing spaces are cut, stops the job.
     """
     start = F.col("start_time_utc")
+    # Parse in a projection of its own, so the check below reads the parsed
+    # column instead of repeating the parse inside a conditional.
+    parsed = plan.select(*PLAN_COLUMNS, instant(start).alias("_instant"))
     missing = F.raise_error(F.lit("start_time_utc is null"))
     time_stamp = F.when(start.isNull(), missing).otherwise(
-        strict(instant(start), start, "start_time_utc")
+        strict(F.col("_instant"), start, "start_time_utc")
     )
     title = F.col("title")
     too_long = F.concat(F.lit("title longer than 500 characters: "), F.substring(title, 1, 60))
@@ -109,7 +112,7 @@ def typed_plan(plan: DataFrame) -> DataFrame:
         .when(F.length(title) > TITLE_LIMIT, F.substring(title, 1, TITLE_LIMIT))
         .otherwise(title)
     )
-    return plan.select(
+    return parsed.select(
         time_stamp.alias("time_stamp"), stored_title.alias("stored_title"), *PLAN_COLUMNS
     )
 

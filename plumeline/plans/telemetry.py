@@ -71,9 +71,14 @@ def flyby_altitudes(raw: DataFrame, target: str = TARGET) -> DataFrame:
     A kept row whose time or altitude does not type stops the job.
     """
     kept = clean_inms(raw).where((F.col("target") == F.lit(target)) & F.col("alt_t").isNotNull())
-    typed = kept.select(
-        strict(wallclock(F.col("sclk")), F.col("sclk"), "sclk").alias("time_stamp"),
-        strict(decimal_text(F.col("alt_t"), *ALTITUDE_TYPE), F.col("alt_t"), "alt_t").alias("altitude"),
+    parsed = kept.select(
+        "sclk", "alt_t",
+        wallclock(F.col("sclk")).alias("_time"),
+        decimal_text(F.col("alt_t"), *ALTITUDE_TYPE).alias("_altitude"),
+    )
+    typed = parsed.select(
+        strict(F.col("_time"), F.col("sclk"), "sclk").alias("time_stamp"),
+        strict(F.col("_altitude"), F.col("alt_t"), "alt_t").alias("altitude"),
     )
     return _with_week(typed)
 
@@ -101,16 +106,19 @@ def inms_quarantine(raw: DataFrame) -> DataFrame:
     altitude, 'bad_time' and 'bad_altitude'. Non-junk rows without an
     altitude are not reported.
     """
-    time_ok = wallclock(F.col("sclk")).isNotNull()
-    alt_ok = decimal_text(F.col("alt_t"), *ALTITUDE_TYPE).isNotNull()
+    judged = raw.select(
+        "sclk", "target", "alt_t",
+        wallclock(F.col("sclk")).isNotNull().alias("_time_ok"),
+        decimal_text(F.col("alt_t"), *ALTITUDE_TYPE).isNotNull().alias("_alt_ok"),
+    )
     reason = (
         F.when(junk_row("sclk", HEADER_TEXT), F.lit("junk"))
         .when(F.col("alt_t").isNull(), F.lit(None))
-        .when(~time_ok, F.lit("bad_time"))
-        .when(~alt_ok, F.lit("bad_altitude"))
+        .when(~F.col("_time_ok"), F.lit("bad_time"))
+        .when(~F.col("_alt_ok"), F.lit("bad_altitude"))
     )
     return (
-        raw.select(reason.alias("reason"), "sclk", "target", "alt_t")
+        judged.select(reason.alias("reason"), "sclk", "target", "alt_t")
         .where(F.col("reason").isNotNull())
     )
 
