@@ -14,7 +14,8 @@ spread instead, using fixed buckets one ``gap`` wide:
 
 The bucket table is bounded by the series' time span divided by ``gap``, not
 by its row count, so a bucket holding a third of all readings costs no more
-than any other.
+than any other. It is counted, and broadcast when the count is small; a
+larger one is joined by shuffle, where adaptive execution splits hot buckets.
 """
 
 from __future__ import annotations
@@ -23,6 +24,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.functions.times import ntz_micros
+from plumeline.sources.tables import materialize
+
+
+# Bucket tables up to this many rows are broadcast to the readings.
+BROADCAST_BUCKETS = 1_000_000
 
 
 def session_starts(df: DataFrame, ts: str, gap_seconds: int,
@@ -60,6 +66,10 @@ def session_starts(df: DataFrame, ts: str, gap_seconds: int,
         .over(ordered.rowsBetween(Window.unboundedPreceding, -1))
         .alias("_carried"),
     )
+    # Written to the shared folder: the small table is read twice (count, join).
+    carried = materialize(carried, "session-buckets")
+    if carried.count() <= BROADCAST_BUCKETS:
+        carried = F.broadcast(carried)
     joined = with_bucket.join(carried, "_bucket", "left")
     start = F.when(
         F.col("_start_here").isNotNull() & (F.col(ts) >= F.col("_start_here")),

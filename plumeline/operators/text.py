@@ -24,7 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from plumeline.sources.tables import materialize
+
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
+# Vocabularies up to this many distinct terms are broadcast to the token join.
+BROADCAST_TERMS = 1_000_000
 # The English stop-word list used for search: the first 127 words of Spark's
 # default English list, which is the classic search-engine list ending at "now".
 STOP_WORD_COUNT = 127
@@ -74,7 +78,12 @@ def search_vectors(docs: DataFrame, id_col: str, text_col: str,
     """
     stops = list(stop_words)
     tokens = token_positions(docs, id_col, text_col).where(~F.col("term").isin(stops))
-    vocab = stem_vocabulary(tokens, stemmer)
+    # The stemmed vocabulary is written once and counted; a vocabulary under
+    # the limit is broadcast, a larger one joined by shuffle, where adaptive
+    # execution splits the partitions of very common terms.
+    vocab = materialize(stem_vocabulary(tokens, stemmer), "vocabulary")
+    if vocab.count() <= BROADCAST_TERMS:
+        vocab = F.broadcast(vocab)
     postings = (
         tokens.join(vocab, "term")
         .groupBy("id", "lexeme")
