@@ -5,7 +5,7 @@ import importlib
 import pytest
 
 from compare import assert_same_rows
-from plumeline.plans import reference_sql
+from plumeline.plans import check_sql
 
 MODULES = ["telemetry", "star", "impacts", "staging", "search"]
 
@@ -18,13 +18,13 @@ def _job(name):
     raise KeyError(name)
 
 
-@pytest.mark.parametrize("name", reference_sql.names())
+@pytest.mark.parametrize("name", check_sql.names())
 def test_job_matches_its_sql(spark, sf001, name):
-    assert_same_rows(_job(name)(spark, sf001), reference_sql.load(name), sf001)
+    assert_same_rows(_job(name)(spark, sf001), check_sql.load(name), sf001)
 
 
 @pytest.mark.parametrize("name", ["flybys", "nadirs_by_altitude", "build_events", "cda_quarantine",
                                   "inms_quarantine", "label_variants", "plan_repeated_rows"])
 def test_odd_tables_match_too(spark, data_root, name):
     odd = f"{data_root}/odd"
-    assert_same_rows(_job(name)(spark, odd), reference_sql.load(name), odd)
+    assert_same_rows(_job(name)(spark, odd), check_sql.load(name), odd)
