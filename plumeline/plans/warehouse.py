@@ -1,8 +1,9 @@
 """Build the whole warehouse from the three raw feeds in one run.
 
-Order: stage the three feeds; build and check the lookups; build, check and
-write events; the Enceladus event view; cleaned telemetry, the altitude
-series and flybys; typed impacts. Every table is written with ``overwrite``
+Three independent branches: the plan (stage, build and check the lookups,
+build, check and write events, the Enceladus event view), the telemetry
+(stage, cleaned rows, the altitude series, flybys) and the impacts (stage,
+typed impacts). Every table is written with ``overwrite``
 to a folder of its own, so a second run, or a run after one that stopped
 part way, leaves the same tables and never duplicates rows. A failed check
 raises before any table that depends on it is written. Derived tables read
@@ -11,6 +12,8 @@ their inputs back from the written tables, which also cuts the lineage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plumeline.operators.checks import duplicate_or_null_keys, raise_if_any, union_all
@@ -26,35 +29,53 @@ TABLES = ["staged_master_plan", "staged_inms", "staged_cda", "event_types", "req
 
 def build_warehouse(spark: SparkSession, plan_path: str, inms_path: str, cda_path: str,
                     out_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Write all fourteen tables under ``out_dir``; return (table_name, row_count)."""
+    """Write all fourteen tables under ``out_dir``; return (table_name, row_count).
+
+    The plan, telemetry and impact branches share nothing, so they are
+    submitted as concurrent Spark jobs from three driver threads; within a
+    branch each step waits for the one it reads. A failure in one branch
+    stops that branch before it writes anything that depends on the failed
+    step, and is raised once the other branches have finished.
+    """
     out = out_dir.rstrip("/")
 
     def path(name: str) -> str:
         return f"{out}/{name}"
 
-    plan = replace_table(read_feed(spark, plan_path, "master_plan", fmt), path("staged_master_plan"))
-    inms = replace_table(read_feed(spark, inms_path, "inms", fmt), path("staged_inms"))
-    cda = replace_table(read_feed(spark, cda_path, "cda", fmt), path("staged_cda"))
-
-    lookups = replace_table(star.build_lookups(plan), path("lookups"))
-    checks = [duplicate_or_null_keys(star.lookup_table(lookups, n), "id", n)
-              for n, _, _ in star.LOOKUPS]
-    raise_if_any(union_all(checks), "lookup ids")
-    for name, _, _ in star.LOOKUPS:
-        replace_table(star.lookup_table(lookups, name), path(name))
-
-    events = materialize(star.build_events(plan, lookups), "events")
-    raise_if_any(star.events_integrity(events, lookups), "events")
-    events = replace_table(events, path("events"))
-    replace_table(star.target_events(events, lookups), path("enceladus_events"))
-
-    replace_table(telemetry.clean_inms(inms), path("cleaned_inms"))
-    alts = replace_table(telemetry.flyby_altitudes(inms), path("flyby_altitudes"))
-    replace_table(telemetry.flybys(alts), path("flybys"))
-
-    replace_table(impacts.cda_impacts(cda), path("impacts"))
-
-    counts = [(name, spark.read.parquet(path(name)).count()) for name in TABLES]
+    def plan_branch() -> None:
+        plan = replace_table(read_feed(spark, plan_path, "master_plan", fmt),
+                             path("staged_master_plan"))
+        lookups = replace_table(star.build_lookups(plan), path("lookups"))
+        checks = [duplicate_or_null_keys(star.lookup_table(lookups, n), "id", n)
+                  for n, _, _ in star.LOOKUPS]
+        raise_if_any(union_all(checks), "lookup ids")
+        with ThreadPoolExecutor(max_workers=len(star.LOOKUPS)) as pool:
+            list(pool.map(lambda n: replace_table(star.lookup_table(lookups, n), path(n)),
+                          [n for n, _, _ in star.LOOKUPS]))
+        events = materialize(star.build_events(plan, lookups), "events")
+        raise_if_any(star.events_integrity(events, lookups), "events")
+        events = replace_table(events, path("events"))
+        replace_table(star.target_events(events, lookups), path("enceladus_events"))
+
+    def telemetry_branch() -> None:
+        inms = replace_table(read_feed(spark, inms_path, "inms", fmt), path("staged_inms"))
+        replace_table(telemetry.clean_inms(inms), path("cleaned_inms"))
+        alts = replace_table(telemetry.flyby_altitudes(inms), path("flyby_altitudes"))
+        replace_table(telemetry.flybys(alts), path("flybys"))
+
+    def impacts_branch() -> None:
+        cda = replace_table(read_feed(spark, cda_path, "cda", fmt), path("staged_cda"))
+        replace_table(impacts.cda_impacts(cda), path("impacts"))
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        futures = [pool.submit(branch) for branch in (plan_branch, telemetry_branch, impacts_branch)]
+        errors = [f.exception() for f in futures]
+    for error in errors:
+        if error is not None:
+            raise error
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        counts = list(pool.map(lambda n: (n, spark.read.parquet(path(n)).count()), TABLES))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

@@ -12,3 +12,17 @@ def test_rebuild_replaces_tables(spark, sf0001, scratch_dir):
     assert first == second and sorted(first) == sorted(TABLES)
     plan_rows = spark.read.parquet(paths[0]).count()
     assert first["events"] == plan_rows == first["staged_master_plan"]
+
+
+def test_failed_validation_stops_only_what_depends_on_it(spark, sf0001, scratch_dir):
+    import pytest
+    from pyspark.sql import functions as F
+
+    plan = spark.read.parquet(table_path(sf0001, "master_plan"))
+    bad_plan = os.path.join(scratch_dir, "bad_plan")
+    plan.withColumn("title", F.lit("z" * 600)).write.parquet(bad_plan)
+    out = os.path.join(scratch_dir, "warehouse")
+    with pytest.raises(Exception, match="title"):
+        build_warehouse(spark, bad_plan, table_path(sf0001, "inms"), table_path(sf0001, "cda"), out)
+    assert not os.path.exists(os.path.join(out, "events"))
+    assert os.path.exists(os.path.join(out, "flybys")) and os.path.exists(os.path.join(out, "impacts"))
