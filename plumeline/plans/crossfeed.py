@@ -1,4 +1,4 @@
-"""Jobs that line the three feeds up by week.
+"""Jobs that line the three feeds up by week or by pass.
 
 An Enceladus flyby belongs to a (calendar year, ISO week) bucket. Planned
 events and dust impacts in the same bucket are paired with it. Flybys hold
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumeline.functions.times import calendar_year, iso_week, utc_wallclock
+from plumeline.operators.intervals import points_in_intervals
 from plumeline.plans import impacts, star, telemetry
 
 
@@ -44,6 +45,23 @@ def flyby_impacts(flybys_with_weeks: DataFrame, impacts_df: DataFrame) -> DataFr
                          "particle_mass", "particle_charge")
 
 
+def impacts_per_pass(passes: DataFrame, impacts_df: DataFrame) -> DataFrame:
+    """Per Enceladus pass: the dust impacts recorded between its first and last reading.
+
+    Every pass keeps a row, with zero impacts when none fall inside it.
+    ``total_mass`` and ``max_mass`` are over the impacts' typed particle mass.
+    """
+    hits = impacts_df.select(F.col("time_stamp").alias("impact_time"), "particle_mass")
+    paired = points_in_intervals(hits, "impact_time", passes, "first_time", "last_time", "right")
+    return paired.groupBy("pass_no", "first_time", "last_time").agg(
+        F.count("impact_time").alias("impacts"),
+        F.sum("particle_mass").alias("total_mass"),
+        F.max("particle_mass").alias("max_mass"),
+    ).select("pass_no", "first_time", "last_time", "impacts",
+             F.coalesce(F.col("total_mass"), F.lit(0).cast("decimal(14,1)")).alias("total_mass"),
+             "max_mass")
+
+
 def run_flyby_plan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     lookups, events = star.built_star(spark, data_dir)
     passes = telemetry.flybys_with_weeks(
@@ -55,3 +73,9 @@ def run_flyby_impacts(spark: SparkSession, data_dir: str) -> DataFrame:
     passes = telemetry.flybys_with_weeks(
         telemetry.flyby_altitudes(telemetry.read_inms(spark, data_dir)))
     return flyby_impacts(passes, impacts.cda_impacts(impacts.read_cda(spark, data_dir)))
+
+
+def run_impacts_per_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    passes = telemetry.enceladus_passes(
+        telemetry.flyby_altitudes(telemetry.read_inms(spark, data_dir)))
+    return impacts_per_pass(passes, impacts.impact_rows(impacts.read_cda(spark, data_dir)))

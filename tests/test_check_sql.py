@@ -7,7 +7,7 @@ import pytest
 from compare import assert_same_rows
 from plumeline.plans import check_sql
 
-MODULES = ["telemetry", "star", "impacts", "staging", "search"]
+MODULES = ["telemetry", "star", "impacts", "staging", "search", "crossfeed"]
 
 
 def _job(name):
