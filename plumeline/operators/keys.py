@@ -6,8 +6,9 @@ input first. Up to ``single_task_rows`` rows (or when the caller declares the
 input bounded by construction, such as one row per week) one window numbers
 them. Larger inputs are numbered without gathering them anywhere:
 
-1. range-partition the rows on the full ordering and sort each partition, so
-   even a hot key range is split across tasks;
+1. range-partition the rows on the full ordering, with a hash of each row's
+   input position as the last tie-breaker, and sort each partition, so even a
+   hot key range or a large group of identical rows is split across tasks;
 2. tag each row with its partition and its position inside the partition
    and write that to the shared folder, which fixes the numbering inputs and
    survives the loss of executors;
@@ -49,8 +50,16 @@ def dense_ids(df: DataFrame, order_by: list, id_col: str = "id",
         w = Window.partitionBy(*groups).orderBy(*order) if groups else Window.orderBy(*order)
         return df.withColumn(id_col, F.row_number().over(w).cast("long"))
 
-    full_order = [F.col(g).asc_nulls_last() for g in groups] + order
-    ranged = df.repartitionByRange(*full_order).sortWithinPartitions(*full_order)
+    # Copies of one row compare equal on every ordering column, so a group of
+    # copies would land in one range partition. A hash of each row's input
+    # position breaks those ties and spreads the copies over partitions; any
+    # order among copies is right. The position is fixed by the input split,
+    # so a retried task sees the same value.
+    spread = df.withColumn(
+        "_tiebreak", F.xxhash64(F.spark_partition_id(), F.monotonically_increasing_id())
+    )
+    full_order = [F.col(g).asc_nulls_last() for g in groups] + order + [F.col("_tiebreak")]
+    ranged = spread.repartitionByRange(*full_order).sortWithinPartitions(*full_order)
     rowpos = F.monotonically_increasing_id()
     tagged_path = run_dir(df.sparkSession, "dense-ids")
     ranged.select(
@@ -68,7 +77,7 @@ def dense_ids(df: DataFrame, order_by: list, id_col: str = "id",
     numbered = (
         tagged.join(F.broadcast(offsets), "_part")
         .withColumn(id_col, (F.col("_offset") + F.col("_local") + 1).cast("long"))
-        .drop("_part", "_offset", "_local")
+        .drop("_part", "_offset", "_local", "_tiebreak")
     )
     if not groups:
         return numbered
