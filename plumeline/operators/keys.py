@@ -29,7 +29,7 @@ from plumeline.session import run_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 # Inputs up to this many rows are numbered by a single window.
-SINGLE_TASK_ROWS = 1_000_000
+SINGLE_TASK_ROWS = 200_000
 
 
 def _order_columns(order_by: list) -> list[Column]:
