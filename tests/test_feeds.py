@@ -35,3 +35,21 @@ def test_other_headers_fail(spark, scratch_dir):
     path = _write(scratch_dir, HEADER.replace("event_id", "id") + GOOD)
     with pytest.raises(Exception):
         read_feed_csv(spark, path, "cda").collect()
+
+
+@pytest.mark.parametrize("feed", ["master_plan", "inms", "cda"])
+def test_csv_round_trip_keeps_every_row_exactly(spark, data_root, scratch_dir, feed):
+    """Feeds written as CSV and read back equal the Parquet feeds, NULLs and empty text apart."""
+    from plumeline.sources.feeds import read_feed_table, table_path
+
+    odd = os.path.join(data_root, "odd")
+    source = read_feed_table(spark, table_path(odd, feed), feed)
+    out = os.path.join(scratch_dir, f"{feed}_csv")
+    (source.write.option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(out))
+    back = read_feed_csv(spark, out, feed, multiline=(feed == "master_plan"))
+    got = sorted(map(tuple, back.collect()), key=repr)
+    want = sorted(map(tuple, source.collect()), key=repr)
+    assert len(got) == len(want)
+    assert got == want

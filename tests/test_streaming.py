@@ -71,3 +71,22 @@ def test_streamed_impacts_equal_batch_impacts(spark, sf0001, scratch_dir):
     got = sorted(map(tuple, spark.read.parquet(f"{out}/table").collect()), key=repr)
     want = sorted(map(tuple, I.cda_impacts(raw).drop("seq").collect()), key=repr)
     assert got == want
+
+
+def test_a_row_that_does_not_type_stops_the_stream(spark, scratch_dir):
+    import pytest
+
+    from fixtures import telemetry_frame
+
+    # Made-up readings: the second one has an altitude that is not a number.
+    rows = [("2005-048T03:30:00", "ENCELADUS", "12.5"), ("2005-048T03:30:10", "ENCELADUS", "N/A")]
+    folder = os.path.join(scratch_dir, "parts")
+    telemetry_frame(spark, rows).coalesce(1).write.parquet(folder)
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    (part,) = glob.glob(os.path.join(folder, "part-*.parquet"))
+    shutil.copy(part, os.path.join(landing, "b0.parquet"))
+    out = os.path.join(scratch_dir, "out")
+    stream = feed_stream(spark, landing, "inms", "b*.parquet")
+    with pytest.raises(Exception, match="alt_t"):
+        run_to_end(append_to_table(T.flyby_altitudes(stream), f"{out}/table", f"{out}/ck"))
