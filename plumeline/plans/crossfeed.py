@@ -62,6 +62,21 @@ def impacts_per_pass(passes: DataFrame, impacts_df: DataFrame) -> DataFrame:
              "max_mass")
 
 
+def pass_plan_events(passes: DataFrame, target_events: DataFrame) -> DataFrame:
+    """(pass, planned event) pairs where the event starts within the pass.
+
+    Event instants are compared as UTC wall-clock times with the telemetry's
+    reading times; both pass bounds count.
+    """
+    events = target_events.select(
+        F.col("id").alias("event_id"), "time_stamp", "event", "title",
+        utc_wallclock(F.col("time_stamp")).alias("_event_utc"),
+    )
+    paired = points_in_intervals(events, "_event_utc", passes.select(
+        "pass_no", "first_time", "last_time"), "first_time", "last_time")
+    return paired.select("pass_no", "event_id", "time_stamp", "event", "title")
+
+
 def run_flyby_plan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     lookups, events = star.built_star(spark, data_dir)
     passes = telemetry.flybys_with_weeks(
@@ -79,3 +94,10 @@ def run_impacts_per_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     passes = telemetry.enceladus_passes(
         telemetry.flyby_altitudes(telemetry.read_inms(spark, data_dir)))
     return impacts_per_pass(passes, impacts.impact_rows(impacts.read_cda(spark, data_dir)))
+
+
+def run_pass_plan_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    lookups, events = star.built_star(spark, data_dir)
+    passes = telemetry.enceladus_passes(
+        telemetry.flyby_altitudes(telemetry.read_inms(spark, data_dir)))
+    return pass_plan_events(passes, star.target_events(events, lookups))
