@@ -39,9 +39,15 @@ def duplicate_or_null_keys(df: DataFrame, key: str, table: str) -> DataFrame:
 
 
 def missing_parents(child: DataFrame, child_key: str, fk: str, parent: DataFrame,
-                    parent_key: str, table: str) -> DataFrame:
-    """Child rows whose non-NULL ``fk`` has no parent row; NULL keys pass."""
+                    parent_key: str, table: str, broadcast_parent: bool = False) -> DataFrame:
+    """Child rows whose non-NULL ``fk`` has no parent row; NULL keys pass.
+
+    ``broadcast_parent`` ships the parent keys to every task, so the child
+    table is not shuffled; set it only for a parent of checked size.
+    """
     parents = parent.select(F.col(parent_key).alias("_parent_key"))
+    if broadcast_parent:
+        parents = F.broadcast(parents)
     orphans = child.where(F.col(fk).isNotNull()).join(
         parents, F.col(fk) == F.col("_parent_key"), "left_anti"
     )

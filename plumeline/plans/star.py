@@ -143,10 +143,12 @@ def build_events(plan: DataFrame, lookups: DataFrame) -> DataFrame:
 def events_integrity(events: DataFrame, lookups: DataFrame) -> DataFrame:
     """Every broken rule in events and the lookups; empty for a sound build."""
     checks = [duplicate_or_null_keys(events, "id", "events")]
+    sizes = _lookup_sizes(lookups)
     for name, _, id_col in LOOKUPS:
         table = lookup_table(lookups, name)
         checks.append(duplicate_or_null_keys(table, "id", name))
-        checks.append(missing_parents(events, "id", id_col, table, "id", "events"))
+        checks.append(missing_parents(events, "id", id_col, table, "id", "events",
+                                      broadcast_parent=sizes.get(name, 0) <= BROADCAST_ROWS))
     checks.append(null_values(events, "id", "time_stamp", "events", "null_time_stamp"))
     checks.append(over_length(events, "id", "title", TITLE_LIMIT, "events", "title_too_long"))
     return union_all(checks).select(*VIOLATION_COLUMNS)
