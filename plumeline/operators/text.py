@@ -8,8 +8,8 @@ search lexemes are terms that are not stop words, reduced to their stems.
 
 Tokenising, positions, stop words and the index are JVM-side expressions and
 shuffles. Only stemming runs in Python, and only once per distinct term of
-the whole corpus: the vocabulary is stemmed with an Arrow-batched pandas UDF
-and joined back.
+the whole corpus: the vocabulary is stemmed with an Arrow-batched pandas UDF,
+written once, counted, and joined back (broadcast when small).
 """
 
 from __future__ import annotations
