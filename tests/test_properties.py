@@ -66,3 +66,15 @@ def test_plans_have_no_pairwise_joins_or_row_udfs(spark, sf001, build):
     plan = _physical(df)
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert bad not in plan, bad
+
+
+def test_cardinality_estimates_are_within_five_percent(spark, data_root):
+    from pyspark.sql import functions as F
+
+    for sf in ("sf0.01", "sf0.1"):
+        plan = star.read_plan(spark, f"{data_root}/{sf}")
+        estimates = {r.column_name: r.approx_distinct
+                     for r in star.approx_lookup_cardinality(plan).collect()}
+        for column, estimate in estimates.items():
+            exact = plan.where(F.col(column).isNotNull()).select(column).distinct().count()
+            assert abs(estimate - exact) <= 0.05 * exact, (sf, column, estimate, exact)
