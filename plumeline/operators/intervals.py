@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumeline.sources.tables import materialize
+from plumeline.sources.tables import keep_for_reuse
 
 BROADCAST_ROWS = 1_000_000
 
@@ -27,7 +27,7 @@ def points_in_intervals(points: DataFrame, ts: str, intervals: DataFrame, start:
     Points with a NULL time never match.
     """
     days = F.sequence(F.to_date(F.col(start)), F.to_date(F.col(end)))
-    spread = materialize(intervals.withColumn("_day", F.explode(days)), "interval-days")
+    spread = keep_for_reuse(intervals.withColumn("_day", F.explode(days)))
     if spread.count() <= BROADCAST_ROWS:
         spread = F.broadcast(spread)
     dated = points.withColumn("_point_day", F.to_date(F.col(ts)))

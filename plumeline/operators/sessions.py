@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.functions.times import ntz_micros
-from plumeline.sources.tables import materialize
+from plumeline.sources.tables import keep_for_reuse
 
 
 # Bucket tables up to this many rows are broadcast to the readings.
@@ -66,8 +66,8 @@ def session_starts(df: DataFrame, ts: str, gap_seconds: int,
         .over(ordered.rowsBetween(Window.unboundedPreceding, -1))
         .alias("_carried"),
     )
-    # Written to the shared folder: the small table is read twice (count, join).
-    carried = materialize(carried, "session-buckets")
+    # Kept for reuse: the small table is read twice (count, join).
+    carried = keep_for_reuse(carried)
     if carried.count() <= BROADCAST_BUCKETS:
         carried = F.broadcast(carried)
     joined = with_bucket.join(carried, "_bucket", "left")

@@ -9,7 +9,7 @@ search lexemes are terms that are not stop words, reduced to their stems.
 Tokenising, positions, stop words and the index are JVM-side expressions and
 shuffles. Only stemming runs in Python, and only once per distinct term of
 the whole corpus: the vocabulary is stemmed with an Arrow-batched pandas UDF,
-written once, counted, and joined back (broadcast when small).
+kept once computed, counted, and joined back (broadcast when small).
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from plumeline.sources.tables import materialize
+from plumeline.sources.tables import keep_for_reuse
 
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 # Vocabularies up to this many distinct terms are broadcast to the token join.
@@ -78,10 +78,10 @@ def search_vectors(docs: DataFrame, id_col: str, text_col: str,
     """
     stops = list(stop_words)
     tokens = token_positions(docs, id_col, text_col).where(~F.col("term").isin(stops))
-    # The stemmed vocabulary is written once and counted; a vocabulary under
+    # The stemmed vocabulary is kept once computed and counted; a vocabulary under
     # the limit is broadcast, a larger one joined by shuffle, where adaptive
     # execution splits the partitions of very common terms.
-    vocab = materialize(stem_vocabulary(tokens, stemmer), "vocabulary")
+    vocab = keep_for_reuse(stem_vocabulary(tokens, stemmer))
     if vocab.count() <= BROADCAST_TERMS:
         vocab = F.broadcast(vocab)
     postings = (

@@ -34,3 +34,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     from plumeline.session import run_dir
 
     return replace_table(df, run_dir(df.sparkSession, name))
+
+
+def keep_for_reuse(df: DataFrame) -> DataFrame:
+    """Persist a small, deterministic table that is read more than once.
+
+    Used for tables whose size is bounded by construction (buckets of a time
+    span, a vocabulary) that are counted and then joined. A lost block is
+    recomputed from the same inputs, so results do not change.
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
