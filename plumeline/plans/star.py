@@ -13,6 +13,8 @@ numbered per lookup.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -258,15 +260,20 @@ def built_star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return lookups, events
 
 
+def write_lookup_tables(lookups: DataFrame, out_dir: str) -> None:
+    """Write each lookup as its own table under ``out_dir``, as concurrent jobs."""
+    names = [name for name, _, _ in LOOKUPS]
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        list(pool.map(lambda n: replace_table(lookup_table(lookups, n), f"{out_dir}/{n}"), names))
+
+
 def run_build_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the five lookups, check their ids and write each as a table."""
     lookups = materialize(build_lookups(read_plan(spark, data_dir)), "lookups")
     checks = [duplicate_or_null_keys(lookup_table(lookups, n), "id", n) for n, _, _ in LOOKUPS]
     raise_if_any(union_all(checks), "lookup ids")
-    out = run_dir(spark, "lookups")
-    for name, _, _ in LOOKUPS:
-        replace_table(lookup_table(lookups, name), f"{out}/{name}")
-    return replace_table(lookups, f"{out}/all")
+    write_lookup_tables(lookups, run_dir(spark, "lookup_tables"))
+    return lookups
 
 
 def run_build_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,9 +49,7 @@ def build_warehouse(spark: SparkSession, plan_path: str, inms_path: str, cda_pat
         checks = [duplicate_or_null_keys(star.lookup_table(lookups, n), "id", n)
                   for n, _, _ in star.LOOKUPS]
         raise_if_any(union_all(checks), "lookup ids")
-        with ThreadPoolExecutor(max_workers=len(star.LOOKUPS)) as pool:
-            list(pool.map(lambda n: replace_table(star.lookup_table(lookups, n), path(n)),
-                          [n for n, _, _ in star.LOOKUPS]))
+        star.write_lookup_tables(lookups, out)
         events = materialize(star.build_events(plan, lookups), "events")
         raise_if_any(star.events_integrity(events, lookups), "events")
         events = replace_table(events, path("events"))
