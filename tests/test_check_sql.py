@@ -7,12 +7,14 @@ import pytest
 from compare import assert_same_rows
 from plumeline.plans import check_sql
 
-MODULES = ["telemetry", "star", "impacts", "staging", "search", "crossfeed"]
+MODULES = [f"plumeline.plans.{m}" for m in
+           ("telemetry", "star", "impacts", "staging", "search", "crossfeed")]
+MODULES += ["plumeline.streaming.telemetry", "plumeline.streaming.impacts"]
 
 
 def _job(name):
     for m in MODULES:
-        mod = importlib.import_module(f"plumeline.plans.{m}")
+        mod = importlib.import_module(m)
         if hasattr(mod, f"run_{name}"):
             return getattr(mod, f"run_{name}")
     raise KeyError(name)
