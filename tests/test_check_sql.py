@@ -8,7 +8,7 @@ from compare import assert_same_rows
 from plumeline.plans import check_sql
 
 MODULES = [f"plumeline.plans.{m}" for m in
-           ("telemetry", "star", "impacts", "staging", "search", "crossfeed")]
+           ("telemetry", "star", "impacts", "staging", "search", "crossfeed", "warehouse")]
 MODULES += ["plumeline.streaming.telemetry", "plumeline.streaming.impacts"]
 
 
