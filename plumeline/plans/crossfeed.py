@@ -45,6 +45,13 @@ def flyby_impacts(flybys_with_weeks: DataFrame, impacts_df: DataFrame) -> DataFr
                          "particle_mass", "particle_charge")
 
 
+def flyby_event_types(plan_events: DataFrame) -> DataFrame:
+    """Per flyby and activity type: how many planned events of that type share its week."""
+    return plan_events.groupBy("flyby_id", "flyby_name", "event").agg(
+        F.count(F.lit(1)).alias("events")
+    )
+
+
 def impacts_per_pass(passes: DataFrame, impacts_df: DataFrame) -> DataFrame:
     """Per Enceladus pass: the dust impacts recorded between its first and last reading.
 
@@ -101,3 +108,7 @@ def run_pass_plan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     passes = telemetry.enceladus_passes(
         telemetry.flyby_altitudes(telemetry.read_inms(spark, data_dir)))
     return pass_plan_events(passes, star.target_events(events, lookups))
+
+
+def run_flyby_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flyby_event_types(run_flyby_plan_events(spark, data_dir))

@@ -84,7 +84,9 @@ def lookup_table(lookups: DataFrame, name: str) -> DataFrame:
 
 
 def _lookup_sizes(lookups: DataFrame) -> dict[str, int]:
-    return {r["lookup"]: r["n"] for r in lookups.groupBy("lookup").agg(F.count(F.lit(1)).alias("n")).collect()}
+    """Row count of each lookup: five small rows brought to the driver."""
+    counted = lookups.groupBy("lookup").agg(F.count(F.lit(1)).alias("n"))
+    return {r["lookup"]: r["n"] for r in counted.collect()}
 
 
 def _sized(table: DataFrame, rows: int) -> DataFrame:
