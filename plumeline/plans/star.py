@@ -84,7 +84,7 @@ def lookup_table(lookups: DataFrame, name: str) -> DataFrame:
 
 
 def _lookup_sizes(lookups: DataFrame) -> dict[str, int]:
-    """Row count of each lookup: five small rows brought to the driver."""
+    """Row count of each lookup: five small rows brought to the Spark driver."""
     counted = lookups.groupBy("lookup").agg(F.count(F.lit(1)).alias("n"))
     return {r["lookup"]: r["n"] for r in counted.collect()}
 

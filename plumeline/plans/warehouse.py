@@ -32,7 +32,7 @@ def build_warehouse(spark: SparkSession, plan_path: str, inms_path: str, cda_pat
     """Write all fourteen tables under ``out_dir``; return (table_name, row_count).
 
     The plan, telemetry and impact branches share nothing, so they are
-    submitted as concurrent Spark jobs from three driver threads; within a
+    submitted as concurrent Spark jobs from three Spark-driver threads; within a
     branch each step waits for the one it reads. A failure in one branch
     stops that branch before it writes anything that depends on the failed
     step, and is raised once the other branches have finished.

@@ -12,6 +12,7 @@ def _one(spark, rows, expr, schema="s string"):
 
 
 def test_wallclock_layouts(spark):
+    # Made-up times, one per layout and per way of being wrong.
     rows = [("2005-068T09:08:02",), ("2005-068T09:08:02.5",), ("2004-366T00:00:00.123456",),
             ("2005-366T00:00:00",), ("2005-000T00:00:00",), ("2005-03-09 09:08:02",),
             ("2005-03-09T09:08:02.000005",), ("2005-02-30 00:00:00",), ("2005",),
