@@ -255,11 +255,15 @@ def approx_lookup_cardinality(plan: DataFrame, relative_error: float = 0.01) ->
 # ------------------------------------------------------------ job entries
 
 def built_star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Lookups and events built from the plan, both written to the shared folder."""
+    """Lookups (written to the shared folder, as they are read many times) and events.
+
+    Events stay a plan: they are cheap to recompute from the written lookups
+    and the numbered plan rows, cheaper than writing a staging copy of the
+    fact table.
+    """
     plan = read_plan(spark, data_dir)
     lookups = materialize(build_lookups(plan), "lookups")
-    events = materialize(build_events(plan, lookups), "events")
-    return lookups, events
+    return lookups, build_events(plan, lookups)
 
 
 def write_lookup_tables(lookups: DataFrame, out_dir: str) -> None:
