@@ -64,6 +64,42 @@ def over_length(df: DataFrame, key: str, column: str, limit: int, table: str,
     return _layout(df.where(F.length(column) > limit), table, violation, F.col(key))
 
 
+def row_rule_violations(df: DataFrame, key: str, table: str,
+                        rules: list[tuple[str, Column, str | None]]) -> DataFrame:
+    """Per-row rules checked in one pass: one row per (row, broken rule).
+
+    ``rules`` holds (violation, condition that is true when broken, column
+    name to report or None).
+    """
+    entries = F.array(*[
+        F.when(cond, F.struct(F.lit(violation).alias("violation"),
+                              F.lit(column).cast("string").alias("column_name")))
+        for violation, cond, column in rules
+    ])
+    broken = df.select(F.col(key).alias("_key"),
+                       F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("_v"))
+    return broken.select(
+        F.lit(table).alias("table_name"), F.col("_v.violation").alias("violation"),
+        F.col("_key").cast("long").alias("row_id"), F.col("_v.column_name").alias("column_name"),
+    )
+
+
+def with_parent_flags(child: DataFrame, parents: list[tuple[str, DataFrame, str, bool]]) -> DataFrame:
+    """``child`` with a ``_has_<fk>`` flag per foreign key: true where the parent exists.
+
+    ``parents`` holds (fk column, parent table, parent key, broadcast?).
+    Parent keys are made distinct first, so the joins never add rows.
+    """
+    out = child
+    for fk, parent, parent_key, broadcast in parents:
+        keys = parent.select(F.col(parent_key).alias(f"_pk_{fk}")).distinct().withColumn(
+            f"_has_{fk}", F.lit(True))
+        if broadcast:
+            keys = F.broadcast(keys)
+        out = out.join(keys, F.col(fk) == F.col(f"_pk_{fk}"), "left").drop(f"_pk_{fk}")
+    return out
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

@@ -24,11 +24,10 @@ from plumeline.functions.times import instant, utc_date
 from plumeline.operators.checks import (
     VIOLATION_COLUMNS,
     duplicate_or_null_keys,
-    missing_parents,
-    null_values,
-    over_length,
     raise_if_any,
+    row_rule_violations,
     union_all,
+    with_parent_flags,
 )
 from plumeline.operators.duplicates import repeated_rows
 from plumeline.operators.keys import dense_ids
@@ -145,16 +144,30 @@ def build_events(plan: DataFrame, lookups: DataFrame) -> DataFrame:
 
 
 def events_integrity(events: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Every broken rule in events and the lookups; empty for a sound build."""
-    checks = [duplicate_or_null_keys(events, "id", "events")]
+    """Every broken rule in events and the lookups; empty for a sound build.
+
+    The fact table is read twice: once to count ids, once for the per-row
+    rules (NULL time, long title, and each foreign key looked up in its
+    lookup's distinct ids, broadcast when the lookup's counted size allows).
+    """
     sizes = _lookup_sizes(lookups)
-    for name, _, id_col in LOOKUPS:
-        table = lookup_table(lookups, name)
-        checks.append(duplicate_or_null_keys(table, "id", name))
-        checks.append(missing_parents(events, "id", id_col, table, "id", "events",
-                                      broadcast_parent=sizes.get(name, 0) <= BROADCAST_ROWS))
-    checks.append(null_values(events, "id", "time_stamp", "events", "null_time_stamp"))
-    checks.append(over_length(events, "id", "title", TITLE_LIMIT, "events", "title_too_long"))
+    checks = [duplicate_or_null_keys(events, "id", "events")]
+    checks += [duplicate_or_null_keys(lookup_table(lookups, name), "id", name)
+               for name, _, _ in LOOKUPS]
+    flagged = with_parent_flags(events, [
+        (id_col, lookup_table(lookups, name), "id", sizes.get(name, 0) <= BROADCAST_ROWS)
+        for name, _, id_col in LOOKUPS
+    ])
+    rules = [(
+        "missing_parent",
+        F.col(id_col).isNotNull() & F.col(f"_has_{id_col}").isNull(),
+        id_col,
+    ) for _, _, id_col in LOOKUPS]
+    rules += [
+        ("null_time_stamp", F.col("time_stamp").isNull(), None),
+        ("title_too_long", F.length("title") > TITLE_LIMIT, None),
+    ]
+    checks.append(row_rule_violations(flagged, "id", "events", rules))
     return union_all(checks).select(*VIOLATION_COLUMNS)
 
 

@@ -112,3 +112,15 @@ def test_repeated_plan_rows_become_separate_events(spark, built):
 def test_feeds_with_other_column_counts_are_refused(spark, built):
     with pytest.raises(FeedSchemaError):
         bind_by_position(built[0].drop("date"), PLAN_COLUMNS, "master_plan")
+
+
+def test_integrity_reports_each_broken_rule(spark, built):
+    _, lookups, events = built
+    broken = (events.withColumn("target_id", F.when(F.col("id") == 2, F.lit(99))
+                                .otherwise(F.col("target_id")))
+              .withColumn("title", F.when(F.col("id") == 3, F.lit("t" * 501)).otherwise(F.col("title")))
+              .withColumn("time_stamp", F.when(F.col("id") == 4, F.lit(None)).otherwise(F.col("time_stamp")))
+              .unionByName(events.where("id = 5")))
+    got = sorted(tuple(r) for r in star.events_integrity(broken, lookups).collect())
+    assert got == [("events", "duplicate_id", 5, None), ("events", "missing_parent", 2, "target_id"),
+                   ("events", "null_time_stamp", 4, None), ("events", "title_too_long", 3, None)]
