@@ -84,22 +84,6 @@ def row_rule_violations(df: DataFrame, key: str, table: str,
     )
 
 
-def with_parent_flags(child: DataFrame, parents: list[tuple[str, DataFrame, str, bool]]) -> DataFrame:
-    """``child`` with a ``_has_<fk>`` flag per foreign key: true where the parent exists.
-
-    ``parents`` holds (fk column, parent table, parent key, broadcast?).
-    Parent keys are made distinct first, so the joins never add rows.
-    """
-    out = child
-    for fk, parent, parent_key, broadcast in parents:
-        keys = parent.select(F.col(parent_key).alias(f"_pk_{fk}")).distinct().withColumn(
-            f"_has_{fk}", F.lit(True))
-        if broadcast:
-            keys = F.broadcast(keys)
-        out = out.join(keys, F.col(fk) == F.col(f"_pk_{fk}"), "left").drop(f"_pk_{fk}")
-    return out
-
-
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

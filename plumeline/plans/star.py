@@ -27,14 +27,13 @@ from plumeline.operators.checks import (
     raise_if_any,
     row_rule_violations,
     union_all,
-    with_parent_flags,
 )
 from plumeline.operators.duplicates import repeated_rows
 from plumeline.operators.keys import dense_ids
 from plumeline.schemas import PLAN_COLUMNS
 from plumeline.session import run_dir
 from plumeline.sources.feeds import read_feed_table, table_path
-from plumeline.sources.tables import materialize, replace_table
+from plumeline.sources.tables import keep_for_reuse, materialize, replace_table
 
 # Lookup name, plan column it is built from, and the events column holding its id.
 LOOKUPS = [
@@ -146,28 +145,39 @@ def build_events(plan: DataFrame, lookups: DataFrame) -> DataFrame:
 def events_integrity(events: DataFrame, lookups: DataFrame) -> DataFrame:
     """Every broken rule in events and the lookups; empty for a sound build.
 
-    The fact table is read twice: once to count ids, once for the per-row
-    rules (NULL time, long title, and each foreign key looked up in its
-    lookup's distinct ids, broadcast when the lookup's counted size allows).
+    Few passes: one grouping of event ids, one of (lookup, id) over all five
+    lookups, one pass of per-row rules, and one anti-join of the events'
+    non-NULL foreign keys, unpivoted to (lookup, key), against the lookups'
+    (lookup, id) pairs, broadcast when their counted size allows.
     """
-    sizes = _lookup_sizes(lookups)
     checks = [duplicate_or_null_keys(events, "id", "events")]
-    checks += [duplicate_or_null_keys(lookup_table(lookups, name), "id", name)
-               for name, _, _ in LOOKUPS]
-    flagged = with_parent_flags(events, [
-        (id_col, lookup_table(lookups, name), "id", sizes.get(name, 0) <= BROADCAST_ROWS)
+    lookup_ids = lookups.groupBy("lookup", "id").agg(F.count(F.lit(1)).alias("_n"))
+    checks.append(lookup_ids.where(F.col("id").isNull() | (F.col("_n") > 1)).select(
+        F.col("lookup").alias("table_name"), F.lit("duplicate_id").alias("violation"),
+        F.col("id").cast("long").alias("row_id"), F.lit(None).cast("string").alias("column_name"),
+    ))
+    keys = events.select("id", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("_lookup"), F.lit(id_col).alias("column_name"),
+                 F.col(id_col).alias("_key"))
         for name, _, id_col in LOOKUPS
-    ])
-    rules = [(
-        "missing_parent",
-        F.col(id_col).isNotNull() & F.col(f"_has_{id_col}").isNull(),
-        id_col,
-    ) for _, _, id_col in LOOKUPS]
-    rules += [
+    ])).alias("_f")).select("id", "_f.*").where(F.col("_key").isNotNull())
+    parents = lookups.select(F.col("lookup").alias("_parent_lookup"),
+                             F.col("id").alias("_parent_id")).distinct()
+    if sum(_lookup_sizes(lookups).values()) <= BROADCAST_ROWS:
+        parents = F.broadcast(parents)
+    orphans = keys.join(
+        parents,
+        (F.col("_lookup") == F.col("_parent_lookup")) & (F.col("_key") == F.col("_parent_id")),
+        "left_anti",
+    )
+    checks.append(orphans.select(
+        F.lit("events").alias("table_name"), F.lit("missing_parent").alias("violation"),
+        F.col("id").cast("long").alias("row_id"), "column_name",
+    ))
+    checks.append(row_rule_violations(events, "id", "events", [
         ("null_time_stamp", F.col("time_stamp").isNull(), None),
         ("title_too_long", F.length("title") > TITLE_LIMIT, None),
-    ]
-    checks.append(row_rule_violations(flagged, "id", "events", rules))
+    ]))
     return union_all(checks).select(*VIOLATION_COLUMNS)
 
 
@@ -296,10 +306,17 @@ def run_build_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_build_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build events, validate them against the lookups, then write the table."""
+    """Build events, validate them against the lookups, then write the table.
+
+    The events are persisted while they are checked and written, and
+    released once the table is written.
+    """
     lookups, events = built_star(spark, data_dir)
+    events = keep_for_reuse(events)
     raise_if_any(events_integrity(events, lookups), "events")
-    return replace_table(events, run_dir(spark, "events"))
+    written = replace_table(events, run_dir(spark, "events"))
+    events.unpersist()
+    return written
 
 
 def run_events_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

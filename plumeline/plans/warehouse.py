@@ -20,7 +20,7 @@ from plumeline.operators.checks import duplicate_or_null_keys, raise_if_any, uni
 from plumeline.plans import impacts, star, telemetry
 from plumeline.session import run_dir
 from plumeline.sources.feeds import read_feed, table_path
-from plumeline.sources.tables import replace_table
+from plumeline.sources.tables import keep_for_reuse, replace_table
 
 TABLES = ["staged_master_plan", "staged_inms", "staged_cda", "event_types", "requests",
           "spass_types", "targets", "teams", "events", "enceladus_events", "cleaned_inms",
@@ -50,9 +50,10 @@ def build_warehouse(spark: SparkSession, plan_path: str, inms_path: str, cda_pat
                   for n, _, _ in star.LOOKUPS]
         raise_if_any(union_all(checks), "lookup ids")
         star.write_lookup_tables(lookups, out)
-        events = star.build_events(plan, lookups)
-        raise_if_any(star.events_integrity(events, lookups), "events")
-        events = replace_table(events, path("events"))
+        built = keep_for_reuse(star.build_events(plan, lookups))
+        raise_if_any(star.events_integrity(built, lookups), "events")
+        events = replace_table(built, path("events"))
+        built.unpersist()
         replace_table(star.target_events(events, lookups), path("enceladus_events"))
 
     def telemetry_branch() -> None:
