@@ -33,9 +33,12 @@ from plumeline.llm.tables import read, tokenizer_file
 WORDS = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Pieces of text remembered by a Python process with their ids.
-KNOWN_WORDS = 900_000
+KNOWN_PIECES = 500_000
+#: Texts handled at a time.
+TEXTS = 500
 _TWO_SPACES = re.compile(r"\s\s")
 _ID_BYTES = 4
+_CUT = "\x00"
 #: Ranks of what is never merged: no merge exists, or nothing takes the part away.
 _NEVER, _KEPT = 1 << 40, 1 << 39
 
@@ -52,17 +55,13 @@ def byte_alphabet() -> list[str]:
 
 
 class PrefixEncoder:
-    """Encodes and decodes with the vocabulary and merges of a byte-level BPE definition."""
+    """Encodes with the vocabulary and merges of a byte-level BPE definition."""
 
     def __init__(self, definition: str):
         data = json.loads(definition)
         vocabulary, merges = data["model"]["vocab"], data["model"]["merges"]
-        alphabet = byte_alphabet()
-        self._to_alphabet = dict(enumerate(alphabet))
-        to_byte = {c: b for b, c in enumerate(alphabet)}
-        self.token_bytes = {i: bytes(to_byte[c] for c in t) for t, i in vocabulary.items()}
+        self._to_alphabet = dict(enumerate(byte_alphabet()))
         self._added = {t["content"]: t["id"] for t in data.get("added_tokens", [])}
-        self.token_bytes |= {i: t.encode() for t, i in self._added.items()}
         self._added_pattern = re.compile(
             "(" + "|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) + ")"
         ) if self._added else None
@@ -125,20 +124,15 @@ class PrefixEncoder:
             at -= length
         return ids[::-1]
 
-    def decode(self, ids: list[int]) -> bytes:
-        """Bytes of the ids; cut inside a character they need not be valid UTF-8."""
-        return b"".join(map(self.token_bytes.__getitem__, ids))
-
     def _split(self, text: str) -> list[str]:
         """Pieces that encode independently of one another.
 
         Cutting before single spaces is the common case; where white space
         meets white space the split pattern decides.
         """
-        if _TWO_SPACES.search(text):
+        if _CUT in text or _TWO_SPACES.search(text):
             return WORDS.findall(text)
-        first, *others = text.split(" ")
-        return [first, *[" " + piece for piece in others]] if first else [" " + p for p in others]
+        return text.replace(" ", _CUT + " ").split(_CUT)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as 32-bit integers, with the vocabulary's added tokens found first."""
@@ -149,18 +143,45 @@ class PrefixEncoder:
                 pieces.append([x for i, part in enumerate(parts) for x in ([part] if i % 2 else self._split(part))])
             else:
                 pieces.append(self._split(text))
-        distinct = set().union(*pieces)
-        if len(self._known) + len(distinct) > KNOWN_WORDS:
-            self._known.clear()
-        for piece in distinct - self._known.keys():
-            if piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()):
-                ids = self.encode_word(piece)
-            elif piece in self._added:
-                ids = [self._added[piece]]
-            else:
-                ids = [i for word in WORDS.findall(piece) for i in self.encode_word(word)]
-            self._known[piece] = array("i", ids).tobytes()
-        return [b"".join(map(self._known.__getitem__, p)) for p in pieces]
+        new = set().union(*pieces) - self._known.keys()
+        self._known.update((piece, self._ids(piece)) for piece in new)
+        encoded = [b"".join(map(self._known.__getitem__, p)) for p in pieces]
+        if len(self._known) > KNOWN_PIECES:  # the frequent ones came early and stay
+            for piece in new:
+                del self._known[piece]
+        return encoded
+
+    def _ids(self, piece: str) -> bytes:
+        if piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()):
+            ids = self.encode_word(piece)
+        elif piece in self._added:
+            ids = [self._added[piece]]
+        else:
+            ids = [i for word in WORDS.findall(piece) for i in self.encode_word(word)]
+        return array("i", ids).tobytes()
+
+
+class TokenBytes:
+    """Turns ids back into bytes, many texts at once."""
+
+    def __init__(self, definition: str):
+        data = json.loads(definition)
+        to_byte = {c: b for b, c in enumerate(byte_alphabet())}
+        table = {i: bytes(to_byte[c] for c in t) for t, i in data["model"]["vocab"].items()}
+        table |= {t["id"]: t["content"].encode() for t in data.get("added_tokens", [])}
+        tokens = [table.get(i, b"") for i in range(max(table) + 1)]
+        self._lengths = np.array([*map(len, tokens)])
+        self._starts = np.cumsum(self._lengths) - self._lengths
+        self._bytes = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
+        """Texts of consecutive runs of ``ids``; what is no UTF-8 becomes U+FFFD."""
+        lengths = self._lengths[ids]
+        after = np.cumsum(lengths)
+        places = np.repeat(self._starts[ids] - after + lengths, lengths)
+        text = self._bytes[places + np.arange(len(places))].tobytes()
+        cuts = np.concatenate([[0], after])[ends].tolist()
+        return [text[a:b].decode("utf-8", "replace") for a, b in zip([0, *cuts], cuts, strict=False)]
 
 
 @lru_cache(maxsize=1)
@@ -169,6 +190,12 @@ def prefix_encoder(definition: str) -> PrefixEncoder:
     return PrefixEncoder(definition)
 
 
+@lru_cache(maxsize=1)
+def token_bytes(definition: str) -> TokenBytes:
+    """The decoding table that the tasks of one Python process share."""
+    return TokenBytes(definition)
+
+
 def encoder(spark: SparkSession, definition: str) -> Callable[[str], Column]:
     """A column function from text to its token ids; null gives null, an empty text no ids."""
     shared = spark.sparkContext.broadcast(definition)
@@ -177,7 +204,8 @@ def encoder(spark: SparkSession, definition: str) -> Callable[[str], Column]:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         prefixes = prefix_encoder(shared.value)
         for texts in batches:
-            ids = prefixes.encode([t or "" for t in texts.to_pylist()])
+            ids = [run for start in range(0, len(texts), TEXTS)
+                   for run in prefixes.encode([t or "" for t in texts[start:start + TEXTS].to_pylist()])]
             ends = np.cumsum([0, *map(len, ids)]) // _ID_BYTES
             flat = pa.array(np.frombuffer(b"".join(ids), np.int32))
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat, mask=texts.is_null())
@@ -191,11 +219,14 @@ def decoder(spark: SparkSession, definition: str) -> Callable[[str], Column]:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        prefixes = prefix_encoder(shared.value)
+        table = token_bytes(shared.value)
         for lists in batches:
-            yield pa.array([None if ids.values is None else
-                            prefixes.decode(ids.values.to_numpy().tolist()).decode("utf-8", "replace")
-                            for ids in lists], pa.string())
+            texts = []
+            for start in range(0, len(lists), TEXTS):
+                some = lists[start:start + TEXTS]
+                ends = np.cumsum(some.value_lengths().fill_null(0).to_numpy())
+                texts += table.decode(some.flatten().to_numpy(), ends)
+            yield pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
     return decode
 
