@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumeline.llm.components import connected_components
@@ -180,8 +180,11 @@ def _may_be_similar(percent: int) -> Column:
             & (differ <= n + m - 2 * least))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar."""
+    keys = pairs.select("a").union(pairs.select("b")).toDF("key").distinct()
+    wanted = texts.sparkSession.sparkContext.broadcast(_wanted(keys))
+    sets = materialize(_fetch_sets(texts, wanted, width), "ngram-sets")
     left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
     shared = F.size(F.array_intersect("left", "right"))
     union = F.size("left") + F.size("right") - shared
@@ -206,18 +209,16 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.min("id").alias("least_id"), *[F.first(c).alias(c) for c in ["n", *_SKETCHED]])
 
     # Only n-grams that two sets begin with can link anything.
-    first = _first_grams(texts.select("id", "text"), levels, width, percent).repartition("gram")
-    bounds = first.groupBy("gram").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-    shared = first.join(bounds.where("low < high"), "gram").dropDuplicates(["gram", "key", "position"])
-    shared = materialize(shared.select("gram", "key", "position"), "shared-ngrams")
+    keys = Window.partitionBy("gram").orderBy("key")
+    first = _first_grams(texts, levels, width, percent).select(
+        "*", F.lag("key").over(keys).alias("before"), F.lead("key").over(keys).alias("after"))
+    shared = materialize(first.where("before <> key OR after <> key").select("gram", "key", "position").distinct(),
+                         "shared-ngrams")
     # A text that others were copied from has the most n-grams that others have.
     counts = shared.groupBy("key").agg(F.count("*").alias("common"))
     members = materialize(
         shared.join(counts, "key").join(sets_known.drop("least_id"), "key")
         .withColumn("common", F.col("common") / F.col("n")), "shared-ngrams")
-    flags = context.broadcast(_wanted(counts))
-    sets = materialize(_fetch_sets(texts, flags, width).join(counts.select("key"), "key", "left_semi"), "ngram-sets")
-
     row = F.struct("key", "n", "position", *_SKETCHED)
     hubs = members.groupBy("gram").agg(F.max_by(row, F.struct("common", "key")).alias("hub")).select("gram", "hub.*")
     same_gram = F.col("x.gram") == F.col("y.gram")
@@ -225,7 +226,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     near_hubs = materialize(
         members.alias("x").join(hubs.alias("y"), same_gram & (F.col("x.key") != F.col("y.key"))
                                 & _may_be_similar(percent)).select(a, b).distinct(), "candidates")
-    links = materialize(_verified(near_hubs, sets, percent), "links")
+    links = materialize(_verified(near_hubs, texts, width, percent), "links")
 
     roots = connected_components(links)
     placed = members.join(roots.toDF("key", "root"), "key", "left").withColumn("root", F.coalesce("root", "key"))
@@ -234,7 +235,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     others = placed.alias("x").join(
         placed.alias("y"), same_gram & (F.col("x.key") < F.col("y.key")) & (F.col("x.root") != F.col("y.root"))
         & _may_be_similar(percent)).select(a, b).distinct().join(near_hubs, ["a", "b"], "left_anti")
-    more = materialize(_verified(materialize(others, "candidates"), sets, percent), "links")
+    more = materialize(_verified(materialize(others, "candidates"), texts, width, percent), "links")
 
     components = connected_components(links.union(more)).toDF("key", "root")
     placed = sets_known.select("key", "least_id").join(components, "key", "left").withColumn(
