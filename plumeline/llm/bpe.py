@@ -33,7 +33,7 @@ from plumeline.llm.tables import read, tokenizer_file
 WORDS = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Pieces of text remembered by a Python process with their ids.
-KNOWN_PIECES = 500_000
+KNOWN_PIECES = 250_000
 #: Texts handled at a time.
 TEXTS = 500
 _TWO_SPACES = re.compile(r"\s\s")
@@ -204,11 +204,14 @@ def encoder(spark: SparkSession, definition: str) -> Callable[[str], Column]:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         prefixes = prefix_encoder(shared.value)
         for texts in batches:
-            ids = [run for start in range(0, len(texts), TEXTS)
-                   for run in prefixes.encode([t or "" for t in texts[start:start + TEXTS].to_pylist()])]
-            ends = np.cumsum([0, *map(len, ids)]) // _ID_BYTES
-            flat = pa.array(np.frombuffer(b"".join(ids), np.int32))
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat, mask=texts.is_null())
+            lists = [pa.array([], pa.list_(pa.int32()))]
+            for start in range(0, len(texts), TEXTS):
+                some = texts[start:start + TEXTS]
+                ids = prefixes.encode([t or "" for t in some.to_pylist()])
+                ends = pa.array(np.cumsum([0, *map(len, ids)]) // _ID_BYTES, pa.int32())
+                flat = pa.array(np.frombuffer(b"".join(ids), np.int32))
+                lists.append(pa.ListArray.from_arrays(ends, flat, mask=pa.array(some.is_null().to_pylist())))
+            yield pa.concat_arrays(lists)
 
     return encode
 
@@ -221,12 +224,13 @@ def decoder(spark: SparkSession, definition: str) -> Callable[[str], Column]:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = token_bytes(shared.value)
         for lists in batches:
-            texts = []
+            texts = [pa.array([], pa.string())]
             for start in range(0, len(lists), TEXTS):
                 some = lists[start:start + TEXTS]
                 ends = np.cumsum(some.value_lengths().fill_null(0).to_numpy())
-                texts += table.decode(some.flatten().to_numpy(), ends)
-            yield pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+                decoded = table.decode(some.flatten().to_numpy(), ends)
+                texts.append(pa.array(decoded, pa.string(), mask=some.is_null().to_numpy(zero_copy_only=False)))
+            yield pa.concat_arrays(texts)
 
     return decode
 
