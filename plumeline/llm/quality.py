@@ -32,8 +32,9 @@ RULES = {
     "repeated_lines": (0.10, 0.40),
     "long_words": (0.60, 0.72),
 }
-#: Pseudo-votes that hold estimates away from 0 and 1, and the accuracy they stand for.
-PRIOR_VOTES, PRIOR_ACCURACY = 20.0, 0.9
+#: Pseudo-votes that hold estimates away from 0 and 1, and the accuracies they stand for: a rule
+#: is seldom wrong about good documents, but sees only some kinds of bad ones.
+PRIOR_VOTES, RIGHT_ON_GOOD, RIGHT_ON_BAD = 20.0, 0.99, 0.4
 ROUNDS = 50
 
 
@@ -125,7 +126,11 @@ def fit_weights(signals: DataFrame) -> RuleWeights:
     An empty table gives the prior accuracies.
     """
     votes = signals.select(*[_vote(rule).alias(rule) for rule in RULES])
-    patterns = [(r[:-1], r[-1]) for r in votes.groupBy(*RULES).count().collect()]
+    return weigh_patterns([(tuple(r[:-1]), r[-1]) for r in votes.groupBy(*RULES).count().collect()])
+
+
+def weigh_patterns(patterns: list[tuple[tuple[bool | None, ...], int]]) -> RuleWeights:
+    """Expectation-maximisation over vote patterns and how many documents show each."""
     # One kind of junk trips one or two rules, so the first guess is that any bad vote is right.
     good = [0.1 if False in votes else 0.9 for votes, _ in patterns]
     for _ in range(ROUNDS):
@@ -134,9 +139,9 @@ def fit_weights(signals: DataFrame) -> RuleWeights:
         weights_good, weights_bad = {}, {}
         for i, rule in enumerate(RULES):
             cast = [(g, n, votes[i]) for g, (votes, n) in zip(good, patterns, strict=True) if votes[i] is not None]
-            right = PRIOR_VOTES * PRIOR_ACCURACY
-            on_good = (sum(g * n for g, n, v in cast if v) + right) / (sum(g * n for g, n, _ in cast) + PRIOR_VOTES)
-            on_bad = (sum((1 - g) * n for g, n, v in cast if not v) + right) / (
+            on_good = (sum(g * n for g, n, v in cast if v) + PRIOR_VOTES * RIGHT_ON_GOOD) / (
+                sum(g * n for g, n, _ in cast) + PRIOR_VOTES)
+            on_bad = (sum((1 - g) * n for g, n, v in cast if not v) + PRIOR_VOTES * RIGHT_ON_BAD) / (
                 sum((1 - g) * n for g, n, _ in cast) + PRIOR_VOTES)
             weights_good[rule] = math.log(on_good / (1 - on_bad))
             weights_bad[rule] = math.log((1 - on_good) / on_bad)
@@ -154,7 +159,7 @@ def base_failed() -> Column:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the base limits and are more likely good than bad."""
-    signals = quality_signals(docs)
+    signals = materialize(quality_signals(docs), "quality-signals")
     good = fit_weights(signals).probability() >= 0.5
     return signals.where(~base_failed() & good).select(*[f"`{c}`" for c in docs.columns])
 
