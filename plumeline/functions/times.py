@@ -51,7 +51,7 @@ def _wallclock_parts(text: Column, zone: Column | None) -> Column:
     Fields sit at fixed positions once the layout regex has matched, so
     they are cut with ``substring``; only the layout check is a regex.
     """
-    suffix = f"{ZONE_PATTERN}?$" if zone is not None else "$"
+    suffix = rf"{ZONE_PATTERN}?\z" if zone is not None else r"\z"
     year = _digits(text, 1, 4)
 
     day_of_year = _digits(text, 6, 3)
@@ -81,12 +81,13 @@ def wallclock(text: Column) -> Column:
 
 
 def _offset_seconds(zone: Column) -> Column:
-    """Seconds east of UTC of a zone suffix; 0 for none or ``Z``."""
+    """Seconds east of UTC of a zone suffix; 0 for none or ``Z``, NULL beyond 15:59."""
     digits = F.regexp_replace(zone, r"[^0-9]", "")
     hours = F.substring(digits, 1, 2).try_cast("int")
     minutes = F.coalesce(F.nullif(F.substring(digits, 3, 2), F.lit("")).try_cast("int"), F.lit(0))
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    return F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(sign * (hours * 3600 + minutes * 60))
+    return F.when((zone == "") | (zone == "Z"), F.lit(0)).when(
+        (hours <= 15) & (minutes <= 59), sign * (hours * 3600 + minutes * 60))
 
 
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
@@ -121,7 +122,7 @@ def instant(text: Column) -> Column:
 
     A written ``Z`` or offset is honoured; text without one is UTC.
     """
-    zone = F.regexp_extract(text, ZONE_PATTERN + "$", 1)
+    zone = F.regexp_extract(text, ZONE_PATTERN + r"\z", 1)
     local = _wallclock_parts(text, zone)
     micros = ntz_micros(local) - _offset_seconds(zone).cast("long") * MICROS_PER_SECOND
     return F.timestamp_micros(micros)

@@ -38,32 +38,6 @@ def duplicate_or_null_keys(df: DataFrame, key: str, table: str) -> DataFrame:
     return _layout(bad, table, "duplicate_id", F.col(key))
 
 
-def missing_parents(child: DataFrame, child_key: str, fk: str, parent: DataFrame,
-                    parent_key: str, table: str, broadcast_parent: bool = False) -> DataFrame:
-    """Child rows whose non-NULL ``fk`` has no parent row; NULL keys pass.
-
-    ``broadcast_parent`` ships the parent keys to every task, so the child
-    table is not shuffled; set it only for a parent of checked size.
-    """
-    parents = parent.select(F.col(parent_key).alias("_parent_key"))
-    if broadcast_parent:
-        parents = F.broadcast(parents)
-    orphans = child.where(F.col(fk).isNotNull()).join(
-        parents, F.col(fk) == F.col("_parent_key"), "left_anti"
-    )
-    return _layout(orphans, table, "missing_parent", F.col(child_key), fk)
-
-
-def null_values(df: DataFrame, key: str, column: str, table: str, violation: str) -> DataFrame:
-    return _layout(df.where(F.col(column).isNull()), table, violation, F.col(key))
-
-
-def over_length(df: DataFrame, key: str, column: str, limit: int, table: str,
-                violation: str) -> DataFrame:
-    """Rows whose ``column`` is longer than ``limit`` characters."""
-    return _layout(df.where(F.length(column) > limit), table, violation, F.col(key))
-
-
 def row_rule_violations(df: DataFrame, key: str, table: str,
                         rules: list[tuple[str, Column, str | None]]) -> DataFrame:
     """Per-row rules checked in one pass: one row per (row, broken rule).

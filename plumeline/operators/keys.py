@@ -1,10 +1,9 @@
 """Dense surrogate keys 1..n in a stated order.
 
 A global ``row_number()`` window moves every row into one task, and
-``monotonically_increasing_id()`` leaves gaps. :func:`dense_ids` counts the
-input first. Up to ``single_task_rows`` rows (or when the caller declares the
-input bounded by construction, such as one row per week) one window numbers
-them. Larger inputs are numbered without gathering them anywhere:
+``monotonically_increasing_id()`` leaves gaps. :func:`dense_ids` uses one window
+only when the caller declares the input bounded by construction, such as one
+row per week. All others are numbered without gathering them anywhere:
 
 1. range-partition the rows on the full ordering, with a hash of each row's
    input position as the last tie-breaker, and sort each partition, so even a
@@ -28,8 +27,6 @@ from pyspark.sql import functions as F
 from plumeline.session import run_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
-# Inputs up to this many rows are numbered by a single window.
-SINGLE_TASK_ROWS = 200_000
 
 
 def _order_columns(order_by: list) -> list[Column]:
@@ -37,8 +34,7 @@ def _order_columns(order_by: list) -> list[Column]:
 
 
 def dense_ids(df: DataFrame, order_by: list, id_col: str = "id",
-              partition_by: list[str] | None = None, bounded: bool = False,
-              single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+              partition_by: list[str] | None = None, bounded: bool = False) -> DataFrame:
     """Add ``id_col`` numbering rows 1..n by ``order_by`` (per ``partition_by`` group).
 
     String entries of ``order_by`` sort ascending with NULLs last; Column
@@ -46,7 +42,7 @@ def dense_ids(df: DataFrame, order_by: list, id_col: str = "id",
     """
     order = _order_columns(order_by)
     groups = list(partition_by or [])
-    if bounded or df.count() <= single_task_rows:
+    if bounded:
         w = Window.partitionBy(*groups).orderBy(*order) if groups else Window.orderBy(*order)
         return df.withColumn(id_col, F.row_number().over(w).cast("long"))
 

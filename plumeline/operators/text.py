@@ -14,6 +14,7 @@ kept once computed, counted, and joined back (broadcast when small).
 
 from __future__ import annotations
 
+import re
 import sys
 from typing import Callable, Iterable
 
@@ -107,12 +108,9 @@ def inverted_index(vectors: DataFrame) -> DataFrame:
 
 
 def normalise_query(terms: Iterable[str], stemmer: Callable[[str], str] | None) -> list[str]:
-    """Query words as index lexemes: lower-cased and stemmed like the documents."""
-    out = []
-    for t in terms:
-        word = t.lower()
-        out.append(stemmer(word) if stemmer else word)
-    return sorted(set(out))
+    """Query words or phrases as index lexemes: split, lower-cased, stopped and stemmed like the documents."""
+    words = {word for term in terms for word in re.findall(r"[^\W_]+", term.lower())}
+    return sorted({stemmer(word) if stemmer else word for word in words - set(english_stop_words())})
 
 
 def keyword_matches(index: DataFrame, lexemes: list[str], match_all: bool = True) -> DataFrame:

@@ -135,7 +135,7 @@ _INTEGER_COLUMNS = {
     "data_reliability", "table_set_id", "coadd_cnt", "osp_fil_1_status",
     "oss_fil_2_status", "csp_fil_3_status", "css_fil_4_status", "seq_table",
     "cyc_num", "cyc_table", "scan_num", "trap_table", "sw_table", "mass_table",
-    "focus_table", "da_table", "velocity_comp", "ipnum", "mass_per_charge",
+    "focus_table", "da_table", "velocity_comp", "ipnum",
 }
 _COUNT_COLUMNS = {"c1counts", "c2counts"}
 _TIME_COLUMNS = {"sclk", "uttime", "time_ca"}

@@ -25,6 +25,18 @@ def feed_stream(spark: SparkSession, source_dir: str, feed: str, file_glob: str
     return reader.parquet(source_dir)
 
 
+def table_stream(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """The table ``<data_dir>/<feed>.parquet`` as a stream, be it one file or a folder of them.
+
+    Files that arrive in the folder later belong to the stream too.
+    """
+    path, name = f"{data_dir}/{feed}.parquet", f"{feed}.parquet"
+    files = spark.read.schema(text_schema(FEEDS[feed])).parquet(path).inputFiles()
+    if [f.rsplit("/", 1)[-1] for f in files] == [name]:
+        return feed_stream(spark, data_dir, feed, name)
+    return feed_stream(spark, path, feed)
+
+
 def append_to_table(df: DataFrame, table_path: str, checkpoint: str,
                     available_now: bool = True) -> StreamingQuery:
     """Append each micro-batch of ``df`` to the Parquet table at ``table_path``."""

@@ -10,13 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumeline.plans.impacts import impact_rows
 from plumeline.session import run_dir
-from plumeline.streaming.common import append_to_table, feed_stream, run_to_end
-
-FEED_FILE = "cda.parquet"
+from plumeline.streaming.common import append_to_table, run_to_end, table_stream
 
 
 def run_stream_cda_impacts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_cda_impacts")
-    stream = feed_stream(spark, data_dir, "cda", FEED_FILE)
+    stream = table_stream(spark, data_dir, "cda")
     run_to_end(append_to_table(impact_rows(stream), f"{out}/table", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/table")

@@ -42,7 +42,7 @@ def _collected(df):
 def test_distributed_ids_match_a_global_numbering(spark):
     rows = _rows(400)
     df = spark.createDataFrame(rows, "g string, v string, n int").repartition(7)
-    numbered = dense_ids(df, ["v", "n", "g"], "id", single_task_rows=0)
+    numbered = dense_ids(df, ["v", "n", "g"], "id")
     assert _collected(numbered) == _expected(rows, grouped=False)
     ids = sorted(r["id"] for r in numbered.collect())
     assert ids == list(range(1, len(rows) + 1))
@@ -51,18 +51,18 @@ def test_distributed_ids_match_a_global_numbering(spark):
 def test_distributed_ids_per_group(spark):
     rows = _rows(300, seed=3)
     df = spark.createDataFrame(rows, "g string, v string, n int").repartition(5)
-    numbered = dense_ids(df, ["v", "n", "g"], "id", partition_by=["g"], single_task_rows=0)
+    numbered = dense_ids(df, ["v", "n", "g"], "id", partition_by=["g"])
     assert _collected(numbered) == _expected(rows, grouped=True)
 
 
-def test_small_inputs_use_one_window(spark):
+def test_bounded_inputs_use_one_window(spark):
     rows = _rows(50, seed=11)
     df = spark.createDataFrame(rows, "g string, v string, n int")
-    assert _collected(dense_ids(df, ["v", "n", "g"], "id")) == _expected(rows, grouped=False)
+    assert _collected(dense_ids(df, ["v", "n", "g"], "id", bounded=True)) == _expected(rows, grouped=False)
 
 
 def test_a_third_of_identical_rows_still_number_densely(spark):
     rows = [("a", "x", 1)] * 300 + _rows(600, seed=4)
     df = spark.createDataFrame(rows, "g string, v string, n int").repartition(6)
-    numbered = dense_ids(df, ["v", "n", "g"], "id", single_task_rows=0)
+    numbered = dense_ids(df, ["v", "n", "g"], "id")
     assert _collected(numbered) == _expected(rows, grouped=False)

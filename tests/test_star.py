@@ -78,7 +78,7 @@ def test_target_view_and_terms(built):
                           ("thermal", [1])]
     assert vectors[1] == [("map", [2]), ("thermal", [1])]
     index = search.event_search_index(search.target_event_search(view))
-    hits = search.keyword_search(index, view, ("Plume", "scanning")).collect()
+    hits = search.keyword_search(index, view, ("the Plume", "scanning")).collect()
     assert [r.id for r in hits] == [2]
 
 

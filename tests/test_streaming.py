@@ -10,7 +10,7 @@ from plumeline.schemas import INMS_SHOWN
 from plumeline.sources.feeds import read_table
 from plumeline.streaming import telemetry as S
 from plumeline.streaming.common import append_to_table, feed_stream, run_to_end
-from plumeline.streaming.impacts import impact_rows
+from plumeline.streaming.impacts import impact_rows, run_stream_cda_impacts
 
 
 def _split_feed(df, folder, parts):
@@ -90,3 +90,9 @@ def test_a_row_that_does_not_type_stops_the_stream(spark, scratch_dir):
     stream = feed_stream(spark, landing, "inms", "b*.parquet")
     with pytest.raises(Exception, match="alt_t"):
         run_to_end(append_to_table(T.flyby_altitudes(stream), f"{out}/table", f"{out}/ck"))
+
+
+def test_a_table_of_part_files_is_streamed_whole(spark, sf0001, scratch_dir):
+    feed = spark.read.parquet(f"{sf0001}/cda.parquet")
+    feed.repartition(3).write.parquet(f"{scratch_dir}/cda.parquet")
+    assert run_stream_cda_impacts(spark, scratch_dir).count() == run_stream_cda_impacts(spark, sf0001).count() > 0

@@ -59,3 +59,10 @@ def test_iso_week_year(spark):
     rows = [(dt.datetime(2008, 12, 30),), (dt.datetime(2008, 1, 2),), (dt.datetime(2010, 1, 3),)]
     got = _one(spark, rows, iso_week_year(F.col("t")), "t timestamp_ntz")
     assert got == [2009, 2008, 2009]
+
+
+def test_text_outside_the_layouts_gives_null(spark):
+    texts = ["2005-068T09:00:00\n", "2005-03-09 09:00:00+99:99", "2005-03-09 09:00:00+05:75", "2005-03-09T09:00:00Z\n"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(instant(F.col("t")).alias("i"),
+                                                                           wallclock(F.col("t")).alias("w")).collect()
+    assert [(r.i, r.w) for r in rows] == [(None, None)] * 4
