@@ -33,7 +33,9 @@ from plumeline.llm.tables import read, tokenizer_file
 WORDS = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Pieces of text remembered by a Python process with their ids.
-KNOWN_PIECES = 250_000
+KNOWN_PIECES = 200_000
+#: Pairs of tokens remembered with whether they may stand side by side.
+KNOWN_PAIRS = 400_000
 #: Texts handled at a time.
 TEXTS = 500
 _TWO_SPACES = re.compile(r"\s\s")
@@ -143,6 +145,8 @@ class PrefixEncoder:
                 pieces.append([x for i, part in enumerate(parts) for x in ([part] if i % 2 else self._split(part))])
             else:
                 pieces.append(self._split(text))
+        if len(self._beside) > KNOWN_PAIRS:
+            self._beside.clear()
         new = set().union(*pieces) - self._known.keys()
         self._known.update((piece, self._ids(piece)) for piece in new)
         encoded = [b"".join(map(self._known.__getitem__, p)) for p in pieces]
