@@ -33,11 +33,11 @@ from plumeline.llm.tables import read, tokenizer_file
 WORDS = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Pieces of text remembered by a Python process with their ids.
-KNOWN_PIECES = 200_000
+KNOWN_PIECES = 150_000
 #: Pairs of tokens remembered with whether they may stand side by side.
-KNOWN_PAIRS = 400_000
+KNOWN_PAIRS = 300_000
 #: Texts handled at a time.
-TEXTS = 500
+TEXTS = 200
 _TWO_SPACES = re.compile(r"\s\s")
 _ID_BYTES = 4
 _CUT = "\x00"
