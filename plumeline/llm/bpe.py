@@ -36,8 +36,8 @@ WORDS = regex.compile(
 KNOWN_PIECES = 150_000
 #: Pairs of tokens remembered with whether they may stand side by side.
 KNOWN_PAIRS = 300_000
-#: Texts handled at a time.
-TEXTS = 200
+#: Texts handled at a time, and sent to Python at a time.
+TEXTS, BATCH_TEXTS = 200, 1_000
 _TWO_SPACES = re.compile(r"\s\s")
 _ID_BYTES = 4
 _CUT = "\x00"
@@ -242,8 +242,11 @@ def decoder(spark: SparkSession, definition: str) -> Callable[[str], Column]:
 def token_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's ids and of the text they decode to.
 
-    A null text counts as empty. Repeated rows each give a row.
+    A null text counts as empty. Repeated rows each give a row. Texts go to
+    Python in batches of :data:`BATCH_TEXTS`, since several batches of whole
+    texts and ids are in an executor's memory at once; the session keeps that setting.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_TEXTS)
     definition = tokenizer_file("byte_bpe_50k.json").read_text()
     encode, decode = encoder(spark, definition), decoder(spark, definition)
     docs = read(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

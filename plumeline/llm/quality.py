@@ -86,7 +86,6 @@ def quality_signals(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.expr("""aggregate(_repeats, named_struct('words', 0L, 'end', 0L), (s, p) ->
             named_struct('words', s.words + p + 3 - greatest(s.end, p), 'end', p + 3), s -> s.words)
             """).alias("n_repeat_words"))
-    share = lambda part, whole: F.try_divide(part, whole)
     return counted.select(
         *kept, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         _share(F.col("n_symbols"), F.col("n_words")).alias("symbols_per_word"),
