@@ -32,6 +32,17 @@ def without_marker(text: Column, marker: str) -> Column:
     return F.when(text == F.lit(marker), F.lit(None).cast("string")).otherwise(text)
 
 
+def all_typed(columns: list[tuple[str, str]]) -> Column:
+    """A filter that stops the job where non-NULL text parsed to NULL, and keeps every other row.
+
+    ``columns`` pairs each parsed column with its text. Spark drops columns that
+    nothing reads, with their checks; a filter stays.
+    """
+    failures = [F.when(F.col(text).isNotNull() & F.col(parsed).isNull(), F.raise_error(
+        F.concat(F.lit(f"cannot type {text}: '"), F.col(text), F.lit("'"))).cast("boolean")) for parsed, text in columns]
+    return F.coalesce(*failures, F.lit(True))
+
+
 def strict(parsed: Column, text: Column, column_name: str) -> Column:
     """``parsed``, but stop the job where non-NULL ``text`` parsed to NULL."""
     message = F.concat(F.lit(f"cannot type {column_name}: '"), text, F.lit("'"))

@@ -104,6 +104,12 @@ def ntz_micros(ts: Column) -> Column:
             + seconds_of_day.cast("long") * MICROS_PER_SECOND + fraction)
 
 
+def seconds_between(time: Column, other: Column) -> Column:
+    """Seconds from ``other`` to ``time``, exact to the microsecond."""
+    micros = (ntz_micros(time) - ntz_micros(other)).cast("decimal(18,0)")
+    return (micros / F.lit(MICROS_PER_SECOND)).cast("decimal(18,6)")
+
+
 def add_micros(ts: Column, micros: Column) -> Column:
     """A wall-clock time moved by a number of microseconds, without any zone."""
     seconds = (micros.cast("decimal(20,0)") / F.lit(MICROS_PER_SECOND)).cast("decimal(18,6)")

@@ -20,10 +20,9 @@ BROADCAST_ROWS = 1_000_000
 
 
 def points_in_intervals(points: DataFrame, ts: str, intervals: DataFrame, start: str,
-                        end: str, how: str = "inner") -> DataFrame:
+                        end: str) -> DataFrame:
     """Pairs of (point, interval) with ``start <= ts <= end``; both sides' columns kept.
 
-    ``how="right"`` keeps intervals without points (point columns NULL).
     Points with a NULL time never match.
     """
     days = F.sequence(F.to_date(F.col(start)), F.to_date(F.col(end)))
@@ -33,4 +32,4 @@ def points_in_intervals(points: DataFrame, ts: str, intervals: DataFrame, start:
     dated = points.withColumn("_point_day", F.to_date(F.col(ts)))
     cond = ((F.col("_point_day") == F.col("_day"))
             & (F.col(ts) >= F.col(start)) & (F.col(ts) <= F.col(end)))
-    return dated.join(spread, cond, how).drop("_point_day", "_day")
+    return dated.join(spread, cond).drop("_point_day", "_day")

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumeline.functions.times import calendar_year, iso_week, utc_wallclock
+from plumeline.functions.times import calendar_year, iso_week, utc_date, utc_wallclock
 from plumeline.operators.intervals import points_in_intervals
 from plumeline.plans import impacts, star, telemetry
+from plumeline.sources.tables import materialize
 
 
 def _flyby_buckets(flybys_with_weeks: DataFrame) -> DataFrame:
@@ -58,13 +59,15 @@ def impacts_per_pass(passes: DataFrame, impacts_df: DataFrame) -> DataFrame:
     Every pass keeps a row, with zero impacts when none fall inside it.
     ``total_mass`` and ``max_mass`` are over the impacts' typed particle mass.
     """
+    passes = materialize(passes.select("pass_no", "first_time", "last_time"), "passes")
     hits = impacts_df.select(F.col("time_stamp").alias("impact_time"), "particle_mass")
-    paired = points_in_intervals(hits, "impact_time", passes, "first_time", "last_time", "right")
-    return paired.groupBy("pass_no", "first_time", "last_time").agg(
+    totals = points_in_intervals(hits, "impact_time", passes, "first_time", "last_time").groupBy("pass_no").agg(
         F.count("impact_time").alias("impacts"),
         F.sum("particle_mass").alias("total_mass"),
         F.max("particle_mass").alias("max_mass"),
-    ).select("pass_no", "first_time", "last_time", "impacts",
+    )
+    return passes.join(totals, "pass_no", "left").select(
+             "pass_no", "first_time", "last_time", F.coalesce("impacts", F.lit(0)).cast("long").alias("impacts"),
              F.coalesce(F.col("total_mass"), F.lit(0).cast("decimal(14,1)")).alias("total_mass"),
              "max_mass")
 
@@ -84,6 +87,37 @@ def pass_plan_events(passes: DataFrame, target_events: DataFrame) -> DataFrame:
     return paired.select("pass_no", "event_id", "time_stamp", "event", "title")
 
 
+def mission_days(events: DataFrame, target_events: DataFrame, alts: DataFrame,
+                 impacts_df: DataFrame) -> DataFrame:
+    """What happened on each day: planned events, Enceladus readings with the lowest altitude, impacts.
+
+    Only days with at least one of them have a row; undated impacts are left out.
+    Each feed is counted per day before the four are put together.
+    """
+    def per_day(df: DataFrame, date, name: str, *more) -> DataFrame:
+        return df.groupBy(date.alias("date")).agg(F.count("*").alias(name), *more)
+
+    feeds = [
+        per_day(events, utc_date(F.col("time_stamp")), "planned"),
+        per_day(target_events, F.col("date"), "planned_enceladus"),
+        per_day(alts, F.to_date("time_stamp"), "readings", F.min("altitude").alias("lowest_altitude")),
+        per_day(impacts_df.where("impact_date IS NOT NULL"), F.col("impact_date"), "impacts"),
+    ]
+    days = feeds[0]
+    for feed in feeds[1:]:
+        days = days.unionByName(feed, allowMissingColumns=True)
+    planned, enceladus, readings, hits = (
+        F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("planned", "planned_enceladus", "readings", "impacts"))
+    return days.groupBy("date").agg(planned, enceladus, readings, F.min("lowest_altitude").alias("lowest_altitude"), hits)
+
+
+def run_mission_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    lookups, events = star.built_star(spark, data_dir)
+    return mission_days(events, star.target_events(events, lookups),
+                        telemetry.flyby_altitudes(telemetry.read_inms(spark, data_dir)),
+                        impacts.impact_rows(impacts.read_cda(spark, data_dir)))
+
+
 def run_flyby_plan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     lookups, events = star.built_star(spark, data_dir)
     passes = telemetry.flybys_with_weeks(

@@ -12,14 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumeline.functions.strict import decimal_text, int_text, strict, without_marker
+from plumeline.functions.strict import all_typed, decimal_text, int_text, strict, without_marker
 from plumeline.functions.times import wallclock
 from plumeline.operators.duplicates import repeated_keys
 from plumeline.operators.keys import dense_ids
 from plumeline.schemas import CDA_COLUMNS
-from plumeline.session import run_dir
 from plumeline.sources.feeds import read_feed_table, table_path
-from plumeline.sources.tables import replace_table
+from plumeline.sources.tables import publish_table
 
 NO_COUNTER = "** "
 # Typed measure, raw column, decimal precision and scale.
@@ -44,18 +43,19 @@ def impact_rows(raw: DataFrame) -> DataFrame:
     """One typed row per feed row, repeats kept; untypeable text stops the job."""
     counter_text = without_marker(F.col("counter_number"), NO_COUNTER)
     parsed = raw.select(
-        "event_id", "impact_event_time", counter_text.alias("counter_text"),
+        "event_id", "impact_event_time", counter_text.alias("counter_number"),
         *[F.col(src) for _, src, _, _ in MEASURES],
         int_text(F.col("event_id")).alias("_id"),
         wallclock(F.col("impact_event_time")).alias("_time"),
         int_text(counter_text).alias("_counter"),
         *[decimal_text(F.col(src), p, s).alias(f"_{name}") for name, src, p, s in MEASURES],
     )
-    typed = parsed.select(
-        strict(F.col("_id"), F.col("event_id"), "event_id").alias("id"),
+    checked = parsed.where(all_typed([
+        ("_id", "event_id"), ("_counter", "counter_number"), *[(f"_{name}", src) for name, src, _, _ in MEASURES]]))
+    typed = checked.select(
+        F.col("_id").alias("id"),
         strict(F.col("_time"), F.col("impact_event_time"), "impact_event_time").alias("time_stamp"),
-        strict(F.col("_counter"), F.col("counter_text"), "counter_number").alias("counter"),
-        *[strict(F.col(f"_{name}"), F.col(src), src).alias(name) for name, src, _, _ in MEASURES],
+        F.col("_counter").alias("counter"), *[F.col(f"_{name}").alias(name) for name, *_ in MEASURES],
     )
     return typed.select(
         "id", "time_stamp", F.to_date("time_stamp").alias("impact_date"), "counter",
@@ -69,6 +69,17 @@ def cda_impacts(raw: DataFrame) -> DataFrame:
     return dense_ids(impact_rows(raw), order, "seq").select("seq", *IMPACT_COLUMNS)
 
 
+def impacts_by_saturn_distance(typed: DataFrame) -> DataFrame:
+    """Impacts and their total particle mass per month and whole Saturn radius of distance.
+
+    Impacts without a time or a distance form groups with a NULL there.
+    """
+    return typed.groupBy(
+        F.trunc("impact_date", "month").alias("month"),
+        F.floor("saturn_distance_rads").cast("int").alias("distance_bin"),
+    ).agg(F.count("*").alias("impacts"), F.sum("particle_mass").cast("decimal(14,1)").alias("mass_total"))
+
+
 def cda_quarantine(raw: DataFrame) -> DataFrame:
     """One row per feed row and column whose non-NULL text the typed table rejects."""
     checks = [
@@ -96,12 +107,15 @@ def cda_repeated_event_ids(raw: DataFrame) -> DataFrame:
 
 def run_cda_impacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and number the impacts and write the impacts table."""
-    return replace_table(cda_impacts(read_cda(spark, data_dir)), run_dir(spark, "impacts"))
+    return publish_table(cda_impacts(read_cda(spark, data_dir)), "impacts")
+
+
+def run_impacts_by_saturn_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return impacts_by_saturn_distance(impact_rows(read_cda(spark, data_dir)))
 
 
 def run_cda_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replace_table(cda_quarantine(read_cda(spark, data_dir)),
-                         run_dir(spark, "cda_quarantine"))
+    return publish_table(cda_quarantine(read_cda(spark, data_dir)), "cda_quarantine")
 
 
 def run_cda_repeated_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:

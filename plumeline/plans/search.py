@@ -10,7 +10,7 @@ finds events by query words through the index.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumeline.functions.labels import concat_skip_nulls
@@ -24,13 +24,15 @@ from plumeline.operators.text import (
     term_positions,
 )
 from plumeline.plans import star
-from plumeline.session import run_dir
-from plumeline.sources.tables import replace_sorted_table
+from plumeline.sources.tables import materialize, publish_table
 
 # Query words the registered keyword search looks up.
 DEFAULT_QUERY = ("plume", "scans")
 
 
+RANKED_QUERY = ("the plume jets vapor",)
+
+
 def with_search_text(events: DataFrame) -> DataFrame:
     return events.withColumn(
         "search_text", concat_skip_nulls(F.col("description"), F.lit(" "), F.col("title"))
@@ -61,9 +63,19 @@ def keyword_search(index: DataFrame, target_events: DataFrame, words=DEFAULT_QUE
     )
 
 
+def keyword_search_any(index: DataFrame, target_events: DataFrame, words=RANKED_QUERY) -> DataFrame:
+    """Events holding any of ``words``, with how many they hold and their rank by it; equals share a rank."""
+    hits = keyword_matches(index, normalise_query(words, stem), match_all=False)
+    # One row per number of matched words is ranked, not one per event.
+    better = Window.orderBy(F.desc("matched")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = hits.groupBy("matched").count().select(
+        "matched", (F.coalesce(F.sum("count").over(better), F.lit(0)) + 1).alias("rank"))
+    return target_events.join(hits.join(F.broadcast(ranks), "matched"), "id").select("id", "title", "matched", "rank")
+
+
 def _target_events(spark: SparkSession, data_dir: str) -> DataFrame:
     lookups, events = star.built_star(spark, data_dir)
-    return star.target_events(events, lookups)
+    return materialize(star.target_events(events, lookups), "enceladus_events")
 
 
 def run_event_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +89,16 @@ def run_target_event_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_event_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the postings and write them range-partitioned and sorted by lexeme."""
     index = event_search_index(target_event_search(_target_events(spark, data_dir)))
-    return replace_sorted_table(index, run_dir(spark, "event_search_index"), "lexeme", "id")
+    ordered = index.repartitionByRange("lexeme", "id").sortWithinPartitions("lexeme", "id")
+    return publish_table(ordered, "event_search_index")
 
 
 def run_keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = _target_events(spark, data_dir)
     index = event_search_index(target_event_search(chosen))
     return keyword_search(index, chosen)
+
+
+def run_keyword_search_any(spark: SparkSession, data_dir: str) -> DataFrame:
+    chosen = _target_events(spark, data_dir)
+    return keyword_search_any(event_search_index(target_event_search(chosen)), chosen)

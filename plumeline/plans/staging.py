@@ -10,25 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plumeline.schemas import INMS_SHOWN
-from plumeline.session import run_dir
 from plumeline.sources.feeds import read_feed_table, table_path
-from plumeline.sources.tables import replace_table
+from plumeline.sources.tables import publish_table
 
 
-def stage_feed(spark: SparkSession, source_path: str, feed: str, out_path: str) -> DataFrame:
-    """Bind ``feed`` by position, write it to ``out_path`` and read it back."""
-    return replace_table(read_feed_table(spark, source_path, feed), out_path)
+def stage_feed(spark: SparkSession, source_path: str, feed: str, table: str) -> DataFrame:
+    """Bind ``feed`` by position, write it as the table ``plumeline.<table>`` and read it back."""
+    return publish_table(read_feed_table(spark, source_path, feed), table)
 
 
 def run_stage_master_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_feed(spark, table_path(data_dir, "master_plan"), "master_plan",
-                      run_dir(spark, "staged_master_plan"))
+                      "staged_master_plan")
 
 
 def run_stage_inms(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = stage_feed(spark, table_path(data_dir, "inms"), "inms", run_dir(spark, "staged_inms"))
+    staged = stage_feed(spark, table_path(data_dir, "inms"), "inms", "staged_inms")
     return staged.select(*INMS_SHOWN)
 
 
 def run_stage_cda(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage_feed(spark, table_path(data_dir, "cda"), "cda", run_dir(spark, "staged_cda"))
+    return stage_feed(spark, table_path(data_dir, "cda"), "cda", "staged_cda")

@@ -33,7 +33,7 @@ from plumeline.operators.keys import dense_ids
 from plumeline.schemas import PLAN_COLUMNS
 from plumeline.session import run_dir
 from plumeline.sources.feeds import read_feed_table, table_path
-from plumeline.sources.tables import keep_for_reuse, materialize, replace_table
+from plumeline.sources.tables import materialize, name_table, publish_table, replace_table
 
 # Lookup name, plan column it is built from, and the events column holding its id.
 LOOKUPS = [
@@ -47,9 +47,6 @@ EVENT_COLUMNS = ["id", "time_stamp", "title", "description", "event_type_id",
                  "spass_type_id", "target_id", "team_id", "request_id"]
 TITLE_LIMIT = 500
 TARGET = "Enceladus"
-# Lookups with at most this many rows are broadcast to the events joins;
-# larger ones are joined by shuffling on the label.
-BROADCAST_ROWS = 2_000_000
 
 
 def read_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,16 +78,6 @@ def lookup_table(lookups: DataFrame, name: str) -> DataFrame:
     return lookups.where(F.col("lookup") == F.lit(name)).select("description", "id")
 
 
-def _lookup_sizes(lookups: DataFrame) -> dict[str, int]:
-    """Row count of each lookup: five small rows brought to the Spark driver."""
-    counted = lookups.groupBy("lookup").agg(F.count(F.lit(1)).alias("n"))
-    return {r["lookup"]: r["n"] for r in counted.collect()}
-
-
-def _sized(table: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(table) if rows <= BROADCAST_ROWS else table
-
-
 # ------------------------------------------------------------------ events
 
 def typed_plan(plan: DataFrame) -> DataFrame:
@@ -128,14 +115,12 @@ def build_events(plan: DataFrame, lookups: DataFrame) -> DataFrame:
     """
     order = ["time_stamp", "stored_title", "description", *PLAN_COLUMNS]
     numbered = dense_ids(typed_plan(plan), order, "id")
-    sizes = _lookup_sizes(lookups)
     out = numbered
     for name, column, id_col in LOOKUPS:
         table = lookup_table(lookups, name).select(
             F.col("description").alias(f"_{id_col}_label"), F.col("id").alias(id_col)
         )
-        out = out.join(_sized(table, sizes.get(name, 0)),
-                       F.col(column) == F.col(f"_{id_col}_label"), "left")
+        out = out.join(table, F.col(column) == F.col(f"_{id_col}_label"), "left")
     return out.select(
         "id", "time_stamp", F.col("stored_title").alias("title"), "description",
         "event_type_id", "spass_type_id", "target_id", "team_id", "request_id",
@@ -148,7 +133,7 @@ def events_integrity(events: DataFrame, lookups: DataFrame) -> DataFrame:
     Few passes: one grouping of event ids, one of (lookup, id) over all five
     lookups, one pass of per-row rules, and one anti-join of the events'
     non-NULL foreign keys, unpivoted to (lookup, key), against the lookups'
-    (lookup, id) pairs, broadcast when their counted size allows.
+    (lookup, id) pairs. Spark broadcasts lookups whose size in bytes allows it.
     """
     checks = [duplicate_or_null_keys(events, "id", "events")]
     lookup_ids = lookups.groupBy("lookup", "id").agg(F.count(F.lit(1)).alias("_n"))
@@ -163,8 +148,6 @@ def events_integrity(events: DataFrame, lookups: DataFrame) -> DataFrame:
     ])).alias("_f")).select("id", "_f.*").where(F.col("_key").isNotNull())
     parents = lookups.select(F.col("lookup").alias("_parent_lookup"),
                              F.col("id").alias("_parent_id")).distinct()
-    if sum(_lookup_sizes(lookups).values()) <= BROADCAST_ROWS:
-        parents = F.broadcast(parents)
     orphans = keys.join(
         parents,
         (F.col("_lookup") == F.col("_parent_lookup")) & (F.col("_key") == F.col("_parent_id")),
@@ -200,7 +183,6 @@ def plan_repeated_rows(plan: DataFrame) -> DataFrame:
 
 def events_labelled(events: DataFrame, lookups: DataFrame) -> DataFrame:
     """Events with their five lookup ids turned back into labels."""
-    sizes = _lookup_sizes(lookups)
     out = events
     labels = {"event_types": "event_type", "spass_types": "spass_type", "targets": "target",
               "teams": "team", "requests": "request"}
@@ -208,8 +190,7 @@ def events_labelled(events: DataFrame, lookups: DataFrame) -> DataFrame:
         table = lookup_table(lookups, name).select(
             F.col("id").alias(f"_{id_col}_key"), F.col("description").alias(labels[name])
         )
-        out = out.join(_sized(table, sizes.get(name, 0)),
-                       F.col(id_col) == F.col(f"_{id_col}_key"), "left")
+        out = out.join(table, F.col(id_col) == F.col(f"_{id_col}_key"), "left")
     return out.select("id", "time_stamp", "title", "event_type", "spass_type", "target",
                       "team", "request")
 
@@ -226,11 +207,9 @@ def target_events(events: DataFrame, lookups: DataFrame, target: str = TARGET) -
     types = lookup_table(lookups, "event_types").select(
         F.col("id").alias("_type_key"), F.col("description").alias("event")
     )
-    sizes = _lookup_sizes(lookups)
     chosen = events.join(F.broadcast(target_ids), F.col("target_id") == F.col("_target_key"),
                          "left_semi")
-    typed = chosen.join(_sized(types, sizes.get("event_types", 0)),
-                        F.col("event_type_id") == F.col("_type_key"))
+    typed = chosen.join(types, F.col("event_type_id") == F.col("_type_key"))
     dated = typed.select("id", "title", "description", "time_stamp",
                          utc_date(F.col("time_stamp")).alias("date"), "event")
     return dense_ids(dated, ["time_stamp", "id"], "pos")
@@ -301,22 +280,21 @@ def run_build_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     lookups = materialize(build_lookups(read_plan(spark, data_dir)), "lookups")
     checks = [duplicate_or_null_keys(lookup_table(lookups, n), "id", n) for n, _, _ in LOOKUPS]
     raise_if_any(union_all(checks), "lookup ids")
-    write_lookup_tables(lookups, run_dir(spark, "lookup_tables"))
+    folder = run_dir(spark, "lookup_tables")
+    write_lookup_tables(lookups, folder)
+    for name, _, _ in LOOKUPS:
+        name_table(spark, name, f"{folder}/{name}")
     return lookups
 
 
 def run_build_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build events, validate them against the lookups, then write the table.
-
-    The events are persisted while they are checked and written, and
-    released once the table is written.
-    """
+    """Build and write events, check the written rows, and only then let the table's name mean them."""
     lookups, events = built_star(spark, data_dir)
-    events = keep_for_reuse(events)
+    folder = run_dir(spark, "events")
+    events = replace_table(events, folder)
     raise_if_any(events_integrity(events, lookups), "events")
-    written = replace_table(events, run_dir(spark, "events"))
-    events.unpersist()
-    return written
+    name_table(spark, "events", folder)
+    return events
 
 
 def run_events_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,12 +310,11 @@ def run_events_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_target_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the target's event view and write it as a table."""
     lookups, events = built_star(spark, data_dir)
-    return replace_table(target_events(events, lookups), run_dir(spark, "enceladus_events"))
+    return publish_table(target_events(events, lookups), "enceladus_events")
 
 
 def run_plan_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replace_table(plan_violations(read_plan(spark, data_dir)),
-                         run_dir(spark, "plan_violations"))
+    return publish_table(plan_violations(read_plan(spark, data_dir)), "plan_violations")
 
 
 def run_plan_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:

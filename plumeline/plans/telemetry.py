@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumeline.functions.labels import sequence_label
-from plumeline.functions.strict import decimal_text, strict
-from plumeline.functions.times import calendar_year, iso_week, iso_week_year, wallclock
+from plumeline.functions.strict import all_typed, decimal_text, strict
+from plumeline.functions.times import calendar_year, iso_week, iso_week_year, midpoint, seconds_between, wallclock
 from plumeline.operators.clean import drop_junk_rows, junk_row
 from plumeline.operators.duplicates import repeated_rows
 from plumeline.operators.extrema import (
@@ -34,9 +34,8 @@ from plumeline.operators.extrema import (
 from plumeline.operators.keys import dense_ids
 from plumeline.operators.sessions import session_starts
 from plumeline.schemas import INMS_COLUMNS, INMS_SHOWN
-from plumeline.session import run_dir
 from plumeline.sources.feeds import read_feed_table, table_path
-from plumeline.sources.tables import replace_table
+from plumeline.sources.tables import materialize, publish_table
 
 TARGET = "ENCELADUS"
 HEADER_TEXT = "sclk"
@@ -76,27 +75,42 @@ def flyby_altitudes(raw: DataFrame, target: str = TARGET) -> DataFrame:
         wallclock(F.col("sclk")).alias("_time"),
         decimal_text(F.col("alt_t"), *ALTITUDE_TYPE).alias("_altitude"),
     )
-    typed = parsed.select(
+    typed = parsed.where(all_typed([("_altitude", "alt_t")])).select(
         strict(F.col("_time"), F.col("sclk"), "sclk").alias("time_stamp"),
-        strict(F.col("_altitude"), F.col("alt_t"), "alt_t").alias("altitude"),
+        F.col("_altitude").alias("altitude"),
     )
     return _with_week(typed)
 
 
-def _lenient_series(raw: DataFrame) -> DataFrame:
+def _lenient_series(raw: DataFrame, *others: str) -> DataFrame:
     return clean_inms(raw).where(F.col("alt_t").isNotNull()).select(
-        "target", "sclk", "alt_t",
+        "target", *others,
         wallclock(F.col("sclk")).alias("time_stamp"),
         decimal_text(F.col("alt_t"), *ALTITUDE_TYPE).alias("altitude"),
-    )
+    ).where(F.col("time_stamp").isNotNull() & F.col("altitude").isNotNull())
 
 
 def altitudes_all_targets(raw: DataFrame) -> DataFrame:
     """Typed altitude series of every target; rows that do not type are left out."""
-    typed = _lenient_series(raw).where(
-        F.col("time_stamp").isNotNull() & F.col("altitude").isNotNull()
-    )
-    return _with_week(typed.select("target", "time_stamp", "altitude"))
+    return _with_week(_lenient_series(raw))
+
+
+def approach_errors(raw: DataFrame) -> DataFrame:
+    """Each target's predicted closest approaches beside the measured ones.
+
+    ``error_seconds`` is negative when the approach came early. Readings
+    without a usable prediction are left out. The lowest altitude comes from
+    one row per distinct altitude, so the readings are shuffled once.
+    """
+    series = _lenient_series(raw, "time_ca").withColumn("predicted", wallclock(F.col("time_ca")))
+    levels = series.where(F.col("predicted").isNotNull()).groupBy("target", "predicted", "altitude").agg(
+        F.min("time_stamp").alias("first"), F.max("time_stamp").alias("last"), F.count("*").alias("n"))
+    lows = levels.groupBy("target", "predicted").agg(
+        F.min(F.struct("altitude", "first", "last")).alias("low"), F.sum("n").alias("readings"))
+    nadirs = lows.select("target", "predicted", F.col("low.altitude").alias("altitude"),
+                         midpoint(F.col("low.first"), F.col("low.last")).alias("nadir"), "readings")
+    return nadirs.select("target", "predicted", "altitude", "nadir",
+                         seconds_between(F.col("nadir"), F.col("predicted")).alias("error_seconds"), "readings")
 
 
 def inms_quarantine(raw: DataFrame) -> DataFrame:
@@ -250,6 +264,20 @@ def nadirs_all_targets(alts_all: DataFrame) -> DataFrame:
                                   "nadir").select("target", "altitude", "nadir")
 
 
+def readings_by_pass(alts: DataFrame, below_km: int = 10000, gap_hours: int = 12) -> DataFrame:
+    """Readings below ``below_km``, each with ``pass_start``, the first time of its pass; written once."""
+    low = materialize(alts.where(F.col("altitude") < F.lit(below_km)).select("time_stamp", "altitude"), "low_readings")
+    return session_starts(low, "time_stamp", gap_hours * 3600, "pass_start")
+
+
+def pass_profiles(alts: DataFrame) -> DataFrame:
+    """Every low reading with its seconds before (negative) or after its pass's nadir time."""
+    marked = readings_by_pass(alts)
+    passes = _passes(marked).select("pass_no", F.col("first_time").alias("pass_start"), "nadir")
+    return marked.join(F.broadcast(passes), "pass_start").select(
+        "pass_no", "time_stamp", "altitude", seconds_between(F.col("time_stamp"), F.col("nadir")).alias("seconds"))
+
+
 def enceladus_passes(alts: DataFrame, below_km: int = 10000,
                      gap_hours: int = 12) -> DataFrame:
     """Low readings grouped into passes split by gaps over ``gap_hours``.
@@ -258,14 +286,16 @@ def enceladus_passes(alts: DataFrame, below_km: int = 10000,
     reading count. Passes are at least ``gap_hours`` apart, so there are at
     most (time span / gap) + 1 of them and numbering them in one window is safe.
     """
-    low = alts.where(F.col("altitude") < F.lit(below_km))
-    marked = session_starts(low, "time_stamp", gap_hours * 3600, "pass_start")
+    return _passes(readings_by_pass(alts, below_km, gap_hours))
+
+
+def _passes(marked: DataFrame) -> DataFrame:
     spans = marked.groupBy("pass_start").agg(
         F.min("time_stamp").alias("first_time"),
         F.max("time_stamp").alias("last_time"),
         F.count(F.lit(1)).alias("readings"),
     )
-    lows = lowest_with_midpoint(marked, ["pass_start"], "altitude", "time_stamp", "nadir")
+    lows = lowest_with_midpoint(marked, ["pass_start"], "altitude", "time_stamp", "nadir", broadcast_minima=True)
     passes = spans.join(lows, "pass_start")
     numbered = dense_ids(passes, ["first_time"], "pass_no", bounded=True)
     return numbered.select("pass_no", "first_time", "last_time", "altitude", "nadir",
@@ -276,13 +306,12 @@ def enceladus_passes(alts: DataFrame, below_km: int = 10000,
 
 def run_clean_inms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned telemetry table (76 columns); return its shown columns."""
-    cleaned = replace_table(clean_inms(read_inms(spark, data_dir)), run_dir(spark, "cleaned_inms"))
+    cleaned = publish_table(clean_inms(read_inms(spark, data_dir)), "cleaned_inms")
     return cleaned.select(*INMS_SHOWN)
 
 
 def run_flyby_altitudes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replace_table(flyby_altitudes(read_inms(spark, data_dir)),
-                         run_dir(spark, "flyby_altitudes"))
+    return publish_table(flyby_altitudes(read_inms(spark, data_dir)), "flyby_altitudes")
 
 
 def run_altitudes_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,8 +319,7 @@ def run_altitudes_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_inms_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replace_table(inms_quarantine(read_inms(spark, data_dir)),
-                         run_dir(spark, "inms_quarantine"))
+    return publish_table(inms_quarantine(read_inms(spark, data_dir)), "inms_quarantine")
 
 
 def run_inms_repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,8 +348,7 @@ def run_weekly_reading_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_flybys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build flybys from the raw feed and write the flybys table."""
-    return replace_table(flybys(flyby_altitudes(read_inms(spark, data_dir))),
-                         run_dir(spark, "flybys"))
+    return publish_table(flybys(flyby_altitudes(read_inms(spark, data_dir))), "flybys")
 
 
 def run_flybys_iso_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,5 +367,13 @@ def run_nadirs_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return nadirs_all_targets(altitudes_all_targets(read_inms(spark, data_dir)))
 
 
+def run_approach_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approach_errors(read_inms(spark, data_dir))
+
+
+def run_pass_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pass_profiles(flyby_altitudes(read_inms(spark, data_dir)))
+
+
 def run_enceladus_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     return enceladus_passes(flyby_altitudes(read_inms(spark, data_dir)))

@@ -12,7 +12,10 @@ their inputs back from the written tables, which also cuts the lineage.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import uuid
+from collections.abc import Callable
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +23,7 @@ from plumeline.operators.checks import duplicate_or_null_keys, raise_if_any, uni
 from plumeline.plans import impacts, star, telemetry
 from plumeline.session import run_dir
 from plumeline.sources.feeds import read_feed, table_path
-from plumeline.sources.tables import keep_for_reuse, replace_table
+from plumeline.sources.tables import materialize, name_table, replace_table
 
 TABLES = ["staged_master_plan", "staged_inms", "staged_cda", "event_types", "requests",
           "spass_types", "targets", "teams", "events", "enceladus_events", "cleaned_inms",
@@ -33,45 +36,58 @@ def build_warehouse(spark: SparkSession, plan_path: str, inms_path: str, cda_pat
 
     The plan, telemetry and impact branches share nothing, so they are
     submitted as concurrent Spark jobs from three Spark-driver threads; within a
-    branch each step waits for the one it reads. A failure in one branch
-    stops that branch before it writes anything that depends on the failed
-    step, and is raised once the other branches have finished.
+    branch each step waits for the one it reads. The first failure cancels the
+    running jobs of all branches, lets none start another write, and is raised.
     """
     out = out_dir.rstrip("/")
+    context, tag, failed = spark.sparkContext, f"warehouse-{uuid.uuid4().hex}", Event()
 
     def path(name: str) -> str:
         return f"{out}/{name}"
 
+    def write(df: DataFrame, name: str) -> DataFrame:
+        if failed.is_set():
+            raise RuntimeError("stopped, as another branch failed")
+        return replace_table(df, path(name))
+
+    def run(branch: Callable[[], None]) -> None:
+        context.addJobTag(tag)
+        try:
+            branch()
+        except Exception:
+            failed.set()
+            raise
+
     def plan_branch() -> None:
-        plan = replace_table(read_feed(spark, plan_path, "master_plan", fmt),
-                             path("staged_master_plan"))
-        lookups = replace_table(star.build_lookups(plan), path("lookups"))
+        plan = write(read_feed(spark, plan_path, "master_plan", fmt), "staged_master_plan")
+        lookups = write(star.build_lookups(plan), "lookups")
         checks = [duplicate_or_null_keys(star.lookup_table(lookups, n), "id", n)
                   for n, _, _ in star.LOOKUPS]
         raise_if_any(union_all(checks), "lookup ids")
         star.write_lookup_tables(lookups, out)
-        built = keep_for_reuse(star.build_events(plan, lookups))
+        built = materialize(star.build_events(plan, lookups), "events")
         raise_if_any(star.events_integrity(built, lookups), "events")
-        events = replace_table(built, path("events"))
-        built.unpersist()
-        replace_table(star.target_events(events, lookups), path("enceladus_events"))
+        events = write(built, "events")
+        write(star.target_events(events, lookups), "enceladus_events")
 
     def telemetry_branch() -> None:
-        inms = replace_table(read_feed(spark, inms_path, "inms", fmt), path("staged_inms"))
-        replace_table(telemetry.clean_inms(inms), path("cleaned_inms"))
-        alts = replace_table(telemetry.flyby_altitudes(inms), path("flyby_altitudes"))
-        replace_table(telemetry.flybys(alts), path("flybys"))
+        inms = write(read_feed(spark, inms_path, "inms", fmt), "staged_inms")
+        write(telemetry.clean_inms(inms), "cleaned_inms")
+        alts = write(telemetry.flyby_altitudes(inms), "flyby_altitudes")
+        write(telemetry.flybys(alts), "flybys")
 
     def impacts_branch() -> None:
-        cda = replace_table(read_feed(spark, cda_path, "cda", fmt), path("staged_cda"))
-        replace_table(impacts.cda_impacts(cda), path("impacts"))
+        cda = write(read_feed(spark, cda_path, "cda", fmt), "staged_cda")
+        write(impacts.cda_impacts(cda), "impacts")
 
     with ThreadPoolExecutor(max_workers=3) as pool:
-        futures = [pool.submit(branch) for branch in (plan_branch, telemetry_branch, impacts_branch)]
-        errors = [f.exception() for f in futures]
-    for error in errors:
-        if error is not None:
-            raise error
+        futures = [pool.submit(run, branch) for branch in (plan_branch, telemetry_branch, impacts_branch)]
+        done, _ = wait(futures, return_when=FIRST_EXCEPTION)
+        first = next((f.exception() for f in done if f.exception()), None)
+        if first:
+            context.cancelJobsWithTag(tag)
+    if first:
+        raise first
 
     with ThreadPoolExecutor(max_workers=8) as pool:
         counts = list(pool.map(lambda n: (n, spark.read.parquet(path(n)).count()), TABLES))
@@ -79,10 +95,15 @@ def build_warehouse(spark: SparkSession, plan_path: str, inms_path: str, cda_pat
 
 
 def run_build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_warehouse(
+    """Build the warehouse in a fresh folder and let the tables' names mean it once it is whole."""
+    folder = run_dir(spark, "warehouse")
+    counts = build_warehouse(
         spark,
         table_path(data_dir, "master_plan"),
         table_path(data_dir, "inms"),
         table_path(data_dir, "cda"),
-        run_dir(spark, "warehouse"),
+        folder,
     )
+    for name in TABLES:
+        name_table(spark, name, f"{folder}/{name}")
+    return counts

@@ -47,6 +47,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder where a job keeps its progress over ``source`` from one session to the next."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{named.rstrip('/')}/{name}-{uuid.uuid5(uuid.NAMESPACE_URL, source.rstrip('/')).hex[:12]}"
+
+
 def local_session(checkpoint_dir: str | None = None, cores: str = "*",
                   app_name: str = "plumeline") -> SparkSession:
     """A single-machine session for trying the jobs out.

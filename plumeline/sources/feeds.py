@@ -55,13 +55,15 @@ def read_feed_csv(spark: SparkSession, path: str, feed: str,
     Quotes are doubled inside quoted fields. ``multiline`` lets quoted fields
     span lines (the plan's free text needs it); it reads each file in one task,
     so leave it off for feeds without embedded line breaks, whose files split.
-    Ragged rows and a header with other column names fail the read.
+    Columns bind by position, whatever the header calls them. Rows with another
+    number of columns fail the read, whichever columns are used.
     """
     columns = FEEDS[feed]
     return (
         spark.read.schema(text_schema(columns))
         .option("header", True)
-        .option("enforceSchema", False)
+        .option("enforceSchema", True)
+        .option("columnPruning", False)
         .option("escape", '"')
         .option("mode", "FAILFAST")
         .option("nullValue", CSV_NULL_TOKEN)

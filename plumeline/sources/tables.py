@@ -7,7 +7,12 @@ after it stopped part way, leaves the same tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from plumeline.session import run_dir
+
+#: The catalog database that holds the written tables.
+DATABASE = "plumeline"
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
@@ -16,26 +21,40 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def replace_sorted_table(df: DataFrame, path: str, *order) -> DataFrame:
-    """As :func:`replace_table`, with rows range-partitioned and sorted by ``order``.
-
-    Files then hold disjoint, ordered key ranges, so Parquet statistics skip
-    whole files for range filters. Readers still sort again for display order.
-    """
-    return replace_table(df.repartitionByRange(*order).sortWithinPartitions(*order), path)
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared folder and read it back.
 
     Cuts the lineage so later jobs start from the written rows, and the rows
     survive the loss of executors.
     """
-    from plumeline.session import run_dir
-
     return replace_table(df, run_dir(df.sparkSession, name))
 
 
+def name_table(spark: SparkSession, name: str, path: str) -> None:
+    """Let ``plumeline.<name>`` mean the Parquet table at ``path``, whatever it meant before.
+
+    With a metastore that outlives the session, later sessions find the table too.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
+    table = f"{DATABASE}.{name}"
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+
+
+def publish_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder, then let ``plumeline.<name>`` mean it.
+
+    A run that stops part way leaves the earlier table whole. Its folder also
+    stays after a replacement, for readers that still use it.
+    """
+    path = run_dir(df.sparkSession, name)
+    written = replace_table(df, path)
+    name_table(df.sparkSession, name, path)
+    return written
+
+
 def keep_for_reuse(df: DataFrame) -> DataFrame:
     """Persist a small, deterministic table that is read more than once.
 

@@ -31,10 +31,17 @@ def test_ragged_rows_fail(spark, scratch_dir):
         read_feed_csv(spark, path, "cda").collect()
 
 
-def test_other_headers_fail(spark, scratch_dir):
-    path = _write(scratch_dir, HEADER.replace("event_id", "id") + GOOD)
+def test_columns_bind_by_position(spark, scratch_dir):
+    names = ",".join(f"c{i}" for i in range(1, 16)) + "\n"
+    rows = read_feed_csv(spark, _write(scratch_dir, names + GOOD), "cda").collect()
+    assert [(r.event_id, r.particle_mass) for r in rows] == [("11", "0.0")]
+
+
+@pytest.mark.parametrize("more", ["", ",1,2"])
+def test_other_column_counts_fail(spark, scratch_dir, more):
+    path = _write(scratch_dir, f"c1,c2{more}\n1,2{more}\n" if not more else HEADER + GOOD.strip() + more + "\n")
     with pytest.raises(Exception):
-        read_feed_csv(spark, path, "cda").collect()
+        read_feed_csv(spark, path, "cda").select("event_id").collect()
 
 
 @pytest.mark.parametrize("feed", ["master_plan", "inms", "cda"])

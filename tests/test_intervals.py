@@ -2,6 +2,7 @@ import datetime as dt
 import random
 
 from plumeline.operators.intervals import points_in_intervals
+from plumeline.plans.crossfeed import impacts_per_pass
 
 
 def test_interval_join_matches_a_nested_loop(spark):
@@ -20,5 +21,7 @@ def test_interval_join_matches_a_nested_loop(spark):
     got = sorted((r.p, r.k) for r in points_in_intervals(pts, "t", iv, "s", "e").collect())
     want = sorted((p, k) for p, t in points for k, s, e in intervals if t is not None and s <= t <= e)
     assert got == want
-    kept = points_in_intervals(pts, "t", iv, "s", "e", "right").select("k").distinct().count()
-    assert kept == len(intervals)
+    passes = iv.toDF("pass_no", "first_time", "last_time")
+    hits = pts.selectExpr("t AS time_stamp", "CAST(1 AS DECIMAL(4,1)) AS particle_mass")
+    counted = {r.pass_no: r.impacts for r in impacts_per_pass(passes, hits).collect()}
+    assert counted == {k: sum(w[1] == k for w in want) for k, _, _ in intervals}

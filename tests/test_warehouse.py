@@ -1,6 +1,8 @@
 import os
+import time
 
 from plumeline.plans.warehouse import TABLES, build_warehouse
+from plumeline.plans.telemetry import run_flybys
 from plumeline.sources.feeds import table_path
 
 
@@ -14,7 +16,7 @@ def test_rebuild_replaces_tables(spark, sf0001, scratch_dir):
     assert first["events"] == plan_rows == first["staged_master_plan"]
 
 
-def test_failed_validation_stops_only_what_depends_on_it(spark, sf0001, scratch_dir):
+def test_failed_validation_stops_every_branch(spark, sf0001, scratch_dir):
     import pytest
     from pyspark.sql import functions as F
 
@@ -25,4 +27,16 @@ def test_failed_validation_stops_only_what_depends_on_it(spark, sf0001, scratch_
     with pytest.raises(Exception, match="title"):
         build_warehouse(spark, bad_plan, table_path(sf0001, "inms"), table_path(sf0001, "cda"), out)
     assert not os.path.exists(os.path.join(out, "events"))
-    assert os.path.exists(os.path.join(out, "flybys")) and os.path.exists(os.path.join(out, "impacts"))
+    left = sorted(os.listdir(out))
+    time.sleep(2)
+    assert sorted(os.listdir(out)) == left
+    good = [table_path(sf0001, t) for t in ("master_plan", "inms", "cda")]
+    assert build_warehouse(spark, *good, out).count() == len(TABLES)
+
+
+def test_names_mean_the_latest_tables(spark, sf0001, scratch_dir):
+    first = run_flybys(spark, sf0001)
+    again = run_flybys(spark, sf0001)
+    named = spark.newSession().table("plumeline.flybys")
+    assert named.inputFiles() == again.inputFiles() != first.inputFiles()
+    assert sorted(named.collect()) == sorted(first.collect())
