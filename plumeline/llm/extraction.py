@@ -10,7 +10,9 @@ the blocks before and after it, and at what the enclosing element is for.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -23,11 +25,24 @@ from pyspark.sql.types import StringType
 from plumeline.llm.tables import read
 
 #: Elements whose text is never shown as part of the page.
-HIDDEN = frozenset("head title script style noscript template svg select textarea button iframe object".split())
+HIDDEN = frozenset("title script style noscript template svg select textarea button iframe object".split())
+#: Elements without content, which have no end tag.
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that end an open paragraph, and a hidden element whose own end tag is missing.
+FLOW = frozenset(
+    "address article aside blockquote body center details dialog dd div dl dt fieldset figure footer form h1 h2 h3 h4 h5 "
+    "h6 header hr li main menu nav ol p pre section table ul".split())
+#: Elements that end an open one of the first kind, unless one of the second kind lies between.
+ENDS = {
+    **dict.fromkeys(["li"], (frozenset(["li"]), frozenset("ul ol menu".split()))),
+    **dict.fromkeys(["dt", "dd"], (frozenset(["dt", "dd"]), frozenset(["dl"]))),
+    **dict.fromkeys(["td", "th"], (frozenset(["td", "th"]), frozenset(["tr", "table"]))),
+    "tr": (frozenset(["tr"]), frozenset(["table"])),
+    **dict.fromkeys(["thead", "tbody", "tfoot"], (frozenset("thead tbody tfoot".split()), frozenset(["table"]))),
+}
 INLINE = frozenset(
     "a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup "
     "time tt u var wbr".split())
-CONTAINERS = frozenset("article main section div nav aside header footer form dialog menu ul ol table body".split())
 SIDE_ELEMENTS = frozenset("nav aside footer form dialog menu".split())
 MAIN_ELEMENTS = frozenset("article main".split())
 #: Parts of class names, ids and roles that name what is not the article.
@@ -37,6 +52,7 @@ SIDE_NAMES = frozenset(
     "replies respond discussion share sharing social related recommended newsletter subscribe signup login search "
     "pagination pager contentinfo complementary dialog".split())
 _NAME = re.compile(r"[a-z]+")
+_PARAGRAPH = frozenset(["p"])
 
 #: Labelled blocks: words, share of links, the same of the block before and after,
 #: place (-1 side element, 0 unknown, 1 article), and whether the text is the article's.
@@ -97,68 +113,121 @@ def _decide(tree, features: tuple) -> int:
     return tree
 
 
+@dataclass(slots=True)
+class _Hidden:
+    """A hidden element; without its own end tag it only reaches to the first flow element in it."""
+
+    around: _Hidden | None
+    closed: bool = False
+    passed: bool = False
+
+
+@dataclass(slots=True)
+class _Open:
+    tag: str
+    place: int
+    hidden: _Hidden | None
+
+
 class _Blocks(HTMLParser):
-    """Collects (text, words, words in links, place) for each block, in page order."""
+    """Collects (text, words, words in links, place) for each block, in page order.
+
+    End tags may be missing: an element also ends with the one around it, and
+    where HTML lets authors leave the tag out.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int, int]] = []
-        self._open: list[tuple[str, int]] = []
-        self._hidden: str | None = None
+        self._found: list[tuple[tuple[str, int, int, int], _Hidden | None]] = []
+        self._open = [_Open("", 0, None)]
+        self._counts: Counter[str] = Counter()
+        self._hidden: list[_Hidden] = []
         self._link = False
         self._texts: list[str] = []
         self._linked = 0
 
     def _end_block(self) -> None:
-        words = "".join(self._texts).split()
-        if words:
-            self.blocks.append((" ".join(words), len(words), min(self._linked, len(words)), self._place()))
+        top = self._open[-1]
+        if not top.hidden or top.hidden.passed:
+            words = "".join(self._texts).split()
+            if words:
+                block = " ".join(words), len(words), min(self._linked, len(words)), top.place
+                self._found.append((block, top.hidden))
         self._texts, self._linked = [], 0
 
-    def _place(self) -> int:
-        return self._open[-1][1] if self._open else 0
+    def _close(self, tags: frozenset[str], within: Callable[[str], bool]) -> _Open | None:
+        """End the innermost open element of ``tags`` and all in it, looking no further than ``within`` holds."""
+        for tag in tags:
+            if self._counts[tag]:
+                break
+        else:
+            return None
+        for i in range(len(self._open) - 1, 0, -1):
+            found = self._open[i]
+            if found.tag in tags:
+                for ended in self._open[i:]:
+                    self._counts[ended.tag] -= 1
+                del self._open[i:]
+                return found
+            if not within(found.tag):
+                return None
+        return None
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self._hidden or tag == "br":
+        if tag == "br":
             self._texts.append(" ")
             return
-        if tag in HIDDEN:
+        if tag not in INLINE:
             self._end_block()
-            self._hidden = tag
-            return
+        if tag in FLOW:
+            self._close(_PARAGRAPH, INLINE.__contains__)
+            hidden = self._open[-1].hidden
+            while hidden and not hidden.passed:
+                hidden.passed, hidden = True, hidden.around
+        if tag in ENDS:
+            ended, bounds = ENDS[tag]
+            self._close(ended, lambda other: other not in bounds)
         names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in _NAME.findall(v.lower())} if attrs else ()
-        is_side = tag in SIDE_ELEMENTS or bool(SIDE_NAMES.intersection(names)) or (tag == "header" and self._place() < 1)
+        top = self._open[-1]
+        is_side = tag in SIDE_ELEMENTS or bool(SIDE_NAMES.intersection(names)) or (tag == "header" and top.place < 1)
         if tag == "a":
             self._link = True
+        if tag in VOID:
+            return
+        place = top.place
         if tag not in INLINE:
-            self._end_block()
-        if tag in CONTAINERS or is_side and tag not in INLINE:
-            place = -1 if is_side else 1 if tag in MAIN_ELEMENTS and self._place() >= 0 else self._place()
-            self._open.append((tag, place))
+            place = -1 if is_side else 1 if tag in MAIN_ELEMENTS and place >= 0 else place
+        hidden = top.hidden
+        if tag in HIDDEN:
+            hidden = _Hidden(hidden)
+            self._hidden.append(hidden)
+        self._open.append(_Open(tag, place, hidden))
+        self._counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self._hidden:
-            if tag == self._hidden:
-                self._hidden = None
+        if tag in INLINE:
+            if tag == "a":
+                self._link = False
+            self._close(frozenset([tag]), INLINE.__contains__)
             return
-        if tag == "a":
-            self._link = False
-        if tag not in INLINE:
-            self._end_block()
-            self._link = False
-            if any(tag == open_tag for open_tag, _ in reversed(self._open)):
-                while self._open.pop()[0] != tag:
-                    pass
+        self._end_block()
+        self._link = False
+        ended = self._close(frozenset([tag]), lambda _: True)
+        if ended and tag in HIDDEN:
+            ended.hidden.closed = True
 
     def handle_data(self, data: str) -> None:
-        if not self._hidden:
-            self._texts.append(data)
-            if self._link:
-                self._linked += len(data.split())
+        self._texts.append(data)
+        if self._link:
+            self._linked += len(data.split())
 
     def close(self) -> None:
         super().close()
         self._end_block()
+        for hidden in self._hidden:
+            hidden.closed = hidden.closed or bool(hidden.around and hidden.around.closed)
+        self.blocks = [block for block, hidden in self._found if not (hidden and hidden.closed)]
 
 
 def main_text(html: str) -> str:

@@ -21,6 +21,20 @@ def test_only_the_article_stays():
     assert [main_text(h) for h in ("", "<p", "<!-- x", "<script>a")] == [""] * 4
 
 
+def test_missing_end_tags_hide_no_text():
+    text = "These words are the article and they go on for a while, as articles do."
+    article = f"<article><h1>Heading</h1><p>{text}</article>"
+    assert main_text(f"<!doctype html><title>T</title><meta charset=utf-8>{article}") == f"Heading {text}"
+    for start in ("<head><title>T</title>", "<head><title>T</title><body>", "<head><title>T<body>"):
+        assert main_text(start + article) == f"Heading {text}"
+    for hidden in ("<select><option>One<option>Two", "<button>Menu", "<iframe src=x>", "<noscript>No", "<object>Old"):
+        assert main_text(f"<body>{hidden}{article}") == f"Heading {text}"
+        assert main_text(f"<body><article><div>{hidden}</div>{text}</article>") == text
+        assert main_text(f"<body><article><p>{text}<p>{hidden}<p>{text}</article>") == f"{text} {text}"
+    closed = "<button><div>Menu</div></button><noscript><p>Switch scripts on</p></noscript>"
+    assert main_text(f"<body><article>{closed}<p>{text}</article>") == text
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = random.Random(1)
     rows = {i: [rng.gauss(0, 1) for _ in range(8)] for i in range(300)}
