@@ -4,7 +4,9 @@ A page is cut into blocks at its block elements. A decision tree, trained on
 the labelled blocks below, tells the article's text from menus, headers,
 footers, sidebars, notices, adverts, forms and comments. It looks at how many
 words a block has and which share of them are links, at the same figures of
-the blocks before and after it, and at what the enclosing element is for.
+the blocks before and after it, and at what the enclosing element is for. A
+class name such as ``sidebar`` may belong to the sidebar or to a frame around
+the whole page, so it counts by how much of the page the element holds.
 """
 
 from __future__ import annotations
@@ -45,7 +47,9 @@ INLINE = frozenset(
     "time tt u var wbr".split())
 SIDE_ELEMENTS = frozenset("nav aside footer form dialog menu".split())
 MAIN_ELEMENTS = frozenset("article main".split())
-#: Parts of class names, ids and roles that name what is not the article.
+#: Elements that hold the article whatever they are called.
+NEVER_SIDE = frozenset("html body main article".split())
+#: Parts of class names, ids and roles that often name what is not the article.
 SIDE_NAMES = frozenset(
     "ad ads adv advert advertisement sponsor sponsored promo banner cookie cookies consent notice alert popup modal "
     "nav navigation navbar menu breadcrumb breadcrumbs sidebar aside widget footer masthead comment comments reply "
@@ -78,7 +82,17 @@ LABELLED = (
     (3, 0.0, 2, 1.0, 4, 1.0, 0, 0), (4, 0.0, 3, 0.0, 2, 0.0, 0, 0), (9, 0.6, 60, 0.0, 8, 0.7, 0, 0),
     (20, 0.7, 5, 1.0, 30, 0.8, 0, 0), (6, 0.0, 5, 0.9, 0, 0.0, 0, 0), (2, 0.5, 90, 0.0, 3, 1.0, 0, 0),
 )
-_DEPTH = 6
+#: Labelled elements with a side name: the share of the page's running text that one holds, whether it
+#: holds the page's heading or main element (1 yes, 0 these lie elsewhere, 0.5 the page has none), and
+#: whether it is a frame around the article, whose blocks are judged like any others.
+LABELLED_NAMED = (
+    # the page itself, and frames
+    (1.0, 1.0, 1), (0.95, 1.0, 1), (0.8, 1.0, 1), (0.55, 1.0, 1), (0.7, 0.5, 1), (0.9, 0.5, 1), (0.99, 0.0, 1), (1.0, 0.0, 1),
+    # adverts, notices, site names, sidebars, and comments that outgrow the article
+    (0.0, 0.0, 0), (0.02, 0.0, 0), (0.3, 0.0, 0), (0.6, 0.0, 0), (0.8, 0.0, 0), (0.95, 0.0, 0), (0.02, 0.5, 0), (0.3, 0.5, 0),
+    (0.5, 0.5, 0), (0.01, 1.0, 0), (0.3, 1.0, 0),
+)
+_DEPTH = 10
 
 
 def fit_tree(rows: np.ndarray, labels: np.ndarray, depth: int = _DEPTH):
@@ -102,7 +116,7 @@ def fit_tree(rows: np.ndarray, labels: np.ndarray, depth: int = _DEPTH):
 
 @lru_cache(maxsize=1)
 def article_tree():
-    table = np.array(LABELLED)
+    table = np.array([(*row[:-1], *named[:-1], row[-1] * named[-1]) for row in LABELLED for named in LABELLED_NAMED])
     return fit_tree(table[:, :-1], table[:, -1])
 
 
@@ -122,15 +136,33 @@ class _Hidden:
     passed: bool = False
 
 
+@dataclass(slots=True)
+class _Named:
+    """An element with a side name, or the page itself, and the running words and headings in it."""
+
+    around: _Named | None
+    words: int = 0
+    heads: int = 0
+
+
 @dataclass(slots=True)
 class _Open:
     tag: str
     place: int
     hidden: _Hidden | None
+    named: _Named
+
+
+@dataclass(slots=True)
+class _Block:
+    text: str
+    words: int
+    linked: int
+    within: _Open
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, words, words in links, place) for each block, in page order.
+    """Collects the shown blocks in page order.
 
     End tags may be missing: an element also ends with the one around it, and
     where HTML lets authors leave the tag out.
@@ -138,9 +170,9 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, int]] = []
-        self._found: list[tuple[tuple[str, int, int, int], _Hidden | None]] = []
-        self._open = [_Open("", 0, None)]
+        self.blocks: list[_Block] = []
+        self._named = [_Named(None)]
+        self._open = [_Open("", 0, None, self._named[0])]
         self._counts: Counter[str] = Counter()
         self._hidden: list[_Hidden] = []
         self._link = False
@@ -152,8 +184,7 @@ class _Blocks(HTMLParser):
         if not top.hidden or top.hidden.passed:
             words = "".join(self._texts).split()
             if words:
-                block = " ".join(words), len(words), min(self._linked, len(words)), top.place
-                self._found.append((block, top.hidden))
+                self.blocks.append(_Block(" ".join(words), len(words), min(self._linked, len(words)), top))
         self._texts, self._linked = [], 0
 
     def _close(self, tags: frozenset[str], within: Callable[[str], bool]) -> _Open | None:
@@ -188,21 +219,29 @@ class _Blocks(HTMLParser):
         if tag in ENDS:
             ended, bounds = ENDS[tag]
             self._close(ended, lambda other: other not in bounds)
-        names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in _NAME.findall(v.lower())} if attrs else ()
         top = self._open[-1]
-        is_side = tag in SIDE_ELEMENTS or bool(SIDE_NAMES.intersection(names)) or (tag == "header" and top.place < 1)
         if tag == "a":
             self._link = True
         if tag in VOID:
             return
-        place = top.place
+        place, named = top.place, top.named
         if tag not in INLINE:
-            place = -1 if is_side else 1 if tag in MAIN_ELEMENTS and place >= 0 else place
+            if tag in SIDE_ELEMENTS or tag == "header" and place < 1:
+                place = -1
+            elif tag in MAIN_ELEMENTS and place >= 0:
+                place = 1
+            if attrs and tag not in NEVER_SIDE and any(
+                    k in ("class", "id", "role") and v and not SIDE_NAMES.isdisjoint(_NAME.findall(v.lower())) for k, v in attrs):
+                named = _Named(named)
+                self._named.append(named)
+            # An article in an element with a side name may be a comment.
+            if place >= 0 and (tag in ("h1", "main") or tag == "article" and not named.around):
+                named.heads += 1
         hidden = top.hidden
         if tag in HIDDEN:
             hidden = _Hidden(hidden)
             self._hidden.append(hidden)
-        self._open.append(_Open(tag, place, hidden))
+        self._open.append(_Open(tag, place, hidden, named))
         self._counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -227,7 +266,20 @@ class _Blocks(HTMLParser):
         self._end_block()
         for hidden in self._hidden:
             hidden.closed = hidden.closed or bool(hidden.around and hidden.around.closed)
-        self.blocks = [block for block, hidden in self._found if not (hidden and hidden.closed)]
+        self.blocks = [b for b in self.blocks if not (b.within.hidden and b.within.hidden.closed)]
+        for block in self.blocks:
+            if block.within.place >= 0:
+                block.within.named.words += block.words - block.linked
+        for named in reversed(self._named[1:]):
+            named.around.words += named.words
+            named.around.heads += named.heads
+
+    def side(self, named: _Named) -> tuple[float, float]:
+        """Which share of the running text ``named`` holds, and whether the page's heading is in it."""
+        page = self._named[0]
+        if named is page:
+            return 1.0, 1.0
+        return named.words / max(page.words, 1), 1.0 if named.heads else 0.0 if page.heads else 0.5
 
 
 def main_text(html: str) -> str:
@@ -235,10 +287,10 @@ def main_text(html: str) -> str:
     parser = _Blocks()
     parser.feed(html)
     parser.close()
-    figures = [(0, 0.0), *((n, linked / n) for _, n, linked, _ in parser.blocks), (0, 0.0)]
+    figures = [(0, 0.0), *((b.words, b.linked / b.words) for b in parser.blocks), (0, 0.0)]
     tree = article_tree()
-    return " ".join(text for i, (text, _, _, place) in enumerate(parser.blocks)
-                    if _decide(tree, (*figures[i + 1], *figures[i], *figures[i + 2], place)))
+    return " ".join(b.text for i, b in enumerate(parser.blocks) if _decide(
+        tree, (*figures[i + 1], *figures[i], *figures[i + 2], b.within.place, *parser.side(b.within.named))))
 
 
 @F.arrow_udf(returnType=StringType())

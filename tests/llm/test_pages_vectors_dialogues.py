@@ -35,6 +35,20 @@ def test_missing_end_tags_hide_no_text():
     assert main_text(f"<body><article>{closed}<p>{text}</article>") == text
 
 
+def test_side_names_do_not_drop_the_article():
+    text = " ".join(["These words are the article and they go on for a while, as articles do."] * 3)
+    comments = '<div id="comments"><article class="comment"><p>' + "I do not agree with any of this. " * 9 + "</article></div>"
+    paragraphs, whole = f"<p>{text}" * 3, " ".join([text] * 3)
+    for page in (
+            f'<html class="no-ads"><body class="has-sidebar"><h1>Heading</h1>{paragraphs}',
+            f'<main id="menu-page"><article class="post no-comments"><h1>Heading</h1>{paragraphs}</article></main>',
+            f'<div class="with-sidebar"><h1>Heading</h1>{paragraphs}<div class="sidebar">Some more to read here</div></div>',
+            f'<article><h1>Heading</h1><hr class="ad">{paragraphs}{comments}</article>',
+            f'<article><h1>Heading</h1><p class="ad">Buy now, it is cheap.{paragraphs}</article>{comments}'):
+        assert main_text(page) == f"Heading {whole}"
+    assert main_text(f'<div class="has-sidebar"><div class="post">{paragraphs}</div></div>') == whole
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = random.Random(1)
     rows = {i: [rng.gauss(0, 1) for _ in range(8)] for i in range(300)}
