@@ -2,11 +2,11 @@
 
 E-mail and IP addresses, card and phone numbers are found by pattern. Their
 other mentions often fit no pattern: an address without its domain, a number
-without its prefix. So every word with a digit or an ``@`` is a node of a
-random field. Neighbouring words are joined, and so are distant words that
-share a spelling; each is joined with the next such word only, so a value that
-occurs a thousand times adds a thousand edges. Nodes inside a pattern's match
-are observed, and loopy message passing carries their label to the others.
+without its prefix. So every word with a digit or an ``@``, every name from an
+address and every group of words that spells the end of a matched number is a
+node of a random field. Neighbouring nodes are joined, and so are distant ones
+that share a spelling: each with the next such node. Nodes inside a pattern's
+match are observed, and loopy message passing carries their label to the others.
 
 The potentials are fitted by pseudo-likelihood on a bounded sample, where the
 patterns' matches are the labels.
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect, insort
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -41,7 +42,15 @@ _NOT_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
 _WORD = re.compile(r"\S+")
 _NODE = re.compile(r"[0-9@]")
 _PART = re.compile(r"[A-Za-z0-9]+(?:[._-][A-Za-z0-9]+)*")
+_NAME = re.compile(r"[A-Za-z0-9](?:[A-Za-z0-9._%+-]*[A-Za-z0-9])?")
+_LETTER = re.compile(r"[^\W\d_]")
 _LEAST_KEY = 5
+#: Digits of the longest number, a card's, and of the zeros that may stand for a prefix.
+_MOST_DIGITS = 19 + 2
+#: Mailboxes of a function, whose names are no personal data.
+_FUNCTIONS = frozenset(
+    "abuse admin billing contact feedback hello help hostmaster info jobs mail marketing news newsletter noreply no-reply "
+    "office postmaster press privacy root sales security service support team webmaster".split())
 _SPANS = "array<struct<kind:string,start:int,end:int,by_pattern:boolean>>"
 
 Span = tuple[str, int, int]
@@ -95,34 +104,114 @@ class Field:
     same: list[tuple[int, int]]
 
 
+def _tails(digits: str) -> list[str]:
+    """What is left of a number without its first digits, as long as it is telling."""
+    return [digits[i:] for i in range(len(digits) - _LEAST_KEY + 1) if digits[i] != "0"]
+
+
+def _known_keys(text: str, spans: list[Span]) -> tuple[set[str], set[str]]:
+    """The names in the matched addresses, and the tails of the matched numbers."""
+    names, tails = set(), set()
+    for kind, start, end in spans:
+        if kind == "email":
+            name = text[start:text.index("@", start)].strip("._%+-").lower()
+            if len(name) > 2 and name not in _FUNCTIONS:
+                names.add(name)
+        elif kind != "ip":
+            tails.update(_tails(_digits(text[start:end])))
+    return names, tails
+
+
+def _names(word: str, known: set[str]) -> set[str]:
+    """The ``known`` names in a word; a short one without digits or marks only counts with a capital."""
+    return {name for m in _NAME.findall(word) if (name := m.lower()) in known
+            and (len(name) >= _LEAST_KEY or not name.isalpha() or m[0].isupper())}
+
+
+def _number_at(words: list[tuple[int, int, str, bool]], first: int, tails: set[str]) -> tuple[int, str]:
+    """The last of the words from ``first`` on that together spell one of ``tails``, and that tail."""
+    digits, found = "", (first, "")
+    for i in range(first, len(words)):
+        _, _, word, inside = words[i]
+        if inside or not (more := _digits(word)) or _LETTER.search(word):
+            break
+        digits += more
+        if len(digits) > _MOST_DIGITS:
+            break
+        if (tail := digits.lstrip("0")) in tails:
+            found = i, tail
+    return found
+
+
+def _nearest(places: list[int], node: int) -> int:
+    at = bisect(places, node)
+    return min(places[max(at - 1, 0):at + 1], key=lambda other: abs(other - node))
+
+
+def _shape(word: str) -> list[float]:
+    digits = len(_digits(word))
+    return [float("@" in word), digits / len(word), float(digits >= 7), min(len(word), 40) / 40,
+            float(any(c in word for c in ".-()"))]
+
+
 def build_field(text: str, spans: list[Span]) -> Field:
-    """Nodes are words with a digit or ``@``; keys are a word's parts and its digits."""
+    """Nodes are keyed by their words' parts and digits, and by what they share with a match."""
     field = Field([], [], [], [], [])
-    last: dict[str, int] = {}
-    following, before = iter([*spans, ("", len(text) + 1, len(text) + 1)]), -2
+    following = iter([*spans, ("", len(text) + 1, len(text) + 1)])
     span = next(following)
-    for position, m in enumerate(_WORD.finditer(text)):
+    words, kinds = [], []
+    for m in _WORD.finditer(text):
         while span[2] <= m.start():
             span = next(following)
         inside = span[1] < m.end()
-        word = m[0]
-        if not inside and not _NODE.search(word):
-            continue
-        node, digits = len(field.places), _digits(word)
-        field.places.append(m.span())
-        field.kinds.append(span[0] if inside else None)
-        field.features.append([
-            float("@" in word), len(digits) / len(word), float(len(digits) >= 7), min(len(word), 40) / 40,
-            float(any(c in word for c in ".-()"))])
-        if before == position - 1:
-            field.near.append((node - 1, node))
-        before = position
-        keys = {k.lower() for k in _PART.findall(word)} | {digits}
-        for key in keys:
-            if len(key) >= _LEAST_KEY and _NODE.search(key):
-                if key in last:
-                    field.same.append((last[key], node))
-                last[key] = node
+        words.append((*m.span(), m[0], inside))
+        kinds.append(span if inside else None)
+    names, tails = _known_keys(text, spans)
+    nodes: dict[str, list[int]] = {}
+    matched: dict[str, list[int]] = {}
+    ends: list[tuple[int, str]] = []
+    used, position, before, last_span = set(), 0, -2, None
+    while position < len(words):
+        start, end, word, inside = words[position]
+        last = position
+        keys = _names(word, names) if names else set()
+        if not inside and tails and _NODE.search(word):
+            last, tail = _number_at(words, position, tails)
+            if tail:
+                keys.add(tail)
+                used.add(tail)
+                end = words[last][1]
+                word = text[start:end]
+        if inside or keys or _NODE.search(word):
+            node = len(field.places)
+            field.places.append((start, end))
+            field.kinds.append(kinds[position][0] if inside else None)
+            field.features.append(_shape(word))
+            if before == position - 1:
+                field.near.append((node - 1, node))
+            before = last
+            keys |= {k for part in (*_PART.findall(word), _digits(word))
+                     if len(k := part.lower()) >= _LEAST_KEY and _NODE.search(k)}
+            for key in keys:
+                nodes.setdefault(key, []).append(node)
+                if inside:
+                    matched.setdefault(key, []).append(node)
+            if inside and kinds[position] is not last_span:
+                last_span = kinds[position]
+                if last_span[0] in ("card", "phone"):
+                    ends.append((node, _digits(text[last_span[1]:last_span[2]])))
+        position = last + 1
+    for node, digits in ends:
+        for tail in {digits, *used.intersection(_tails(digits))}:
+            for known in (nodes, matched):
+                if node not in (places := known.setdefault(tail, []))[-1:]:
+                    insort(places, node)
+    same = set()
+    for key, places in nodes.items():
+        same.update(zip(places, places[1:]))
+        if key in matched:
+            same.update(tuple(sorted((node, _nearest(matched[key], node)))) for node in places if not field.kinds[node])
+    field.same = sorted(edge for edge in same if edge[0] != edge[1])
     return field
 
 

@@ -87,3 +87,13 @@ def test_other_mentions_are_found_and_redacted(spark, documents):
     docs = documents([(1, text), (2, None), (3, ""), (4, "clean 12")])
     rows = {r.doc_id: r.text for r in redact(docs, DEFAULT).collect()}
     assert rows == {1: "Mail [EMAIL] or pay [CARD]. Later [EMAIL] wrote in room 12345.", 2: None, 3: "", 4: "clean 12"}
+
+
+def _added(text, potentials=DEFAULT):
+    return [text[a:b] for _, a, b in added_spans(text, pattern_spans(text), potentials)]
+
+
+def test_mentions_without_digits_and_without_prefix_are_found():
+    assert _added("Mail john.smith@example.org today. Then john.smith wrote, not john.") == ["john.smith"]
+    assert _added("Call +49 30 1234 5678 now, or 030 1234 5678 from here, room 1234 at 5600.") == ["030 1234 5678"]
+    assert _added("Mail info@example.org for more info on this") == []
