@@ -33,7 +33,8 @@ from plumeline.sources.tables import materialize
 KINDS = ("email", "ip", "card", "phone")
 #: Documents that the potentials are fitted on at most.
 SAMPLE = 4_000
-MESSAGE_ROUNDS = 10
+#: Messages that change by less have settled.
+SETTLED = 1e-4
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
@@ -238,45 +239,92 @@ def added_spans(text: str, spans: list[Span], potentials: Potentials) -> list[Sp
     if not spans:
         return []
     field = build_field(text, spans)
-    if all(field.kinds) or not field.same:
+    kinds = _carried_kinds(field)
+    if kinds == field.kinds:
         return []
-    own = [10.0 if kind else (potentials.start + sum(w * x for w, x in zip(potentials.features, f, strict=True))) / 2
-           for kind, f in zip(field.kinds, field.features, strict=True)]
-    messages: dict[tuple[int, int, int], float] = {}
-    edges = [(a, b, 0) for a, b in field.near] + [(a, b, 1) for a, b in field.same]
-    strength = math.tanh(potentials.near / 2), math.tanh(potentials.same / 2)
-    total = own[:]
-    for _ in range(MESSAGE_ROUNDS):
-        sent = {}
-        for a, b, kind in edges:
-            for i, j in ((a, b), (b, a)):
-                belief = total[i] - messages.get((j, i, kind), 0.0)
-                sent[i, j, kind] = math.atanh(max(-0.999999, min(0.999999, strength[kind] * math.tanh(belief))))
-        messages, total = sent, own[:]
-        for (_, j, _), message in sent.items():
-            total[j] += message
-    kinds = field.kinds[:]
-    for _ in range(2):
-        for a, b in (*field.same, *reversed(field.same)):
-            kinds[a], kinds[b] = kinds[a] or kinds[b], kinds[b] or kinds[a]
+    total = _beliefs(field, potentials)
     return [(kinds[i], *place) for i, place in enumerate(field.places)
             if total[i] > 0 and not field.kinds[i] and kinds[i]]
 
 
+def _carried_kinds(field: Field) -> list[str | None]:
+    """Each node's kind, or that of the match it shares a spelling with, directly or through others."""
+    linked: dict[int, list[int]] = {}
+    for a, b in field.same:
+        linked.setdefault(a, []).append(b)
+        linked.setdefault(b, []).append(a)
+    kinds = field.kinds[:]
+    reached = [i for i, kind in enumerate(kinds) if kind]
+    for i in reached:
+        for j in linked.get(i, ()):
+            if not kinds[j]:
+                kinds[j] = kinds[i]
+                reached.append(j)
+    return kinds
+
+
+def _beliefs(field: Field, potentials: Potentials) -> list[float]:
+    """Half the log odds of each node being personal, once the messages have settled.
+
+    Matches are observed, so they only send. All messages start at their least
+    value; as no potential rewards disagreement, they can only rise from there,
+    and so they settle.
+    """
+    total = [10.0 if kind else (potentials.start + sum(w * x for w, x in zip(potentials.features, f, strict=True))) / 2
+             for kind, f in zip(field.kinds, field.features, strict=True)]
+    edges = []
+    for pairs, weight in ((field.near, potentials.near), (field.same, potentials.same)):
+        for a, b in pairs if weight else ():
+            if field.kinds[a] and field.kinds[b]:
+                continue
+            if field.kinds[a] or field.kinds[b]:
+                total[b if field.kinds[a] else a] += weight / 2
+            else:
+                edges.append([a, b, math.tanh(weight / 2), -weight / 2, -weight / 2])
+                total[a] -= weight / 2
+                total[b] -= weight / 2
+    edges.sort()
+    change = 1.0
+    while change > SETTLED:
+        change = 0.0
+        for sweep, i, j, to_j, to_i in ((edges, 0, 1, 3, 4), (reversed(edges), 1, 0, 4, 3)):
+            for edge in sweep:
+                a, b = edge[i], edge[j]
+                message = math.atanh(max(-0.999999, min(0.999999, edge[2] * math.tanh(total[a] - edge[to_i]))))
+                if (rise := message - edge[to_j]) > 0:
+                    edge[to_j] = message
+                    total[b] += rise
+                    change = max(change, rise)
+    return total
+
+
+def _short(kind: str, match: str) -> str:
+    return match[:match.index("@")] if kind == "email" else match[3:]
+
+
 @F.arrow_udf(returnType=ArrayType(ArrayType(DoubleType())))
 def _examples(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """For each node its label, its features and how its neighbours' labels agree."""
+    """For each node its label, its features and how its neighbours' labels agree.
+
+    What shares a spelling with a match but fits no pattern has no known label,
+    so it is no example, and its neighbours do not count it. How such mentions
+    look is shown by the matches themselves, cut to a name without its domain
+    or a number without its prefix and joined with the whole match.
+    """
     for texts in batches:
         rows = []
         for text in texts.to_pylist():
-            field = build_field(text or "", pattern_spans(text or ""))
-            signs = [1.0 if kind else -1.0 for kind in field.kinds]
+            spans = pattern_spans(text or "")
+            field = build_field(text or "", spans)
+            signs = [1.0 if kind else 0.0 if carried else -1.0
+                     for kind, carried in zip(field.kinds, _carried_kinds(field), strict=True)]
             sums = [[0.0, 0.0] for _ in signs]
             for which, edges in enumerate((field.near, field.same)):
                 for a, b in edges:
                     sums[a][which] += signs[b]
                     sums[b][which] += signs[a]
-            rows.append([[float(s > 0), *f, *n] for s, f, n in zip(signs, field.features, sums, strict=True)])
+            rows.append([[float(s > 0), *f, *n] for s, f, n in zip(signs, field.features, sums, strict=True) if s]
+                        + [[1.0, *_shape(_short(kind, text[a:b])), 0.0, 1.0] for kind, a, b in spans if kind != "ip"])
         yield pa.array(rows, pa.list_(pa.list_(pa.float64())))
 
 

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from plumeline.llm.pii import DEFAULT, added_spans, pattern_spans, redact
+from plumeline.llm.pii import DEFAULT, added_spans, fit_potentials, pattern_spans, redact
 from plumeline.llm.quality import fit_weights, keep_good, quality_signals
 from plumeline.llm.toxicity import fit_toxicity
 
@@ -97,3 +97,25 @@ def test_mentions_without_digits_and_without_prefix_are_found():
     assert _added("Mail john.smith@example.org today. Then john.smith wrote, not john.") == ["john.smith"]
     assert _added("Call +49 30 1234 5678 now, or 030 1234 5678 from here, room 1234 at 5600.") == ["030 1234 5678"]
     assert _added("Mail info@example.org for more info on this") == []
+
+
+def test_every_mention_is_found_however_many():
+    for n in (3, 30, 300):
+        for match, mention in (("john.smith@example.org", "john.smith"), ("jo.smith42@ex.com", "jo.smith42"),
+                               ("+49 30 1234 5678", "030 1234 5678")):
+            bare = f" then {mention} came" * n
+            assert _added(f"First {match} wrote,{bare}") == [mention] * n
+            assert _added(f"First{bare} and {match} wrote") == [mention] * n
+
+
+def test_fitted_potentials_find_bare_mentions(documents):
+    rng = random.Random(8)
+    texts = []
+    for i in range(200):
+        number = f"{rng.randrange(10**4, 10**9)}"
+        name = f"{rng.choice(['ann', 'bob', 'eve'])}.{rng.choice(['smith', 'jones'])}"
+        texts.append(f"order {number} of {i} was sent, see {number}. Mail {name}@example.org or {name} or {name}@example.org "
+                     f"or call +49 30 {i + 1000} 5678 in 2024")
+    fitted = fit_potentials(documents(enumerate(texts)))
+    assert _added("Mail john.smith@example.org today. Then john.smith wrote of order 123456 twice, 123456.", fitted) == ["john.smith"]
+    assert _added("Call +49 30 1234 5678 now, or 030 1234 5678 from here", fitted) == ["030 1234 5678"]
