@@ -8,6 +8,7 @@ re-ordered; empty text stays distinct from NULL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumeline.schemas import INMS_SHOWN
 from plumeline.sources.feeds import read_feed_table, table_path
@@ -19,6 +20,17 @@ def stage_feed(spark: SparkSession, source_path: str, feed: str, table: str) ->
     return publish_table(read_feed_table(spark, source_path, feed), table)
 
 
+def column_fill(staged: DataFrame, table: str) -> DataFrame:
+    """A row for each column of an all-text table: rows, nulls, empty texts and characters, in one pass."""
+    counted = staged.agg(F.count("*").alias("row_count"), *[
+        F.struct(F.count_if(F.col(c).isNull()).alias("null_count"), F.count_if(F.col(c) == "").alias("empty_count"),
+                 F.coalesce(F.sum(F.length(c)), F.lit(0)).alias("characters")).alias(c) for c in staged.columns])
+    columns = F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column_name"), F.col(c).alias("counts"))
+                        for i, c in enumerate(staged.columns, 1)])
+    return counted.select("row_count", F.explode(columns).alias("of")).select(
+        F.lit(table).alias("table_name"), "of.pos", "of.column_name", "row_count", "of.counts.*")
+
+
 def run_stage_master_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_feed(spark, table_path(data_dir, "master_plan"), "master_plan",
                       "staged_master_plan")

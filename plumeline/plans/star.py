@@ -68,11 +68,29 @@ def build_lookups(plan: DataFrame) -> DataFrame:
     """(lookup, description, id) for all five lookups."""
     pairs = [(name, col) for name, col, _ in LOOKUPS]
     distinct = _unpivot(plan, pairs, "lookup", "description").distinct()
+    return _numbered_labels(distinct)
+
+
+def _numbered_labels(distinct: DataFrame) -> DataFrame:
     return dense_ids(distinct, ["description"], "id", partition_by=["lookup"]).select(
         "lookup", "description", "id"
     )
 
 
+def new_lookup_rows(plan: DataFrame, known: DataFrame) -> DataFrame:
+    """Rows for the plan's labels that ``known`` (lookup, description, id) lacks, NULL included.
+
+    They are numbered in the order of :func:`build_lookups`, from each lookup's highest id on.
+    """
+    pairs = [(name, col) for name, col, _ in LOOKUPS]
+    labels = _unpivot(plan, pairs, "lookup", "description").distinct()
+    old = known.select(F.col("lookup").alias("_lookup"), F.col("description").alias("_description"))
+    same = (F.col("lookup") == F.col("_lookup")) & F.col("description").eqNullSafe(F.col("_description"))
+    highest = known.groupBy("lookup").agg(F.max("id").alias("_highest"))
+    return (_numbered_labels(labels.join(old, same, "left_anti")).join(F.broadcast(highest), "lookup", "left")
+            .select("lookup", "description", (F.col("id") + F.coalesce("_highest", F.lit(0))).alias("id")))
+
+
 def lookup_table(lookups: DataFrame, name: str) -> DataFrame:
     """One lookup as its own (description, id) table."""
     return lookups.where(F.col("lookup") == F.lit(name)).select("description", "id")
@@ -106,8 +124,8 @@ def typed_plan(plan: DataFrame) -> DataFrame:
     )
 
 
-def build_events(plan: DataFrame, lookups: DataFrame) -> DataFrame:
-    """The events fact: one row per plan row, ids 1..n in a fixed order.
+def build_events(plan: DataFrame, lookups: DataFrame, after: int = 0) -> DataFrame:
+    """The events fact: one row per plan row, with the ids that follow ``after`` in a fixed order.
 
     Ids follow time_stamp, title, description and then the raw columns in
     feed order, NULLs last; identical rows take consecutive ids. Each label
@@ -122,7 +140,7 @@ def build_events(plan: DataFrame, lookups: DataFrame) -> DataFrame:
         )
         out = out.join(table, F.col(column) == F.col(f"_{id_col}_label"), "left")
     return out.select(
-        "id", "time_stamp", F.col("stored_title").alias("title"), "description",
+        (F.col("id") + after).alias("id"), "time_stamp", F.col("stored_title").alias("title"), "description",
         "event_type_id", "spass_type_id", "target_id", "team_id", "request_id",
     )
 

@@ -9,9 +9,11 @@ of columns is refused instead of being padded or cut.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from plumeline.schemas import FEEDS, text_schema
+from plumeline.sources.records import csv_records
 
 # Stands for NULL in CSV so that an unquoted empty field reads as NULL while a
 # quoted empty field ("") reads as an empty string.
@@ -48,28 +50,35 @@ def read_feed_table(spark: SparkSession, path: str, feed: str) -> DataFrame:
     return bind_by_position(spark.read.parquet(path), FEEDS[feed], feed)
 
 
+CSV_OPTIONS = {
+    "escape": '"',
+    "mode": "FAILFAST",
+    "nullValue": CSV_NULL_TOKEN,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def read_feed_csv(spark: SparkSession, path: str, feed: str,
                   multiline: bool = False) -> DataFrame:
-    """A feed stored as comma-separated text with one header line.
+    """A feed stored as comma-separated text with one header line in each file.
 
     Quotes are doubled inside quoted fields. ``multiline`` lets quoted fields
-    span lines (the plan's free text needs it); it reads each file in one task,
-    so leave it off for feeds without embedded line breaks, whose files split.
+    span lines (the plan's free text needs it) at the cost of a second pass
+    over the text. Large files are read by many tasks either way.
     Columns bind by position, whatever the header calls them. Rows with another
     number of columns fail the read, whichever columns are used.
     """
     columns = FEEDS[feed]
+    schema = text_schema(columns)
+    if multiline:
+        fields = F.from_csv("record", ", ".join(f"{c} string" for c in columns), CSV_OPTIONS | {"multiLine": "true"})
+        return csv_records(spark, path, len(columns)).select(fields.alias("fields")).select("fields.*")
     return (
-        spark.read.schema(text_schema(columns))
+        spark.read.schema(schema).options(**CSV_OPTIONS)
         .option("header", True)
         .option("enforceSchema", True)
         .option("columnPruning", False)
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .option("nullValue", CSV_NULL_TOKEN)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", multiline)
         .csv(path)
     )
 
@@ -78,5 +87,5 @@ def read_feed(spark: SparkSession, path: str, feed: str, fmt: str = "parquet") -
     if fmt == "parquet":
         return read_feed_table(spark, path, feed)
     if fmt == "csv":
-        return read_feed_csv(spark, path, feed, multiline=(feed == "master_plan"))
+        return read_feed_csv(spark, path, feed, multiline=True)
     raise ValueError(f"unknown feed format {fmt!r}")
