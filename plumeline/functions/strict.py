@@ -22,6 +22,20 @@ def decimal_text(text: Column, precision: int, scale: int) -> Column:
     return text.try_cast(DecimalType(precision, scale))
 
 
+#: A number: digits with an optional sign, point and exponent.
+NUMBER_PATTERN = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?\z"
+
+
+def is_number(text: Column) -> Column:
+    """Whether text is a number, with at least one digit before its exponent."""
+    return text.rlike(NUMBER_PATTERN) & text.rlike(r"^[+-]?\.?[0-9]")
+
+
+def double_text(text: Column) -> Column:
+    """Double from its text; NULL when it is not a number."""
+    return F.when(is_number(text), text.try_cast("double"))
+
+
 def int_text(text: Column) -> Column:
     """32-bit integer from its text; NULL when it is not one."""
     return text.try_cast("int")

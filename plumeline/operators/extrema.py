@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.functions.times import midpoint
+from plumeline.sources.tables import materialize
 
 
 def group_minimum(df: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -28,15 +29,14 @@ def rows_at_group_minimum(df: DataFrame, keys: list[str], value: str,
 
     The minima hold one row per group. ``broadcast_minima`` ships them to
     every task; only set it when the number of groups is bounded by
-    construction (one row per week, say). Otherwise adaptive execution picks
-    the join from the minima's measured size.
+    construction (one row per week, say). Otherwise they are written first, so
+    that Spark knows their size and broadcasts them, too, when they are small.
     """
     renamed = {k: f"_low_{i}" for i, k in enumerate(keys)}
     lows = group_minimum(df, keys, value).select(
         *[F.col(k).alias(renamed[k]) for k in keys], F.col(value).alias("_low_value")
     )
-    if broadcast_minima:
-        lows = F.broadcast(lows)
+    lows = F.broadcast(lows) if broadcast_minima else materialize(lows, "group-minima")
     cond = [df[k].eqNullSafe(lows[renamed[k]]) for k in keys] + [df[value] == lows["_low_value"]]
     return df.join(lows, cond, "left_semi")
 

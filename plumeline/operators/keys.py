@@ -33,19 +33,11 @@ def _order_columns(order_by: list) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order_by]
 
 
-def dense_ids(df: DataFrame, order_by: list, id_col: str = "id",
-              partition_by: list[str] | None = None, bounded: bool = False) -> DataFrame:
-    """Add ``id_col`` numbering rows 1..n by ``order_by`` (per ``partition_by`` group).
+def ordered_parts(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` in parts of about equal size that follow ``order``, written to the shared folder.
 
-    String entries of ``order_by`` sort ascending with NULLs last; Column
-    entries keep their own direction.
+    ``_part`` numbers the parts and ``_local`` the rows of each, both in order and from 0 on.
     """
-    order = _order_columns(order_by)
-    groups = list(partition_by or [])
-    if bounded:
-        w = Window.partitionBy(*groups).orderBy(*order) if groups else Window.orderBy(*order)
-        return df.withColumn(id_col, F.row_number().over(w).cast("long"))
-
     # Copies of one row compare equal on every ordering column, so a group of
     # copies would land in one range partition. A hash of each row's input
     # position breaks those ties and spreads the copies over partitions; any
@@ -54,16 +46,32 @@ def dense_ids(df: DataFrame, order_by: list, id_col: str = "id",
     spread = df.withColumn(
         "_tiebreak", F.xxhash64(F.spark_partition_id(), F.monotonically_increasing_id())
     )
-    full_order = [F.col(g).asc_nulls_last() for g in groups] + order + [F.col("_tiebreak")]
+    full_order = [*order, F.col("_tiebreak")]
     ranged = spread.repartitionByRange(*full_order).sortWithinPartitions(*full_order)
     rowpos = F.monotonically_increasing_id()
-    tagged_path = run_dir(df.sparkSession, "dense-ids")
-    ranged.select(
+    tagged_path = run_dir(df.sparkSession, "ordered-parts")
+    ranged.drop("_tiebreak").select(
         "*",
         F.shiftright(rowpos, _POSITION_BITS).alias("_part"),
         rowpos.bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_local"),
     ).write.parquet(tagged_path)
-    tagged = df.sparkSession.read.parquet(tagged_path)
+    return df.sparkSession.read.parquet(tagged_path)
+
+
+def dense_ids(df: DataFrame, order_by: list, id_col: str = "id",
+              partition_by: list[str] | None = None, bounded: bool = False) -> DataFrame:
+    """Add ``id_col`` numbering rows 1..n by ``order_by`` (per ``partition_by`` group).
+
+    String entries of ``order_by`` sort ascending with NULLs last; Column
+    entries keep their own direction.
+    """
+    order = _order_columns(order_by)
+    groups = list(partition_by or [])
+    if bounded:
+        w = Window.partitionBy(*groups).orderBy(*order) if groups else Window.orderBy(*order)
+        return df.withColumn(id_col, F.row_number().over(w).cast("long"))
+
+    tagged = ordered_parts(df, [F.col(g).asc_nulls_last() for g in groups] + order)
 
     counts = tagged.groupBy("_part").agg((F.max("_local") + 1).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -73,7 +81,7 @@ def dense_ids(df: DataFrame, order_by: list, id_col: str = "id",
     numbered = (
         tagged.join(F.broadcast(offsets), "_part")
         .withColumn(id_col, (F.col("_offset") + F.col("_local") + 1).cast("long"))
-        .drop("_part", "_offset", "_local", "_tiebreak")
+        .drop("_part", "_offset", "_local")
     )
     if not groups:
         return numbered

@@ -11,8 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumeline.functions.times import calendar_year, iso_week, utc_date, utc_wallclock
+from plumeline.functions.times import (
+    MICROS_PER_SECOND,
+    calendar_year,
+    iso_week,
+    ntz_micros,
+    utc_date,
+    utc_wallclock,
+    wallclock,
+)
 from plumeline.operators.intervals import points_in_intervals
+from plumeline.operators.ordered import counts_before, latest_before
 from plumeline.plans import impacts, star, telemetry
 from plumeline.sources.tables import materialize
 
@@ -87,6 +96,37 @@ def pass_plan_events(passes: DataFrame, target_events: DataFrame) -> DataFrame:
     return paired.select("pass_no", "event_id", "time_stamp", "event", "title")
 
 
+def impact_altitudes(impacts_df: DataFrame, alts: DataFrame) -> DataFrame:
+    """Each impact with the latest Enceladus reading up to it; of several at that time, the lowest."""
+    hits = impacts_df.select("seq", "id", "time_stamp", "particle_mass", "particle_charge")
+    readings = alts.select(F.col("time_stamp").alias("reading_time"), "altitude")
+    return latest_before(hits, "time_stamp", readings, "reading_time").select(*hits.columns, "found.reading_time", "found.altitude")
+
+
+def activity_yield(plan: DataFrame, inms: DataFrame, impacts_df: DataFrame) -> DataFrame:
+    """Per planned activity: when it ends, and the telemetry rows and impacts recorded while it ran.
+
+    The number of rows in an interval is the number before its end less the number
+    before its start, so no row meets the activities it falls into, however many they are.
+    """
+    start = F.unix_micros("time_stamp")
+    runs = star.numbered_plan(plan).select("id", "time_stamp", start.alias("start"), (
+        start + star.running_seconds(F.col("duration")) * MICROS_PER_SECOND).alias("end"))
+    runs = materialize(runs, "activities")
+    moments = runs.where("end IS NOT NULL").select(F.explode(F.array("start", "end")).alias("at"))
+    clock = ntz_micros(wallclock(F.col("sclk")))
+    points = {"readings": telemetry.clean_inms(inms).select(clock.alias("time")),
+              "impacts": impacts_df.select(ntz_micros(F.col("time_stamp")).alias("time"))}
+    out = runs.withColumn("end_time", F.timestamp_micros("end"))
+    for name, times in points.items():
+        before = materialize(counts_before(moments, "at", times, "time", "n"), f"{name}-before")
+        out = (out.join(before.toDF("end", "_until_end"), "end", "left")
+               .join(before.toDF("start", "_until_start"), "start", "left")
+               .withColumn(name, F.when(F.col("end_time").isNotNull(), F.col("_until_end") - F.col("_until_start")))
+               .drop("_until_end", "_until_start"))
+    return out.select("id", "time_stamp", "end_time", "readings", "impacts")
+
+
 def mission_days(events: DataFrame, target_events: DataFrame, alts: DataFrame,
                  impacts_df: DataFrame) -> DataFrame:
     """What happened on each day: planned events, Enceladus readings with the lowest altitude, impacts.
@@ -118,6 +158,16 @@ def run_mission_days(spark: SparkSession, data_dir: str) -> DataFrame:
                         impacts.impact_rows(impacts.read_cda(spark, data_dir)))
 
 
+def run_impact_altitudes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return impact_altitudes(impacts.cda_impacts(impacts.read_cda(spark, data_dir)),
+                            telemetry.flyby_altitudes(telemetry.read_inms(spark, data_dir)))
+
+
+def run_activity_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity_yield(star.read_plan(spark, data_dir), telemetry.read_inms(spark, data_dir),
+                          impacts.impact_rows(impacts.read_cda(spark, data_dir)))
+
+
 def run_flyby_plan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     lookups, events = star.built_star(spark, data_dir)
     passes = telemetry.flybys_with_weeks(

@@ -9,10 +9,10 @@ from their text and rounded half away from zero, so any mass or charge below
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumeline.functions.strict import all_typed, decimal_text, int_text, strict, without_marker
+from plumeline.functions.strict import all_typed, decimal_text, double_text, int_text, strict, without_marker
 from plumeline.functions.times import wallclock
 from plumeline.operators.duplicates import repeated_keys
 from plumeline.operators.keys import dense_ids
@@ -39,27 +39,31 @@ def read_cda(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed_table(spark, table_path(data_dir, "cda"), "cda")
 
 
-def impact_rows(raw: DataFrame) -> DataFrame:
-    """One typed row per feed row, repeats kept; untypeable text stops the job."""
+def impact_rows(raw: DataFrame, measures: list[tuple[str, str, int, int]] = MEASURES, **more: Column) -> DataFrame:
+    """One typed row per feed row, repeats kept; untypeable text stops the job.
+
+    ``measures`` are the measures to type, and ``more`` are further columns made from the feed's.
+    """
     counter_text = without_marker(F.col("counter_number"), NO_COUNTER)
     parsed = raw.select(
         "event_id", "impact_event_time", counter_text.alias("counter_number"),
-        *[F.col(src) for _, src, _, _ in MEASURES],
+        *[F.col(src) for _, src, _, _ in measures],
         int_text(F.col("event_id")).alias("_id"),
         wallclock(F.col("impact_event_time")).alias("_time"),
         int_text(counter_text).alias("_counter"),
-        *[decimal_text(F.col(src), p, s).alias(f"_{name}") for name, src, p, s in MEASURES],
+        *[decimal_text(F.col(src), p, s).alias(f"_{name}") for name, src, p, s in measures],
+        *[column.alias(name) for name, column in more.items()],
     )
     checked = parsed.where(all_typed([
-        ("_id", "event_id"), ("_counter", "counter_number"), *[(f"_{name}", src) for name, src, _, _ in MEASURES]]))
+        ("_id", "event_id"), ("_counter", "counter_number"), *[(f"_{name}", src) for name, src, _, _ in measures]]))
     typed = checked.select(
         F.col("_id").alias("id"),
         strict(F.col("_time"), F.col("impact_event_time"), "impact_event_time").alias("time_stamp"),
-        F.col("_counter").alias("counter"), *[F.col(f"_{name}").alias(name) for name, *_ in MEASURES],
+        F.col("_counter").alias("counter"), *[F.col(f"_{name}").alias(name) for name, *_ in measures], *more,
     )
     return typed.select(
         "id", "time_stamp", F.to_date("time_stamp").alias("impact_date"), "counter",
-        F.col("counter").alias("counter_number"), *[m[0] for m in MEASURES],
+        F.col("counter").alias("counter_number"), *[m[0] for m in measures], *more,
     )
 
 
@@ -69,6 +73,25 @@ def cda_impacts(raw: DataFrame) -> DataFrame:
     return dense_ids(impact_rows(raw), order, "seq").select("seq", *IMPACT_COLUMNS)
 
 
+def impacts_merged(raw: DataFrame) -> DataFrame:
+    """Each impact once: the one value that its versions give for each column, or NULL where they disagree.
+
+    ``versions`` counts an id's rows and ``disputed`` names the columns with
+    different values. A version without a value does not count against others.
+    Mass and charge are taken as written, not rounded to a decimal scale.
+    """
+    exact = ["particle_mass", "particle_charge"]
+    rows = impact_rows(raw, [m for m in MEASURES if m[0] not in exact],
+                       **{c: strict(double_text(F.col(c)), F.col(c), c) for c in exact})
+    columns = ["time_stamp", "counter", *[m[0] for m in MEASURES if m[0] not in exact], *exact]
+    bounds = rows.groupBy("id").agg(F.count("*").alias("versions"), *[
+        F.struct(F.min(c).alias("low"), F.max(c).alias("high")).alias(c) for c in columns])
+    differ = [F.when(F.col(f"{c}.low") != F.col(f"{c}.high"), F.lit(c)) for c in sorted(columns)]
+    return bounds.select(
+        "id", "versions", *[F.when(F.col(f"{c}.low") == F.col(f"{c}.high"), F.col(f"{c}.low")).alias(c) for c in columns],
+        F.array_compact(F.array(*differ)).alias("disputed"))
+
+
 def impacts_by_saturn_distance(typed: DataFrame) -> DataFrame:
     """Impacts and their total particle mass per month and whole Saturn radius of distance.
 
@@ -110,6 +133,10 @@ def run_cda_impacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(cda_impacts(read_cda(spark, data_dir)), "impacts")
 
 
+def run_impacts_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return impacts_merged(read_cda(spark, data_dir))
+
+
 def run_impacts_by_saturn_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return impacts_by_saturn_distance(impact_rows(read_cda(spark, data_dir)))
 

@@ -7,10 +7,15 @@ re-ordered; empty text stays distinct from NULL.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumeline.schemas import INMS_SHOWN
+from plumeline.functions.strict import NUMBER_PATTERN, is_number
+from plumeline.functions.times import instant
+from plumeline.plans.telemetry import clean_inms
+from plumeline.schemas import FEEDS, INMS_SHOWN
 from plumeline.sources.feeds import read_feed_table, table_path
 from plumeline.sources.tables import publish_table
 
@@ -31,6 +36,42 @@ def column_fill(staged: DataFrame, table: str) -> DataFrame:
         F.lit(table).alias("table_name"), "of.pos", "of.column_name", "row_count", "of.counts.*")
 
 
+def column_types(feeds: dict[str, DataFrame]) -> DataFrame:
+    """What the text columns of feeds hold: integers, decimals, times or other text, and how long.
+
+    Each value that is neither NULL nor empty counts once. ``whole_digits`` and
+    ``scale`` are the most digits that any number of the column has before and after
+    the point when written out without exponent; ``longest`` is the most characters.
+    """
+    value = F.col("value")
+    sign_whole, fraction, power = (F.regexp_extract(value, NUMBER_PATTERN, i) for i in (2, 3, 4))
+    digits = F.concat(sign_whole, fraction)
+    cells = reduce(DataFrame.union, [
+        feed.select(F.explode(F.array(*[
+            F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column_name"), F.col(c).alias("value"))
+            for i, c in enumerate(feed.columns, 1)])).alias("cell")).select(F.lit(name).alias("table_name"), "cell.*")
+        for name, feed in feeds.items()])
+    read = cells.select(
+        "table_name", "pos", "column_name", F.nullif(value, F.lit("")).alias("value"), is_number(value).alias("number"),
+        digits.alias("digits"), (F.length(sign_whole) + F.coalesce(power.try_cast("int"), F.lit(0))).alias("point"))
+    number, nonzero = F.col("number"), F.length(F.ltrim(F.col("digits"), F.lit("0"))) > 0
+    whole = F.col("point") - (F.length("digits") - F.length(F.ltrim(F.col("digits"), F.lit("0"))))
+    after = F.length(F.rtrim(F.col("digits"), F.lit("0"))) - F.col("point")
+    integer = value.rlike(r"^[+-]?[0-9]+\z")
+    return read.groupBy("table_name", "pos", "column_name").agg(
+        F.count_if(integer).alias("integers"), F.count_if(number & ~integer).alias("decimals"),
+        F.count_if(instant(value).isNotNull()).alias("times"),
+        F.count_if(value.isNotNull() & ~number & instant(value).isNull()).alias("others"),
+        F.max(F.when(number, F.when(nonzero, F.greatest(whole, F.lit(0))).otherwise(0))).alias("whole_digits"),
+        F.max(F.when(number, F.when(nonzero, F.greatest(after, F.lit(0))).otherwise(0))).alias("scale"),
+        F.max(F.length("value")).alias("longest"))
+
+
+def run_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    feeds = {feed: read_feed_table(spark, table_path(data_dir, feed), feed) for feed in FEEDS}
+    return column_types(feeds | {"inms": clean_inms(feeds["inms"])})
+
+
 def run_stage_master_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_feed(spark, table_path(data_dir, "master_plan"), "master_plan",
                       "staged_master_plan")

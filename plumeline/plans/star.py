@@ -15,12 +15,12 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumeline.functions.labels import folded
 from plumeline.functions.strict import strict
-from plumeline.functions.times import instant, utc_date
+from plumeline.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, instant, utc_date
 from plumeline.operators.checks import (
     VIOLATION_COLUMNS,
     duplicate_or_null_keys,
@@ -124,6 +124,52 @@ def typed_plan(plan: DataFrame) -> DataFrame:
     )
 
 
+def numbered_plan(plan: DataFrame) -> DataFrame:
+    """Typed plan rows with the ids that their events get."""
+    return dense_ids(typed_plan(plan), ["time_stamp", "stored_title", "description", *PLAN_COLUMNS], "id")
+
+
+def running_seconds(duration: Column) -> Column:
+    """Seconds of a duration written as days and clock time (``001T06:30:00``); NULL for other text."""
+    days, hours, minutes, seconds = (F.substring(duration, at, n).try_cast("long") for at, n in ((1, 3), (5, 2), (8, 2), (11, 2)))
+    return F.when(duration.rlike(r"^\d{3}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"),
+                  ((days * 24 + hours) * 60 + minutes) * 60 + seconds)
+
+
+def team_workload(plan: DataFrame) -> DataFrame:
+    """Per team and UTC month: running activities, the most at once, time covered and time planned.
+
+    Starts and ends are first summed up for each moment, so the sweep over a team's
+    month has at most one row for each moment of that month, however many activities it has.
+    """
+    start = F.unix_micros("time_stamp")
+    runs = typed_plan(plan).select("team", start.alias("start"), (
+        start + running_seconds(F.col("duration")) * MICROS_PER_SECOND).alias("end")).where("end > start")
+
+    def month_of(micros: Column) -> Column:
+        return F.trunc(F.date_from_unix_date(F.floor(micros / MICROS_PER_DAY).cast("int")), "month")
+
+    def begin(month: Column) -> Column:
+        return F.unix_date(month).cast("long") * MICROS_PER_DAY
+
+    months = F.sequence(month_of(F.col("start")), month_of(F.col("end") - 1), F.expr("interval 1 month"))
+    parts = runs.withColumn("month", F.explode(months)).select(
+        "team", "month", F.greatest("start", begin(F.col("month"))).alias("start"),
+        F.least("end", begin(F.add_months("month", 1))).alias("end"))
+    moments = parts.select("team", "month", F.explode(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("change"), (F.col("end") - F.col("start")).alias("planned")),
+        F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"), F.lit(0).cast("long").alias("planned")),
+    )).alias("m")).groupBy("team", "month", "m.at").agg(
+        F.sum("m.change").alias("change"), F.count_if(F.col("m.change") > 0).alias("starts"), F.sum("m.planned").alias("planned"))
+    in_order = Window.partitionBy("team", "month").orderBy("at")
+    swept = moments.select("*", F.sum("change").over(in_order).alias("running"), F.lead("at").over(in_order).alias("next"))
+    busy = F.when(F.col("running") > 0, F.col("next") - F.col("at")).otherwise(0)
+    return swept.groupBy("team", "month").agg(
+        F.sum("starts").alias("activities"), F.max("running").alias("peak"),
+        F.floor(F.sum(busy) / MICROS_PER_SECOND).alias("busy_seconds"),
+        F.floor(F.sum("planned") / MICROS_PER_SECOND).alias("planned_seconds"))
+
+
 def build_events(plan: DataFrame, lookups: DataFrame, after: int = 0) -> DataFrame:
     """The events fact: one row per plan row, with the ids that follow ``after`` in a fixed order.
 
@@ -131,9 +177,7 @@ def build_events(plan: DataFrame, lookups: DataFrame, after: int = 0) -> DataFra
     feed order, NULLs last; identical rows take consecutive ids. Each label
     becomes its lookup's id by exact match; a NULL label gives a NULL id.
     """
-    order = ["time_stamp", "stored_title", "description", *PLAN_COLUMNS]
-    numbered = dense_ids(typed_plan(plan), order, "id")
-    out = numbered
+    out = numbered_plan(plan)
     for name, column, id_col in LOOKUPS:
         table = lookup_table(lookups, name).select(
             F.col("description").alias(f"_{id_col}_label"), F.col("id").alias(id_col)
@@ -331,6 +375,10 @@ def run_target_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(target_events(events, lookups), "enceladus_events")
 
 
+def run_team_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return team_workload(read_plan(spark, data_dir))
+
+
 def run_plan_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(plan_violations(read_plan(spark, data_dir)), "plan_violations")
 

@@ -15,12 +15,22 @@ alternative.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumeline.functions.labels import sequence_label
 from plumeline.functions.strict import all_typed, decimal_text, strict
-from plumeline.functions.times import calendar_year, iso_week, iso_week_year, midpoint, seconds_between, wallclock
+from plumeline.functions.times import (
+    MICROS_PER_SECOND,
+    calendar_year,
+    iso_week,
+    iso_week_year,
+    midpoint,
+    ntz_from_micros,
+    ntz_micros,
+    seconds_between,
+    wallclock,
+)
 from plumeline.operators.clean import drop_junk_rows, junk_row
 from plumeline.operators.duplicates import repeated_rows
 from plumeline.operators.extrema import (
@@ -32,6 +42,7 @@ from plumeline.operators.extrema import (
     time_bounds,
 )
 from plumeline.operators.keys import dense_ids
+from plumeline.operators.ordered import latest_before
 from plumeline.operators.sessions import session_starts
 from plumeline.schemas import INMS_COLUMNS, INMS_SHOWN
 from plumeline.sources.feeds import read_feed_table, table_path
@@ -64,19 +75,20 @@ def _with_week(df: DataFrame) -> DataFrame:
     )
 
 
-def flyby_altitudes(raw: DataFrame, target: str = TARGET) -> DataFrame:
+def flyby_altitudes(raw: DataFrame, target: str = TARGET, *more: str) -> DataFrame:
     """Typed altitude series of one telemetry target, exact label match.
 
-    A kept row whose time or altitude does not type stops the job.
+    A kept row whose time or altitude does not type stops the job. ``more``
+    names further feed columns to keep as they are.
     """
     kept = clean_inms(raw).where((F.col("target") == F.lit(target)) & F.col("alt_t").isNotNull())
     parsed = kept.select(
-        "sclk", "alt_t",
+        "sclk", "alt_t", *more,
         wallclock(F.col("sclk")).alias("_time"),
         decimal_text(F.col("alt_t"), *ALTITUDE_TYPE).alias("_altitude"),
     )
     typed = parsed.where(all_typed([("_altitude", "alt_t")])).select(
-        strict(F.col("_time"), F.col("sclk"), "sclk").alias("time_stamp"),
+        strict(F.col("_time"), F.col("sclk"), "sclk").alias("time_stamp"), *more,
         F.col("_altitude").alias("altitude"),
     )
     return _with_week(typed)
@@ -264,9 +276,9 @@ def nadirs_all_targets(alts_all: DataFrame) -> DataFrame:
                                   "nadir").select("target", "altitude", "nadir")
 
 
-def readings_by_pass(alts: DataFrame, below_km: int = 10000, gap_hours: int = 12) -> DataFrame:
+def readings_by_pass(alts: DataFrame, below_km: int = 10000, gap_hours: int = 12, *more: str) -> DataFrame:
     """Readings below ``below_km``, each with ``pass_start``, the first time of its pass; written once."""
-    low = materialize(alts.where(F.col("altitude") < F.lit(below_km)).select("time_stamp", "altitude"), "low_readings")
+    low = materialize(alts.where(F.col("altitude") < F.lit(below_km)).select("time_stamp", "altitude", *more), "low_readings")
     return session_starts(low, "time_stamp", gap_hours * 3600, "pass_start")
 
 
@@ -278,6 +290,49 @@ def pass_profiles(alts: DataFrame) -> DataFrame:
         "pass_no", "time_stamp", "altitude", seconds_between(F.col("time_stamp"), F.col("nadir")).alias("seconds"))
 
 
+def pass_tracks(alts: DataFrame) -> DataFrame:
+    """The altitude of each pass at every full minute from its nadir, on straight lines between readings.
+
+    Of several readings at one time only the lowest counts. Passes never overlap,
+    so the nearest readings before and after a moment of a pass belong to it.
+    """
+    marked = readings_by_pass(alts)
+    minute = 60 * MICROS_PER_SECOND
+    first, last, nadir = (ntz_micros(F.col(c)) for c in ("first_time", "last_time", "nadir"))
+    minutes = F.sequence(F.ceil((first - nadir) / minute), F.floor((last - nadir) / minute)).cast("array<int>")
+    moments = F.transform(minutes, lambda m: F.struct(m.alias("minute"), (nadir + m * F.lit(minute)).alias("at")))
+    moments = _passes(marked).select("pass_no", F.explode(moments).alias("moment")).select("pass_no", "moment.*")
+    series = marked.select(ntz_micros(F.col("time_stamp")).alias("time"), "altitude")
+    # The next reading is the latest one when time runs backwards.
+    before = latest_before(moments, "at", series, "time", "before").withColumn("back", -F.col("at"))
+    both = latest_before(before, "back", series.withColumn("time", -F.col("time")), "time", "after")
+    low, high = F.col("before.altitude").cast("double"), F.col("after.altitude").cast("double")
+    span = -F.col("after.time") - F.col("before.time")
+    between = low + (high - low) * (F.col("at") - F.col("before.time")) / span
+    return both.select("pass_no", "minute", ntz_from_micros(F.col("at")).alias("time_stamp"),
+                       F.when(span == 0, low).otherwise(between).alias("altitude"))
+
+
+def pass_mass_spectra(raw: DataFrame) -> DataFrame:
+    """Per Enceladus pass, ion source and mass per charge: readings, and what both detectors counted.
+
+    ``raw`` is the telemetry feed. Masses written differently, such as 12 and 12.0,
+    are one. A mass or count that does not type stops the job.
+    """
+    measured = ["source", "mass_per_charge", "c1counts", "c2counts"]
+    marked = readings_by_pass(flyby_altitudes(raw, TARGET, *measured), 10000, 12, *measured)
+    passes = F.broadcast(_passes(marked).select("pass_no", F.col("first_time").alias("pass_start")))
+
+    def typed(column: str, parsed: Column) -> Column:
+        return strict(parsed, F.col(column), column)
+
+    counts = marked.join(passes, "pass_start").select(
+        "pass_no", "source", typed("mass_per_charge", decimal_text(F.col("mass_per_charge"), 10, 3)).alias("mass_per_charge"),
+        *[typed(c, F.col(c).try_cast("long")).alias(c) for c in ("c1counts", "c2counts")])
+    return counts.groupBy("pass_no", "source", "mass_per_charge").agg(
+        F.count("*").alias("readings"), F.sum("c1counts").alias("c1_total"), F.sum("c2counts").alias("c2_total"))
+
+
 def enceladus_passes(alts: DataFrame, below_km: int = 10000,
                      gap_hours: int = 12) -> DataFrame:
     """Low readings grouped into passes split by gaps over ``gap_hours``.
@@ -375,5 +430,13 @@ def run_pass_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return pass_profiles(flyby_altitudes(read_inms(spark, data_dir)))
 
 
+def run_pass_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pass_tracks(flyby_altitudes(read_inms(spark, data_dir)))
+
+
+def run_pass_mass_spectra(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pass_mass_spectra(read_inms(spark, data_dir))
+
+
 def run_enceladus_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     return enceladus_passes(flyby_altitudes(read_inms(spark, data_dir)))
