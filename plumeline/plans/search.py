@@ -4,12 +4,15 @@ Each event's search text is its description, a space, then its title (a NULL
 part read as empty). :func:`event_terms` gives raw lower-cased term
 positions; :func:`target_event_search` the search vectors (stop words
 dropped, words stemmed, positions kept); :func:`event_search_index` the
-term-to-event postings, written sorted by lexeme; :func:`keyword_search`
-finds events by query words through the index.
+term-to-event postings. They are stored sorted by lexeme, so that
+:func:`keyword_search`, which finds events by query words, reads only the
+parts of the stored index that may hold these words.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,10 +27,14 @@ from plumeline.operators.text import (
     term_positions,
 )
 from plumeline.plans import star
-from plumeline.sources.tables import materialize, publish_table
+from plumeline.sources.feeds import table_files, table_path
+from plumeline.sources.table_sets import TableSet
+from plumeline.sources.tables import materialize
 
 # Query words the registered keyword search looks up.
 DEFAULT_QUERY = ("plume", "scans")
+#: The catalog database that holds the stored index.
+SEARCH = "plumeline_search"
 
 
 RANKED_QUERY = ("the plume jets vapor",)
@@ -86,19 +93,42 @@ def run_target_event_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return target_event_search(_target_events(spark, data_dir))
 
 
-def run_event_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the postings and write them range-partitioned and sorted by lexeme."""
-    index = event_search_index(target_event_search(_target_events(spark, data_dir)))
+def store_index(spark: SparkSession, data_dir: str) -> TableSet:
+    """Build the postings, range-partitioned and sorted by lexeme, and store them with the events they point to."""
+    tables, version = TableSet(spark, SEARCH), f"{_plan_state(spark, data_dir)}~{uuid.uuid4().hex[:12]}"
+    tables.remove_replaced()
+    chosen = tables.write(_target_events(spark, data_dir), "enceladus_events", version)
+    index = event_search_index(target_event_search(chosen))
     ordered = index.repartitionByRange("lexeme", "id").sortWithinPartitions("lexeme", "id")
-    return publish_table(ordered, "event_search_index")
+    tables.write(ordered, "event_search_index", version)
+    tables.switch({"enceladus_events": [version], "event_search_index": [version]})
+    return tables
+
+
+def _plan_state(spark: SparkSession, data_dir: str) -> str:
+    """A name for the plan feed as it is now: another one once any of its files changes."""
+    files = table_files(spark, table_path(data_dir, "master_plan"))
+    return files.agg(F.md5(F.array_join(F.sort_array(F.collect_list(F.concat_ws(" ", *files.columns))), "\n"))).first()[0]
+
+
+def stored_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored postings and events of the plan feed; built only if there are none for the feed as it is now."""
+    tables = TableSet(spark, SEARCH)
+    version = tables.versions().get("event_search_index", [""])
+    if version[0].split("~")[0] != _plan_state(spark, data_dir):
+        tables = store_index(spark, data_dir)
+        version = tables.versions()["event_search_index"]
+    return tables.read("event_search_index", version), tables.read("enceladus_events", version)
+
+
+def run_event_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = store_index(spark, data_dir)
+    return tables.read("event_search_index", tables.versions()["event_search_index"])
 
 
 def run_keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    chosen = _target_events(spark, data_dir)
-    index = event_search_index(target_event_search(chosen))
-    return keyword_search(index, chosen)
+    return keyword_search(*stored_index(spark, data_dir))
 
 
 def run_keyword_search_any(spark: SparkSession, data_dir: str) -> DataFrame:
-    chosen = _target_events(spark, data_dir)
-    return keyword_search_any(event_search_index(target_event_search(chosen)), chosen)
+    return keyword_search_any(*stored_index(spark, data_dir))

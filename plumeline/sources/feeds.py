@@ -33,6 +33,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def table_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path``, ``modificationTime`` and ``length`` of the files a table consists of; their contents stay unread."""
+    return spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length")
+
+
 def bind_by_position(df: DataFrame, columns: list[str], feed: str) -> DataFrame:
     """Rename ``df``'s columns to ``columns`` by position, checking count and type."""
     if len(df.columns) != len(columns):

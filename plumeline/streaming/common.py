@@ -8,10 +8,14 @@ commit each micro-batch atomically through their metadata log.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plumeline.schemas import FEEDS, text_schema
+from plumeline.session import lasting_dir
+from plumeline.sources.feeds import table_files, table_path
 
 
 def feed_stream(spark: SparkSession, source_dir: str, feed: str, file_glob: str | None = None,
@@ -37,6 +41,31 @@ def table_stream(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return feed_stream(spark, path, feed)
 
 
+def progress_dir(spark: SparkSession, name: str, data_dir: str, feed: str) -> str:
+    """The folder for what job ``name`` has made of a feed so far.
+
+    It stays the same while files are only added to the feed. Once a file that
+    belonged to it has gone or changed, rows made from it would be wrong, so
+    the job starts afresh in a new folder.
+    """
+    base = lasting_dir(spark, name, data_dir)
+    now = table_files(spark, table_path(data_dir, feed))
+    try:
+        history = spark.read.parquet(f"{base}/files")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        run, new = 0, now
+    else:
+        run = history.agg(F.max("run")).first()[0]
+        known = history.where(F.col("run") == run).drop("run")
+        new = now.exceptAll(known)
+        if not known.exceptAll(now).isEmpty():
+            run, new = run + 1, now
+    new.withColumn("run", F.lit(run)).write.mode("append").parquet(f"{base}/files")
+    return f"{base}/run-{run}"
+
+
 def append_to_table(df: DataFrame, table_path: str, checkpoint: str,
                     available_now: bool = True) -> StreamingQuery:
     """Append each micro-batch of ``df`` to the Parquet table at ``table_path``."""

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from plumeline.functions.times import midpoint
 from plumeline.plans.telemetry import clean_inms, flyby_altitudes
 from plumeline.schemas import INMS_SHOWN
-from plumeline.session import lasting_dir
-from plumeline.streaming.common import append_to_table, run_to_end, table_stream
+from plumeline.streaming.common import append_to_table, progress_dir, run_to_end, table_stream
 
 
 def weekly_lows_state(alts: DataFrame) -> DataFrame:
@@ -64,21 +63,21 @@ def current_weekly_lows(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def run_stream_clean_inms(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = lasting_dir(spark, "stream_clean_inms", data_dir)
+    out = progress_dir(spark, "stream_clean_inms", data_dir, "inms")
     stream = table_stream(spark, data_dir, "inms")
     run_to_end(append_to_table(clean_inms(stream), f"{out}/table", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/table").select(*INMS_SHOWN)
 
 
 def run_stream_flyby_altitudes(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = lasting_dir(spark, "stream_flyby_altitudes", data_dir)
+    out = progress_dir(spark, "stream_flyby_altitudes", data_dir, "inms")
     stream = table_stream(spark, data_dir, "inms")
     run_to_end(append_to_table(flyby_altitudes(stream), f"{out}/table", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/table")
 
 
 def run_stream_weekly_lows(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = lasting_dir(spark, "stream_weekly_lows", data_dir)
+    out = progress_dir(spark, "stream_weekly_lows", data_dir, "inms")
     stream = table_stream(spark, data_dir, "inms")
     run_to_end(start_weekly_lows(flyby_altitudes(stream), f"{out}/table", f"{out}/checkpoint"))
     return current_weekly_lows(spark, f"{out}/table")

@@ -96,3 +96,26 @@ def test_a_table_of_part_files_is_streamed_whole(spark, sf0001, scratch_dir):
     feed = spark.read.parquet(f"{sf0001}/cda.parquet")
     feed.repartition(3).write.parquet(f"{scratch_dir}/cda.parquet")
     assert run_stream_cda_impacts(spark, scratch_dir).count() == run_stream_cda_impacts(spark, sf0001).count() > 0
+
+
+def test_replacing_a_feed_starts_afresh_and_adding_to_it_does_not(spark, scratch_dir):
+    from fixtures import telemetry_frame
+
+    def readings(*clocks):
+        return telemetry_frame(spark, [(f"2005-048T03:30:{c:02}", "ENCELADUS", str(c)) for c in clocks]).coalesce(1)
+
+    def streamed():
+        assert [sorted(float(r.alt_t) for r in S.run_stream_clean_inms(spark, scratch_dir).collect())
+                for _ in range(2)] == [sorted(map(float, want))] * 2
+        lows = [tuple(r) for r in S.run_stream_weekly_lows(spark, scratch_dir).select("altitude").collect()]
+        assert lows == [(min(want),)]
+
+    feed, want = f"{scratch_dir}/inms.parquet", [10, 20]
+    readings(*want).write.parquet(feed)
+    streamed()
+    readings(5).write.mode("append").parquet(feed)
+    want = [5, 10, 20]
+    streamed()
+    readings(30, 40).write.mode("overwrite").parquet(feed)
+    want = [30, 40]
+    streamed()
