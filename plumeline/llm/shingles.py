@@ -54,7 +54,7 @@ def distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarr
     """The sorted distinct n-gram hashes of each text, end to end, and the bounds between texts."""
     words, before = _word_hashes(texts)
     grams = np.zeros(len(words), _U)
-    for i in range(width):
+    for i in range(min(width, len(words))):
         grams[: len(words) - i] = mix(grams[: len(words) - i] + words[i:] + _U(i + 1))
     parts = []
     for start, end in zip(before[:-1].tolist(), before[1:].tolist(), strict=True):

@@ -30,11 +30,11 @@ from pyspark.sql import functions as F
 
 from plumeline.llm.components import connected_components
 from plumeline.llm.shingles import distinct_shingles, mix, sums
-from plumeline.llm.tables import read, slices
+from plumeline.llm.tables import read, text_slices
 from plumeline.sources.tables import materialize
 
-#: Counters for n-gram frequencies, in blocks that are merged separately.
-COUNTERS, BLOCKS = 1 << 22, 32
+#: Counters for n-gram frequencies: so many for each document, within bounds, in blocks that are merged separately.
+COUNTERS_EACH, FEWEST_COUNTERS, MOST_COUNTERS, BLOCKS = 64, 1 << 18, 1 << 24, 32
 #: Longs of the sketch that bounds how much two sets differ.
 _SKETCH = 4
 _SKETCHED = [f"s{i}" for i in range(_SKETCH)]
@@ -59,18 +59,23 @@ def _keys(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(sums(mix(grams), bounds) + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def _describe(docs: DataFrame, width: int) -> DataFrame:
+def _counters(documents: int) -> int:
+    """A power of two that suits the number of documents and that every task can hold."""
+    return min(MOST_COUNTERS, max(FEWEST_COUNTERS, 1 << (COUNTERS_EACH * documents).bit_length()))
+
+
+def _describe(docs: DataFrame, width: int, counters: int) -> DataFrame:
     """A row for each document, and rows with blocks of n-gram counts."""
     schema = (f"id {docs.schema['id'].dataType.simpleString()}, key long, n long, "
               + ", ".join(f"{s} long" for s in _SKETCHED) + ", block int, counts binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.uint32)
+        counts = np.zeros(counters, np.uint32)
         kind = None
-        for batch in slices(batches, 2000):
+        for batch in text_slices(batches, 1):
             kind = batch.schema.field(0).type
             grams, bounds = distinct_shingles(batch.column(1), width)
-            np.add.at(counts, (grams % np.uint64(COUNTERS)).astype(np.int64), 1)
+            np.add.at(counts, (grams % np.uint64(counters)).astype(np.int64), 1)
             rows = len(bounds) - 1
             yield pa.RecordBatch.from_pydict({
                 "id": batch.column(0), "key": _keys(grams, bounds), "n": np.diff(bounds),
@@ -86,10 +91,10 @@ def _describe(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def _frequency_levels(described: DataFrame) -> np.ndarray:
+def _frequency_levels(described: DataFrame, counters: int) -> np.ndarray:
     """For each counter the bits of its sum over all documents: 0, 1, 2, 2, 3, ..."""
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS // BLOCKS, np.uint64)
+        total = np.zeros(counters // BLOCKS, np.uint64)
         for batch in batches:
             for part in batch.column("counts"):
                 total += np.frombuffer(zlib.decompress(part.as_py()), np.uint32)
@@ -98,9 +103,9 @@ def _frequency_levels(described: DataFrame) -> np.ndarray:
 
     merged = (described.where("block IS NOT NULL").select("block", "counts")
               .groupBy("block").applyInArrow(add, "block int, levels binary").collect())
-    levels = np.zeros(COUNTERS, np.uint8)
+    levels = np.zeros(counters, np.uint8)
     for row in merged:
-        size = COUNTERS // BLOCKS
+        size = counters // BLOCKS
         levels[row.block * size: (row.block + 1) * size] = np.frombuffer(row.levels, np.uint8)
     return levels
 
@@ -109,9 +114,9 @@ def _first_grams(docs: DataFrame, levels, width: int, percent: int) -> DataFrame
     """The n-grams of each set that any similar set must share one of, by position, rarest first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in slices(batches, 2000):
+        for batch in text_slices(batches, 1):
             grams, bounds = distinct_shingles(batch.column(1), width)
-            level = levels.value[(grams % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
+            level = levels.value[(grams % np.uint64(len(levels.value))).astype(np.int64)].astype(np.uint64)
             order = (level << np.uint64(58)) | (grams >> np.uint64(6))
             found = []
             for key, start, end in zip(_keys(grams, bounds).tolist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
@@ -136,10 +141,10 @@ def _fetch_sets(docs: DataFrame, wanted, width: int) -> DataFrame:
     """The whole sets of documents whose key may be wanted: ``wanted`` has a bit for each hash of a key."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in slices(batches, 2000):
+        for batch in text_slices(batches, 1):
             grams, bounds = distinct_shingles(batch.column(1), width)
             keys = _keys(grams, bounds)
-            places = (keys.view(np.uint64) % np.uint64(COUNTERS)).astype(np.int64)
+            places = (keys.view(np.uint64) % np.uint64(len(wanted.value))).astype(np.int64)
             chosen = []
             for i in np.flatnonzero(wanted.value[places]).tolist():
                 if keys[i] not in seen:
@@ -153,15 +158,15 @@ def _fetch_sets(docs: DataFrame, wanted, width: int) -> DataFrame:
     return docs.mapInArrow(run, "key long, grams array<long>").dropDuplicates(["key"])
 
 
-def _wanted(keys: DataFrame) -> np.ndarray:
+def _wanted(keys: DataFrame, flags_needed: int) -> np.ndarray:
     """A flag for each hash of a key, so that most other documents' sets stay where they are."""
-    place = F.pmod("key", F.lit(COUNTERS)) + 1
+    place = F.pmod("key", F.lit(flags_needed)) + 1
     rows = (keys.groupBy(F.bitmap_bucket_number(place).alias("part"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
-    flags = np.zeros(COUNTERS, bool)
+    flags = np.zeros(flags_needed, bool)
     for row in rows:
         bits = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little").astype(bool)
-        flags[(row.part - 1) * len(bits): row.part * len(bits)] = bits[:COUNTERS]
+        flags[(row.part - 1) * len(bits): row.part * len(bits)] = bits[:flags_needed]
     return flags
 
 
@@ -180,10 +185,10 @@ def _may_be_similar(percent: int) -> Column:
             & (differ <= n + m - 2 * least))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int, counters: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar."""
     keys = pairs.select("a").union(pairs.select("b")).toDF("key").distinct()
-    wanted = texts.sparkSession.sparkContext.broadcast(_wanted(keys))
+    wanted = texts.sparkSession.sparkContext.broadcast(_wanted(keys, counters))
     sets = materialize(_fetch_sets(texts, wanted, width), "ngram-sets")
     left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
     shared = F.size(F.array_intersect("left", "right"))
@@ -202,8 +207,9 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    described = materialize(_describe(texts, width), "shingle-sets")
-    levels = context.broadcast(_frequency_levels(described))
+    counters = _counters(texts.count())
+    described = materialize(_describe(texts, width, counters), "shingle-sets")
+    levels = context.broadcast(_frequency_levels(described, counters))
     described = described.where("block IS NULL")
     sets_known = described.where("n > 0").groupBy("key").agg(
         F.min("id").alias("least_id"), *[F.first(c).alias(c) for c in ["n", *_SKETCHED]])
@@ -226,7 +232,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     near_hubs = materialize(
         members.alias("x").join(hubs.alias("y"), same_gram & (F.col("x.key") != F.col("y.key"))
                                 & _may_be_similar(percent)).select(a, b).distinct(), "candidates")
-    links = materialize(_verified(near_hubs, texts, width, percent), "links")
+    links = materialize(_verified(near_hubs, texts, width, percent, counters), "links")
 
     roots = connected_components(links)
     placed = members.join(roots.toDF("key", "root"), "key", "left").withColumn("root", F.coalesce("root", "key"))
@@ -235,7 +241,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     others = placed.alias("x").join(
         placed.alias("y"), same_gram & (F.col("x.key") < F.col("y.key")) & (F.col("x.root") != F.col("y.root"))
         & _may_be_similar(percent)).select(a, b).distinct().join(near_hubs, ["a", "b"], "left_anti")
-    more = materialize(_verified(materialize(others, "candidates"), texts, width, percent), "links")
+    more = materialize(_verified(materialize(others, "candidates"), texts, width, percent, counters), "links")
 
     components = connected_components(links.union(more)).toDF("key", "root")
     placed = sets_known.select("key", "least_id").join(components, "key", "left").withColumn(

@@ -1,8 +1,13 @@
 import random
 import re
 
+import pyarrow as pa
+import pytest
+
 from plumeline.llm.components import connected_components
+from plumeline.llm.shingles import distinct_shingles
 from plumeline.llm.similarity_join import link_similar
+from plumeline.llm.tables import text_slices
 
 
 def _shingles(text, width):
@@ -40,6 +45,28 @@ def test_links_equal_brute_force(spark, documents):
     assert {r.id: r.n_shingles for r in rows} == {i: len(s) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("width", [4, 5])
+def test_short_texts_alone_in_a_slice(width):
+    for n_words in range(7):
+        words = [f"w{i}" for i in range(n_words)]
+        grams, bounds = distinct_shingles(pa.array([" ".join(words)]), width)
+        assert bounds.tolist() == [0, len(_shingles(" ".join(words), width))]
+        more, _ = distinct_shingles(pa.array([" ".join(words), "and five more words follow"]), width)
+        assert more[:len(grams)].tolist() == grams.tolist()
+
+
+def test_one_short_document(spark, documents):
+    assert [tuple(r) for r in link_similar(documents([(7, "hello world")])).collect()] == [(7, 1, 7)]
+
+
+def test_slices_hold_a_bounded_amount_of_text():
+    texts = ["x" * n for n in (0, 10, 90, 1, 500, 3, 3, 0)] + [None]
+    batch = pa.RecordBatch.from_pydict({"id": range(9), "text": texts})
+    parts = [s.column(1).to_pylist() for s in text_slices(iter([batch]), 1, text_bytes=100)]
+    assert sum(parts, []) == texts
+    assert all(len(p) == 1 or sum(len(t or "") for t in p) < 200 or len(p[0]) == 500 for p in parts)
+
+
 def test_no_documents_give_no_rows(spark, documents):
     assert link_similar(documents([])).count() == 0
 
