@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -33,19 +33,32 @@ from plumeline.sources.tables import materialize
 MERGED_TASKS = 64
 #: Words remembered by a Python process with their ids.
 KNOWN_WORDS = 900_000
-_MARKS = ",.;:!?"
+_MARKS = ",.;:!?#*$%&"
 _ID_BYTES = 4
 #: Added to a merge group's number, so that its sequence ids follow those of the tasks.
 _MERGED = 1 << 30
 _PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
+class _Remembered(dict):
+    """Values by key, each made when it is first asked for."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        super().__init__()
+        self._make = make
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self._make(key)
+        return value
+
+
 class WordTokenizer:
     """Ids of whole texts as little-endian 32-bit integers, encoding each distinct word once.
 
     Splitting at white space is exact only for tokenizers that drop it, which
     is tested at the start; others get whole texts. Words of Latin letters
-    and one closing mark go straight to the tokenizer's model.
+    with marks behind them go straight to the tokenizer's model, the letters in
+    lower case and apart from the marks, so that few of them are new.
     """
 
     def __init__(self, definition: str):
@@ -56,33 +69,39 @@ class WordTokenizer:
         self._by_word = not self._tokenizer.encode(" \n", add_special_tokens=False).ids
         self._model = self._tokenizer.model
         self._letters = dict(enumerate(byte_alphabet()))
-        self._plain = self._by_word and self._whole("Aé,") == self._word("Aé,")
-        self._known: dict[str, bytes] = {}
+        self._parts = _Remembered(self._part)
+        self._plain = self._by_word and self._whole("Aé,!") == self._latin("Aé,!")
+        self._words = _Remembered(self._word)
 
     def _whole(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _word(self, word: str) -> bytes | None:
-        """Ids of a plain Latin word by the model alone; None if it isn't one."""
-        core, mark = (word, "") if word.isalpha() else (word[:-1], word[-1])
-        if not (core.isalpha() and mark in _MARKS and max(core) < "\u0100"):
-            return None
-        tokens = self._model.tokenize(core.lower().encode().decode("latin-1").translate(self._letters))
-        if mark:
-            tokens += self._model.tokenize(mark)
+    def _part(self, part: str) -> bytes:
+        """Ids of lower-case Latin letters, or of marks, by the model alone."""
+        tokens = self._model.tokenize(part.encode().decode("latin-1").translate(self._letters))
         return array("I", [t.id for t in tokens]).tobytes()
 
+    def _latin(self, word: str) -> bytes | None:
+        """Ids of a plain Latin word; None if it isn't one."""
+        core = word.rstrip(_MARKS)
+        if not (core.isalpha() and max(core) < "\u0100"):
+            return None
+        letters = self._parts[core.lower()]
+        return letters if len(core) == len(word) else letters + self._parts[word[len(core):]]
+
+    def _word(self, word: str) -> bytes:
+        return self._plain and self._latin(word) or self._whole(word)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self._by_word:
             return [self._whole(t) for t in texts]
+        if len(self._words) > KNOWN_WORDS:
+            self._words.clear()
+            self._parts.clear()
+        ids = self._words.__getitem__
         # Python splits at these four separators, tokenizers do not.
-        words = [[t] if any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split() for t in texts]
-        distinct = set().union(*words)
-        if len(self._known) + len(distinct) > KNOWN_WORDS:
-            self._known.clear()
-        for word in distinct - self._known.keys():
-            self._known[word] = self._plain and self._word(word) or self._whole(word)
-        return [b"".join(map(self._known.__getitem__, w)) for w in words]
+        return [self._whole(t) if any(c in t for c in "\x1c\x1d\x1e\x1f") else b"".join(map(ids, t.split()))
+                for t in texts]
 
 
 @lru_cache(maxsize=1)

@@ -1,9 +1,14 @@
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from plumeline.llm.packing import Packer, pack_documents
+from plumeline.llm.packing import Packer, WordTokenizer, pack_documents
 from plumeline.llm.tables import tokenizer_file
 
+DEFINITION = tokenizer_file("word_bpe_49k.json").read_text()
+LIBRARY, WORD_IDS = Tokenizer.from_str(DEFINITION), WordTokenizer(DEFINITION)
+
 WORDS = "Packing is FUN, isn't it? été 12 <|endoftext|> "
 
 
@@ -26,6 +31,15 @@ def test_every_id_lies_in_one_gapless_sequence(spark, documents):
     assert sum(n < 62 for n in lengths.values()) <= 1
 
 
+PARTS = ["the", "Word", "été", "ß", "İ", "'s", "don't", ",", "!!", "...", "###", "$%&", "-", "12", " ", "\n", "\x1f", "中", "<|endoftext|>"]
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from(PARTS), max_size=14).map("".join) | st.text(max_size=20))
+def test_ids_of_words_equal_those_of_whole_texts(text):
+    assert WORD_IDS.encode([text])[0] == np.array(LIBRARY.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+
+
 def test_a_piece_goes_where_it_fits_best():
     packer = Packer(capacity=10, open_windows=2, slack=0)
     for doc, size in (("a", 6), ("b", 7), ("c", 3)):
