@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -130,6 +131,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
         found: dict[str, list] = {"query": [], "ids": [], "score": []}
         if len(queries) and len(rows):
             turn = _rotation(size)
+            # Of equally near rows the first ones are found.
+            rows = rows.take(np.argsort(pc.list_element(rows["ids"], 0).to_numpy(), kind="stable"))
             candidates, wanted = _matrix(rows["vector"]), _matrix(queries["vector"])
             turned, turned_wanted = candidates @ turn, wanted @ turn
             ids = rows["ids"].to_pylist()

@@ -80,3 +80,12 @@ def test_each_speaker_is_the_assistant_once(spark):
     assert bob.text == ("<|system|>\nBe kind.<|end|>\n<|user name=ann|>\nHi<|end|>\n<|assistant|>\nHello<|end|>\n"
                         "<|user name=unknown|>\n<|end|>\n")
     assert [bob.text[m.start:m.start + m.length] for m in bob["mask"]] == ["Hello<|end|>"]
+
+
+def test_equally_near_vectors_go_by_id(spark):
+    vectors = [(i, [float(i == j) for j in range(32)]) for i in range(32)]
+    random.Random(2).shuffle(vectors)
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>").repartition(5)
+    found = nearest_neighbours(table, F.col("vec_id") % 31 == 0, probed=1.0).collect()
+    ranked = {q: [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] for q in (0, 31)}
+    assert ranked == {0: [*range(1, 11)], 31: [*range(10)]}
