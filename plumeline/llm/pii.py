@@ -36,7 +36,8 @@ SAMPLE = 4_000
 #: Messages that change by less have settled.
 SETTLED = 1e-4
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# A match begins where a run of digits does, so long runs without a dot are read once.
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
@@ -331,8 +332,11 @@ def _examples(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 def fit_potentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    sample: int = SAMPLE) -> Potentials:
     """Fit on at most ``sample`` documents that have a digit; :data:`DEFAULT` if they show one label only."""
-    some = (docs.select(F.col(f"`{text_col}`").alias("text"), F.xxhash64(F.col(f"`{id_col}`")).alias("place"))
-            .where(F.col("text").rlike("[0-9@]")).orderBy("place", "text").limit(sample))
+    able = (docs.select(F.col(f"`{text_col}`").alias("text"), F.xxhash64(F.col(f"`{id_col}`")).alias("place"))
+            .where(F.col("text").rlike("[0-9@]")))
+    # Only texts up to the last wanted hash are sorted, not all.
+    last = able.select("place").orderBy("place").limit(sample).agg(F.max("place")).first()[0]
+    some = able.where(F.col("place") <= F.lit(last).cast("long")).orderBy("place", "text").limit(sample)
     nodes = materialize(some.select(F.explode(_examples("text")).alias("node")), "pii-nodes").select(
         F.col("node")[0].alias("label"), array_to_vector(F.slice("node", 2, 7)).alias("features"))
     if nodes.select("label").distinct().count() < 2:

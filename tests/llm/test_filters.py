@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -119,3 +120,9 @@ def test_fitted_potentials_find_bare_mentions(documents):
     fitted = fit_potentials(documents(enumerate(texts)))
     assert _added("Mail john.smith@example.org today. Then john.smith wrote of order 123456 twice, 123456.", fitted) == ["john.smith"]
     assert _added("Call +49 30 1234 5678 now, or 030 1234 5678 from here", fitted) == ["030 1234 5678"]
+
+
+def test_long_runs_of_digits_take_little_time():
+    start = time.perf_counter()
+    assert pattern_spans("1" * 1_000_000 + " 10.0.0.1 " + "1." * 3) == [("ip", 1_000_001, 1_000_009)]
+    assert time.perf_counter() - start < 1
