@@ -6,7 +6,8 @@ footers, sidebars, notices, adverts, forms and comments. It looks at how many
 words a block has and which share of them are links, at the same figures of
 the blocks before and after it, and at what the enclosing element is for. A
 class name such as ``sidebar`` may belong to the sidebar or to a frame around
-the whole page, so it counts by how much of the page the element holds.
+the whole page, and so may a form, so these count by how much of the page the
+element holds.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,7 @@ ENDS = {
 INLINE = frozenset(
     "a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup "
     "time tt u var wbr".split())
-SIDE_ELEMENTS = frozenset("nav aside footer form dialog menu".split())
+SIDE_ELEMENTS = frozenset("nav aside footer dialog menu".split())
 MAIN_ELEMENTS = frozenset("article main".split())
 #: Elements that hold the article whatever they are called.
 NEVER_SIDE = frozenset("html body main article".split())
@@ -56,6 +57,14 @@ SIDE_NAMES = frozenset(
     "replies respond discussion share sharing social related recommended newsletter subscribe signup login search "
     "pagination pager contentinfo complementary dialog".split())
 _NAME = re.compile(r"[a-z]+")
+#: A tag up to its end, which no quoted value holds.
+_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)>""")
+_STARTED = re.compile("</?[a-zA-Z]")
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?+""")
+#: Elements whose content holds no tags, up to their end tag.
+_PLAIN = {tag: re.compile(f"</{tag}(?=[\\s/>])", re.IGNORECASE) for tag in ("script", "style", "title", "textarea")}
+#: References to characters beyond the last one.
+_NO_CHARACTER = re.compile(r"&#(?:0*+[1-9][0-9]{7,}+|[xX]0*+[1-9a-fA-F][0-9a-fA-F]{6,}+);?")
 _PARAGRAPH = frozenset(["p"])
 
 #: Labelled blocks: words, share of links, the same of the block before and after,
@@ -73,16 +82,26 @@ LABELLED = (
     (12, 0.0, 0, 0.0, 0, 0.0, 1, 1), (1, 1.0, 20, 0.0, 15, 0.0, 1, 1), (300, 0.0, 2, 0.0, 3, 0.0, 1, 1),
     (2, 0.0, 2, 0.0, 2, 0.0, 1, 1), (1, 0.0, 1, 0.0, 1, 0.0, 1, 1), (4, 0.0, 2, 0.0, 0, 0.0, 1, 1),
     (3, 0.0, 5, 0.0, 1, 0.0, 1, 1), (1, 0.0, 0, 0.0, 0, 0.0, 1, 1), (9, 0.0, 40, 0.0, 1, 1.0, 1, 1),
-    (4, 0.0, 60, 0.0, 3, 0.7, 1, 1), (2, 1.0, 3, 0.0, 2, 0.8, 1, 1), (6, 0.5, 4, 0.0, 2, 0.0, 1, 1),
+    (4, 0.0, 60, 0.0, 3, 0.7, 1, 1), (6, 0.5, 4, 0.0, 2, 0.0, 1, 1), (4, 1.0, 30, 0.0, 0, 0.0, 1, 1),
+    # lists of related links inside articles
+    (3, 1.0, 3, 1.0, 4, 1.0, 1, 0), (2, 1.0, 3, 0.0, 2, 1.0, 1, 0), (5, 1.0, 4, 1.0, 0, 0.0, 1, 0), (1, 1.0, 1, 1.0, 1, 1.0, 1, 0),
+    (5, 1.0, 6, 1.0, 50, 0.0, 1, 0), (8, 1.0, 60, 0.0, 9, 1.0, 1, 0), (12, 0.9, 10, 1.0, 9, 0.9, 1, 0), (9, 1.0, 9, 1.0, 7, 0.0, 1, 0),
     # pages whose elements say nothing
     (80, 0.0, 60, 0.0, 70, 0.0, 0, 1), (45, 0.1, 7, 0.0, 90, 0.0, 0, 1), (30, 0.0, 40, 0.0, 6, 0.5, 0, 1),
     (6, 0.0, 50, 0.0, 60, 0.0, 0, 1), (25, 0.2, 70, 0.0, 30, 0.0, 0, 1), (18, 0.0, 35, 0.0, 40, 0.0, 0, 1),
     (120, 0.0, 3, 1.0, 2, 1.0, 0, 1), (8, 0.0, 2, 1.0, 75, 0.0, 0, 1), (22, 0.0, 0, 0.0, 0, 0.0, 0, 1),
+    (20, 0.0, 20, 0.0, 20, 0.0, 0, 1), (20, 0.0, 6, 0.0, 20, 0.0, 0, 1), (20, 0.0, 20, 0.0, 0, 0.0, 0, 1), (20, 0.0, 20, 0.0, 3, 1.0, 0, 1),
+    (12, 0.0, 12, 0.0, 12, 0.0, 0, 1), (12, 0.0, 5, 0.0, 12, 0.0, 0, 1), (12, 0.0, 12, 0.0, 4, 1.0, 0, 1), (12, 0.0, 14, 0.0, 0, 0.0, 0, 1),
+    (6, 0.0, 0, 0.0, 20, 0.0, 0, 1), (6, 0.0, 3, 1.0, 20, 0.0, 0, 1), (2, 0.0, 3, 1.0, 12, 0.0, 0, 1), (1, 0.0, 0, 0.0, 12, 0.0, 0, 1),
+    (2, 0.0, 20, 0.0, 20, 0.0, 0, 1), (5, 0.0, 12, 0.0, 12, 0.0, 0, 1), (8, 0.0, 12, 0.0, 30, 0.1, 0, 1), (25, 0.0, 3, 1.0, 2, 1.0, 0, 1),
+    (7, 0.0, 20, 0.0, 2, 1.0, 0, 0), (7, 0.0, 20, 0.0, 0, 0.0, 0, 0), (12, 0.0, 3, 1.0, 2, 1.0, 0, 0), (3, 0.0, 60, 0.0, 0, 0.0, 0, 0),
+    (1, 1.0, 20, 0.0, 3, 0.0, 0, 0), (2, 1.0, 12, 0.0, 0, 0.0, 0, 0), (1, 1.0, 60, 0.0, 60, 0.0, 0, 0), (4, 1.0, 0, 0.0, 12, 0.0, 0, 0),
+    (2, 1.0, 20, 0.0, 2, 1.0, 0, 0), (3, 1.0, 2, 1.0, 20, 0.0, 0, 0), (6, 0.9, 5, 1.0, 6, 0.0, 0, 0), (3, 0.0, 60, 0.0, 2, 1.0, 0, 0),
     (2, 1.0, 2, 1.0, 3, 1.0, 0, 0), (5, 1.0, 0, 0.0, 4, 1.0, 0, 0), (12, 0.9, 10, 0.8, 15, 0.9, 0, 0),
     (3, 0.0, 2, 1.0, 4, 1.0, 0, 0), (4, 0.0, 3, 0.0, 2, 0.0, 0, 0), (9, 0.6, 60, 0.0, 8, 0.7, 0, 0),
     (20, 0.7, 5, 1.0, 30, 0.8, 0, 0), (6, 0.0, 5, 0.9, 0, 0.0, 0, 0), (2, 0.5, 90, 0.0, 3, 1.0, 0, 0),
 )
-#: Labelled elements with a side name: the share of the page's running text that one holds, whether it
+#: Labelled forms and elements with a side name: the share of the page's running text that one holds, whether it
 #: holds the page's heading or main element (1 yes, 0 these lie elsewhere, 0.5 the page has none), and
 #: whether it is a frame around the article, whose blocks are judged like any others.
 LABELLED_NAMED = (
@@ -92,7 +111,7 @@ LABELLED_NAMED = (
     (0.0, 0.0, 0), (0.02, 0.0, 0), (0.3, 0.0, 0), (0.6, 0.0, 0), (0.8, 0.0, 0), (0.95, 0.0, 0), (0.02, 0.5, 0), (0.3, 0.5, 0),
     (0.5, 0.5, 0), (0.01, 1.0, 0), (0.3, 1.0, 0),
 )
-_DEPTH = 10
+_DEPTH = 20
 
 
 def fit_tree(rows: np.ndarray, labels: np.ndarray, depth: int = _DEPTH):
@@ -138,7 +157,7 @@ class _Hidden:
 
 @dataclass(slots=True)
 class _Named:
-    """An element with a side name, or the page itself, and the running words and headings in it."""
+    """A form, an element with a side name or the page itself, and the running words and headings in it."""
 
     around: _Named | None
     words: int = 0
@@ -161,15 +180,15 @@ class _Block:
     within: _Open
 
 
-class _Blocks(HTMLParser):
-    """Collects the shown blocks in page order.
+class _Blocks:
+    """The shown blocks of a page, in its order.
 
     End tags may be missing: an element also ends with the one around it, and
-    where HTML lets authors leave the tag out.
+    where HTML lets authors leave the tag out. What follows a tag that never
+    ends is not text. Time and memory grow with the page's length, however broken it is.
     """
 
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
+    def __init__(self, html: str):
         self.blocks: list[_Block] = []
         self._named = [_Named(None)]
         self._open = [_Open("", 0, None, self._named[0])]
@@ -178,6 +197,44 @@ class _Blocks(HTMLParser):
         self._link = False
         self._texts: list[str] = []
         self._linked = 0
+        self._read(html)
+        self._settle()
+
+    def _read(self, html: str) -> None:
+        at, unended = 0, set()
+        while at < len(html):
+            start = html.find("<", at)
+            if start != at:
+                self._add_text(html[at:start] if start > 0 else html[at:])
+            if start < 0:
+                return
+            if tag := _TAG.match(html, start):
+                at, name = tag.end(), tag[2].lower()
+                if tag[1]:
+                    self._end_element(name)
+                    continue
+                self._start_element(name, tag[3])
+                if name in _PLAIN and name not in unended:
+                    if end := _PLAIN[name].search(html, at):
+                        self._add_text(html[at:end.start()])
+                        at = end.start()
+                    elif name in ("script", "style"):
+                        return
+                    else:
+                        unended.add(name)
+            elif html.startswith("<!--", start):
+                at = html.find("-->", start + 2) + 3
+                if at < 3:
+                    return
+            elif _STARTED.match(html, start):
+                return
+            elif html[start + 1:start + 2] in ("!", "?", "/"):
+                at = html.find(">", start) + 1
+                if not at:
+                    return
+            else:
+                self._add_text("<")
+                at = start + 1
 
     def _end_block(self) -> None:
         top = self._open[-1]
@@ -205,7 +262,7 @@ class _Blocks(HTMLParser):
                 return None
         return None
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def _start_element(self, tag: str, attributes: str) -> None:
         if tag == "br":
             self._texts.append(" ")
             return
@@ -230,8 +287,9 @@ class _Blocks(HTMLParser):
                 place = -1
             elif tag in MAIN_ELEMENTS and place >= 0:
                 place = 1
-            if attrs and tag not in NEVER_SIDE and any(
-                    k in ("class", "id", "role") and v and not SIDE_NAMES.isdisjoint(_NAME.findall(v.lower())) for k, v in attrs):
+            if tag == "form" or attributes and tag not in NEVER_SIDE and any(
+                    key.lower() in ("class", "id", "role") and not SIDE_NAMES.isdisjoint(_NAME.findall(value.lower()))
+                    for key, value in _ATTRIBUTE.findall(attributes)):
                 named = _Named(named)
                 self._named.append(named)
             # An article in an element with a side name may be a comment.
@@ -244,7 +302,7 @@ class _Blocks(HTMLParser):
         self._open.append(_Open(tag, place, hidden, named))
         self._counts[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_element(self, tag: str) -> None:
         if tag in INLINE:
             if tag == "a":
                 self._link = False
@@ -256,13 +314,13 @@ class _Blocks(HTMLParser):
         if ended and tag in HIDDEN:
             ended.hidden.closed = True
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
+        data = unescape(_NO_CHARACTER.sub("\uFFFD", data)) if "&" in data else data
         self._texts.append(data)
         if self._link:
             self._linked += len(data.split())
 
-    def close(self) -> None:
-        super().close()
+    def _settle(self) -> None:
         self._end_block()
         for hidden in self._hidden:
             hidden.closed = hidden.closed or bool(hidden.around and hidden.around.closed)
@@ -284,13 +342,11 @@ class _Blocks(HTMLParser):
 
 def main_text(html: str) -> str:
     """The article's blocks, white space made single, joined by one space."""
-    parser = _Blocks()
-    parser.feed(html)
-    parser.close()
-    figures = [(0, 0.0), *((b.words, b.linked / b.words) for b in parser.blocks), (0, 0.0)]
+    page = _Blocks(html)
+    figures = [(0, 0.0), *((b.words, b.linked / b.words) for b in page.blocks), (0, 0.0)]
     tree = article_tree()
-    return " ".join(b.text for i, b in enumerate(parser.blocks) if _decide(
-        tree, (*figures[i + 1], *figures[i], *figures[i + 2], b.within.place, *parser.side(b.within.named))))
+    return " ".join(b.text for i, b in enumerate(page.blocks) if _decide(
+        tree, (*figures[i + 1], *figures[i], *figures[i + 2], b.within.place, *page.side(b.within.named))))
 
 
 @F.arrow_udf(returnType=StringType())

@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -49,6 +50,38 @@ def test_side_names_do_not_drop_the_article():
     assert main_text(f'<div class="has-sidebar"><div class="post">{paragraphs}</div></div>') == whole
 
 
+def test_words_and_links_decide_where_elements_do_not():
+    menu = "<div><a href=/>Home</a></div><div><a href=/a>About us</a></div><div><a href=/b>Prices</a></div>"
+    end = "<div><a href=/c>Imprint</a></div><div>Copyright Site 2020</div>"
+    for n in (12, 16, 20, 25, 30, 80):
+        paragraph = " ".join(["word"] * n)
+        assert main_text(f"{menu}<h1>Some heading</h1>{f'<p>{paragraph}' * 6}{end}") == " ".join(["Some heading", *[paragraph] * 6])
+    text = "These words are the article and they go on for a while, as articles do."
+    links = "<ul><li><a href=/1>One more story</a><li><a href=/2>Another story</a><li><a href=/3>The last story</a></ul>"
+    assert main_text(f"<article><h1>Heading</h1><p>{text}{links}</article>") == f"Heading {text}"
+    assert main_text(f"<article><h1>Heading</h1><p>{text}<p><a href=/1>Its source</a><p>{text}</article>") == (
+        f"Heading {text} Its source {text}")
+
+
+def test_a_form_around_the_page_is_a_frame():
+    text = "These words are the article and they go on for a while, as articles do."
+    search = "<form><label>Search this site for</label><input></form>"
+    for start, end in (("<article>", "</article>"), ("<div>", "</div>")):
+        page = f"{start}<h1>Heading</h1><p>{text}<p>{text}{end}"
+        assert main_text(f"<body><form><nav><a href=/>Home</a></nav>{page}</form>") == f"Heading {text} {text}"
+        assert main_text(f"<body>{search}{page}") == f"Heading {text} {text}"
+
+
+def test_broken_markup_takes_little_time():
+    text = "These words are the article and they go on for a while, as articles do."
+    broken = ("<a ", '<a "', "<a b='>", '<a b=">"', "<!--", "<![", "</a ", "<", "&#", "<title>", "<li><div>", "<p><b>", "<td><b>")
+    for piece in broken:
+        start = time.perf_counter()
+        assert main_text(f"<article><p>{text}</article>{piece * 50_000}").startswith(text)
+        assert time.perf_counter() - start < 3
+    assert main_text(f"<article><![x]><?y><p>1 < 2 &#{'1' * 5000}; &#x41;</article>") == "1 < 2 \ufffd A"
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = random.Random(1)
     rows = {i: [rng.gauss(0, 1) for _ in range(8)] for i in range(300)}
