@@ -115,6 +115,44 @@ def test_each_speaker_is_the_assistant_once(spark):
     assert [bob.text[m.start:m.start + m.length] for m in bob["mask"]] == ["Hello<|end|>"]
 
 
+def _sides(messages, segment, context):
+    """What each segment of one dialogue shows: its messages, and which of them the speaker is trained on."""
+    ordered = sorted(messages)
+    sides = {}
+    for part in range(-(-len(ordered) // segment)):
+        first = part * segment
+        new = ordered[first:first + segment]
+        before = [m for i, m in enumerate(ordered[:first]) if i >= first - context or i < context and m[1] == "system"]
+        for speaker in {m[1] for m in new} - {"system"}:
+            sides[speaker, part] = ([m[2] for m in before + new], [m[2] + "<|end|>" for m in new if m[1] == speaker])
+    return sides
+
+
+def test_long_dialogues_keep_their_context(spark):
+    # Made-up chat turns.
+    rng = random.Random(5)
+    turns = [(i, rng.choice(["ann", "bob", "eve"]) if i > 1 else "system", f"words {i}") for i in range(600)]
+    turns += [(700, "late", "once"), (699, "system", "stay calm")]
+    table = spark.createDataFrame([(7, *t) for t in turns] + [(8, 0, "ann", "hi")], "conv_id long, turn int, role string, text string")
+    for segment, context in ((1024, 512), (50, 20), (7, 7), (601, 3)):
+        found = {}
+        for r in rotate_perspectives(table, segment, context).where("conv_id = 7").collect():
+            shown = [m.split("|>\n", 1)[1] for m in r.text.split("<|end|>\n")[:-1]]
+            found[r.speaker, r.segment] = shown, [r.text[m.start:m.start + m.length] for m in r["mask"]]
+        assert found == _sides(turns, segment, context)
+    one = rotate_perspectives(table).where("conv_id = 7 AND speaker = 'ann'").collect()
+    assert [r.n_messages for r in one] == [602]
+
+
+def test_messages_without_a_turn_all_stay(spark):
+    # Made-up chat turns.
+    table = spark.createDataFrame([(1, None, "ann", "hi")] * 30 + [(1, 4, "bob", "yes")] * 2,
+                                  "conv_id long, turn int, role string, text string").repartition(3)
+    assert {(r.speaker, r.n_messages) for r in rotate_perspectives(table).collect()} == {("ann", 31), ("bob", 31)}
+    assert sum(len(r["mask"]) for r in rotate_perspectives(table, 8, 2).collect()) == 31
+    assert rotate_perspectives(table.limit(0)).count() == 0
+
+
 def test_equally_near_vectors_go_by_id(spark):
     vectors = [(i, [float(i == j) for j in range(32)]) for i in range(32)]
     random.Random(2).shuffle(vectors)
