@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumeline.llm.tables import read, tokenizer_file
+from plumeline.sources.tables import materialize
 
 #: The public split pattern of byte-level BPE vocabularies.
 WORDS = regex.compile(
@@ -244,14 +245,21 @@ def token_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     A null text counts as empty. Repeated rows each give a row. Texts go to
     Python in batches of :data:`BATCH_TEXTS`, since several batches of whole
-    texts and ids are in an executor's memory at once; the session keeps that setting.
+    texts and ids are in an executor's memory at once. The digests are written
+    before the session gets its own batch size back.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_TEXTS)
     definition = tokenizer_file("byte_bpe_50k.json").read_text()
     encode, decode = encoder(spark, definition), decoder(spark, definition)
     docs = read(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     coded = docs.select("doc_id", encode("text").alias("ids"))
-    return coded.select(
+    digests = coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, BATCH_TEXTS)
+    try:
+        return materialize(digests, "token-digests")
+    finally:
+        spark.conf.set(setting, before)

@@ -36,6 +36,8 @@ RULES = {
 #: is seldom wrong about good documents, but sees only some kinds of bad ones.
 PRIOR_VOTES, RIGHT_ON_GOOD, RIGHT_ON_BAD = 20.0, 0.99, 0.4
 ROUNDS = 50
+#: Digits of a word count, in binary, up to which a window's hash and position share a long.
+SHARED_BITS = 17
 
 
 def _without(text: str, characters: str) -> Column:
@@ -50,6 +52,11 @@ def _is_capital(word: Column) -> Column:
     return (word == F.upper(word)) & (word != F.lower(word))
 
 
+def _is_letterless(word: Column) -> Column:
+    """Holds no letter of any script. Most words with letters change with their case, which is quicker to see."""
+    return (word == F.upper(word)) & (word == F.lower(word)) & ~word.rlike(r"\p{L}")
+
+
 def quality_signals(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with the word counts and shares that the rules judge.
 
@@ -67,16 +74,27 @@ def quality_signals(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "*", F.size("_words").cast("long").alias("n_words"),
         F.transform("_words", lambda w: F.xxhash64(w)).alias("_hashes"))
     # A window's hash shares a long with its position, so sorting brings equal windows together.
+    # In longer texts too little of the hash would be left, so there both are kept whole.
     bits = F.length(F.bin("n_words"))
-    windows = hashed.select("*", bits.alias("_bits")).withColumn("_sorted", F.sort_array(F.expr("""
-        transform(slice(_hashes, 1, greatest(size(_hashes) - 2, 0)), (h, i) ->
-            shiftleft(xxhash64(h, get(_hashes, i + 1), get(_hashes, i + 2)), _bits) + i)""")))
+    starts = "slice(_hashes, 1, greatest(size(_hashes) - 2, 0))"
+    window = "xxhash64(h, get(_hashes, i + 1), get(_hashes, i + 2))"
+    windows = hashed.select("*", bits.alias("_bits")).select(
+        "*",
+        F.when(F.col("_bits") <= SHARED_BITS, F.expr(
+            f"sort_array(transform({starts}, (h, i) -> shiftleft({window}, _bits) + i))")).alias("_sorted"),
+        F.when(F.col("_bits") > SHARED_BITS, F.expr(
+            f"sort_array(transform({starts}, (h, i) -> struct({window} AS hash, i AS at)))")).alias("_pairs"))
     repeats = windows.withColumn("_repeats", F.expr("""
-        sort_array(transform(
-            filter(_sorted, (w, i) ->
-                coalesce(shiftright(w, _bits) = shiftright(get(_sorted, i - 1), _bits), false)
-                OR coalesce(shiftright(w, _bits) = shiftright(get(_sorted, i + 1), _bits), false)),
-            w -> w & (shiftleft(1L, _bits) - 1)))"""))
+        sort_array(coalesce(
+            transform(
+                filter(_sorted, (w, i) ->
+                    coalesce(shiftright(w, _bits) = shiftright(get(_sorted, i - 1), _bits), false)
+                    OR coalesce(shiftright(w, _bits) = shiftright(get(_sorted, i + 1), _bits), false)),
+                w -> w & (shiftleft(1L, _bits) - 1)),
+            transform(
+                filter(_pairs, (w, i) ->
+                    coalesce(w.hash = get(_pairs, i - 1).hash, false) OR coalesce(w.hash = get(_pairs, i + 1).hash, false)),
+                w -> cast(w.at AS bigint))))"""))
     counted = repeats.select(
         *kept, "n_words", "_text", "_words",
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
@@ -89,7 +107,7 @@ def quality_signals(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return counted.select(
         *kept, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         _share(F.col("n_symbols"), F.col("n_words")).alias("symbols_per_word"),
-        _share(F.size(F.filter("_words", lambda w: F.lower(w) == F.upper(w))), F.col("n_words")).alias("letterless_words"),
+        _share(F.size(F.filter("_words", _is_letterless)), F.col("n_words")).alias("letterless_words"),
         _share(F.size(F.filter("_words", _is_capital)), F.col("n_words")).alias("capital_words"),
         _share(_without("_text", "!?"), F.col("n_words")).alias("marks_per_word"),
         _share(F.col("n_repeat_words"), F.col("n_words")).alias("repeated_words"),

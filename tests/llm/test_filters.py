@@ -25,6 +25,7 @@ def test_quality_counts_equal_brute_force(spark, documents):
     rng = random.Random(3)
     texts = [None, "", " ", "a", "a b", "a a a a", "x\n\nx\nx y\n \nx"]
     texts += ["".join(rng.choice(["a", "b", " ", " ", "\n", "é|", "\x0b", "\xa0"]) for _ in range(60)) for _ in range(200)]
+    texts.append(" ".join(str(rng.randrange(60)) for _ in range(140_000)))
     rows = quality_signals(documents(enumerate(texts))).collect()
     names = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     assert {r.doc_id: tuple(r[n] for n in names) for r in rows} == {i: _counts(t) for i, t in enumerate(texts)}
@@ -43,6 +44,15 @@ def test_rules_keep_clean_texts_and_all_columns(spark, documents):
     assert fit_weights(quality_signals(documents([]))).good
 
 
+def test_words_of_scripts_without_case_have_letters(spark, documents):
+    rng = random.Random(9)
+    def text(letters):
+        return " ".join("".join(rng.choice(letters) for _ in range(rng.choice([2, 3, 4]))) for _ in range(90))
+    docs = documents(enumerate([text("가나다라마바사"), text("ابتثجح"), text("कखगघङ"), text("abc"), text("12.-"), text("12.-a")]))
+    shares = {r.doc_id: r.letterless_words for r in quality_signals(docs).collect()}
+    assert [shares[i] for i in range(5)] == [0, 0, 0, 0, 1] and 0 < shares[5] < 1
+
+
 def test_toxicity_is_learnt_from_labels(spark, documents):
     rng = random.Random(6)
     words = ["".join(rng.choice("aeioubdglmr") for _ in range(5)) for _ in range(300)]
