@@ -7,8 +7,9 @@ coordinates estimates the whole distance, and scanned in blocks of columns:
 after each block a test drops the candidates that are too far with high
 probability. What is left is measured exactly on the original vectors.
 
-Equal vectors are one candidate that carries its smallest ids, and long lists
-are cut into parts of bounded size, so no vector or list is too common.
+Equal vectors are one candidate that carries its smallest ids. Long lists are
+cut into parts of bounded size and queries into blocks, so no vector or list is
+too common and a task's memory does not grow with the table.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from plumeline.sources.tables import materialize
 
 #: Distinct vectors that the centroids are fitted on at most, and rounds of fitting.
 SAMPLE, FITTING_ROUNDS = 20_000, 8
-#: Vectors scanned by one task at a time.
-PART_ROWS = 4_096
+#: Vectors scanned by one task at a time, and about how many queries it answers.
+PART_ROWS, QUERY_ROWS = 4_096, 16_384
 #: Columns of a block, and how many deviations a distance may lie above its estimate.
 BLOCK, DEVIATIONS = 16, 2.1
 
@@ -85,7 +86,7 @@ def _usable(vector: Column) -> Column:
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col: str = "embedding",
-                       k: int = 10, lists_per_root: float = 0.5, probed: float = 0.7) -> DataFrame:
+                       k: int = 10, lists_per_root: float = 0.5, probed: float = 0.7, query_rows: int = QUERY_ROWS) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` nearest other rows.
 
     The score is the Euclidean distance in double precision; ties go to the
@@ -121,11 +122,14 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
     placed = materialize(distinct.withColumn("list", nearest_lists(1)[0]), "inverted-lists")
     parts = placed.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
     stored = placed.join(F.broadcast(parts), "list").withColumn(
-        "part", F.pmod(F.xxhash64("first_id"), "parts").cast("int")).select("list", "part", "ids", "vector")
+        "part", F.pmod(F.xxhash64("first_id"), "parts").cast("int"))
     queries = known.where("is_query").groupBy("vector").agg(F.min("id").alias("query"))
+    blocks = math.ceil(queries.count() / query_rows) or 1
+    stored = stored.select("list", "part", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "ids", "vector")
     asked = (queries.select("query", "vector", F.explode(nearest_lists(math.ceil(probed * lists))).alias("list"))
              .join(F.broadcast(parts), "list")
-             .select("list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "query", "vector"))
+             .select("list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+                     F.pmod(F.xxhash64("query"), F.lit(blocks)).cast("int").alias("block"), "query", "vector"))
 
     def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
         found: dict[str, list] = {"query": [], "ids": [], "score": []}
@@ -145,7 +149,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, id_col: str = "vec_
                                           ("ids", rows.schema.field("ids").type), ("score", pa.float64())]))
 
     kind = known.schema["id"].dataType.simpleString()
-    hits = asked.groupBy("list", "part").cogroup(stored.groupBy("list", "part")).applyInArrow(
+    place = ["list", "part", "block"]
+    hits = asked.groupBy(*place).cogroup(stored.groupBy(*place)).applyInArrow(
         search, f"query {kind}, ids array<{kind}>, score double")
     best = Window.partitionBy("query").orderBy("score", "vec_id")
     near = (hits.select("query", "score", F.explode("ids").alias("vec_id"))

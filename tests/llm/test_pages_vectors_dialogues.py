@@ -4,6 +4,7 @@ import math
 import random
 import time
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from plumeline.llm.extraction import main_text
@@ -160,3 +161,23 @@ def test_equally_near_vectors_go_by_id(spark):
     found = nearest_neighbours(table, F.col("vec_id") % 31 == 0, probed=1.0).collect()
     ranked = {q: [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] for q in (0, 31)}
     assert ranked == {0: [*range(1, 11)], 31: [*range(10)]}
+
+
+def test_blocks_of_queries_find_the_same(spark):
+    rng = random.Random(7)
+    table = spark.createDataFrame([(i, [rng.gauss(0, 1) for _ in range(16)]) for i in range(500)], "vec_id long, embedding array<float>")
+    whole, blocks = (nearest_neighbours(table, F.col("vec_id") % 5 == 0, query_rows=n).collect() for n in (1000, 9))
+    assert len(whole) == 1000 and sorted(whole) == sorted(blocks)
+
+
+def test_default_settings_find_nine_in_ten(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(3000, 64)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = nearest_neighbours(table, F.col("vec_id") % 50 == 0).collect()
+    hits = 0
+    for query in range(0, 3000, 50):
+        distances = np.sqrt(((vectors.astype(float) - vectors[query]) ** 2).sum(1))
+        distances[query] = np.inf
+        hits += len({r.vec_id for r in found if r.query_id == query} & set(np.argsort(distances)[:10].tolist()))
+    assert hits >= 0.9 * 600
