@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumeline.functions.strict import NUMBER_PATTERN, is_number
@@ -36,6 +36,18 @@ def column_fill(staged: DataFrame, table: str) -> DataFrame:
         F.lit(table).alias("table_name"), "of.pos", "of.column_name", "row_count", "of.counts.*")
 
 
+def _digits_written_out(value: Column) -> Column:
+    """Digits before and after the point of a number with an exponent, once it is written without one."""
+    whole, fraction, power = (F.regexp_extract(value, NUMBER_PATTERN, i) for i in (2, 3, 4))
+    digits, point = F.concat(whole, fraction), F.length(whole) + F.coalesce(power.try_cast("int"), F.lit(0))
+    significant = F.ltrim(digits, F.lit("0"))
+    before = point - (F.length(digits) - F.length(significant))
+    after = F.length(F.rtrim(digits, F.lit("0"))) - point
+    nonzero = F.length(significant) > 0
+    return F.struct(F.when(nonzero, F.greatest(before, F.lit(0))).otherwise(0).alias("whole"),
+                    F.when(nonzero, F.greatest(after, F.lit(0))).otherwise(0).alias("after"))
+
+
 def column_types(feeds: dict[str, DataFrame]) -> DataFrame:
     """What the text columns of feeds hold: integers, decimals, times or other text, and how long.
 
@@ -44,27 +56,33 @@ def column_types(feeds: dict[str, DataFrame]) -> DataFrame:
     the point when written out without exponent; ``longest`` is the most characters.
     """
     value = F.col("value")
-    sign_whole, fraction, power = (F.regexp_extract(value, NUMBER_PATTERN, i) for i in (2, 3, 4))
-    digits = F.concat(sign_whole, fraction)
+    names = [(name, i, c) for name, feed in feeds.items() for i, c in enumerate(feed.columns, 1)]
+    first = {name: at for at, (name, i, _) in enumerate(names) if i == 1}
     cells = reduce(DataFrame.union, [
-        feed.select(F.explode(F.array(*[
-            F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column_name"), F.col(c).alias("value"))
-            for i, c in enumerate(feed.columns, 1)])).alias("cell")).select(F.lit(name).alias("table_name"), "cell.*")
+        feed.select(F.posexplode(F.array(*feed.columns)).alias("at", "value"))
+        .select((F.col("at") + first[name]).alias("at"), F.nullif(value, F.lit("")).alias("value"))
         for name, feed in feeds.items()])
-    read = cells.select(
-        "table_name", "pos", "column_name", F.nullif(value, F.lit("")).alias("value"), is_number(value).alias("number"),
-        digits.alias("digits"), (F.length(sign_whole) + F.coalesce(power.try_cast("int"), F.lit(0))).alias("point"))
-    number, nonzero = F.col("number"), F.length(F.ltrim(F.col("digits"), F.lit("0"))) > 0
-    whole = F.col("point") - (F.length("digits") - F.length(F.ltrim(F.col("digits"), F.lit("0"))))
-    after = F.length(F.rtrim(F.col("digits"), F.lit("0"))) - F.col("point")
-    integer = value.rlike(r"^[+-]?[0-9]+\z")
-    return read.groupBy("table_name", "pos", "column_name").agg(
+    # Most values are plain numbers: what only times or exponents need is worked out for those alone. As functions
+    # of an array's items these long expressions stay out of the code generated for all values, which has to be short
+    # to be compiled.
+    has_power = value.contains("e") | value.contains("E")
+    read = cells.select("at", "value", is_number(value).alias("number"), F.when(
+        value.contains(":"), F.exists(F.array(value), lambda v: instant(v).isNotNull())).otherwise(False).alias("time"))
+    unsigned = F.ltrim(value, F.lit("+-"))
+    plain = F.struct(F.length(F.ltrim(F.substring_index(unsigned, ".", 1), F.lit("0"))).alias("whole"),
+                     F.when(value.contains("."), F.length(F.rtrim(F.substring_index(value, ".", -1), F.lit("0"))))
+                     .otherwise(0).alias("after"))
+    sized = read.withColumn("size", F.when(F.col("number"), F.when(
+        has_power, F.get(F.transform(F.array(value), _digits_written_out), F.lit(0))).otherwise(plain)))
+    number, time = F.col("number"), F.col("time")
+    integer = number & ~value.contains(".") & ~has_power
+    counted = sized.groupBy("at").agg(
         F.count_if(integer).alias("integers"), F.count_if(number & ~integer).alias("decimals"),
-        F.count_if(instant(value).isNotNull()).alias("times"),
-        F.count_if(value.isNotNull() & ~number & instant(value).isNull()).alias("others"),
-        F.max(F.when(number, F.when(nonzero, F.greatest(whole, F.lit(0))).otherwise(0))).alias("whole_digits"),
-        F.max(F.when(number, F.when(nonzero, F.greatest(after, F.lit(0))).otherwise(0))).alias("scale"),
-        F.max(F.length("value")).alias("longest"))
+        F.count_if(time).alias("times"), F.count_if(value.isNotNull() & ~number & ~time).alias("others"),
+        F.max("size.whole").alias("whole_digits"), F.max("size.after").alias("scale"), F.max(F.length("value")).alias("longest"))
+    named = F.array(*[F.struct(F.lit(name).alias("table_name"), F.lit(i).alias("pos"), F.lit(c).alias("column_name"))
+                      for name, i, c in names])
+    return counted.select(F.get(named, F.col("at")).alias("of"), "*").select("of.*", *counted.columns[1:])
 
 
 def run_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
