@@ -300,7 +300,7 @@ def pass_tracks(alts: DataFrame) -> DataFrame:
     minute = 60 * MICROS_PER_SECOND
     first, last, nadir = (ntz_micros(F.col(c)) for c in ("first_time", "last_time", "nadir"))
     minutes = F.sequence(F.ceil((first - nadir) / minute), F.floor((last - nadir) / minute)).cast("array<int>")
-    moments = F.transform(minutes, lambda m: F.struct(m.alias("minute"), (nadir + m * F.lit(minute)).alias("at")))
+    moments = F.transform(minutes, lambda m: F.struct(m.alias("minute"), (nadir + m.cast("long") * F.lit(minute)).alias("at")))
     moments = _passes(marked).select("pass_no", F.explode(moments).alias("moment")).select("pass_no", "moment.*")
     series = marked.select(ntz_micros(F.col("time_stamp")).alias("time"), "altitude")
     # The next reading is the latest one when time runs backwards.
