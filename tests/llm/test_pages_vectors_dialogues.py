@@ -124,7 +124,7 @@ def _sides(messages, segment, context):
         first = part * segment
         new = ordered[first:first + segment]
         before = [m for i, m in enumerate(ordered[:first]) if i >= first - context or i < context and m[1] == "system"]
-        for speaker in {m[1] for m in new} - {"system"}:
+        for speaker in {m[1] for m in ordered} - {"system"}:
             sides[speaker, part] = ([m[2] for m in before + new], [m[2] + "<|end|>" for m in new if m[1] == speaker])
     return sides
 
@@ -145,6 +145,25 @@ def test_long_dialogues_keep_their_context(spark):
     assert [r.n_messages for r in one] == [602]
 
 
+def test_each_side_of_a_very_long_dialogue_is_whole(spark):
+    # Made-up chat turns; one speaker is heard only once, at the start.
+    turns = [(0, "system", "Be kind.")] + [(i, "eve" if i == 1 else "ann" if i % 2 else "bob", f"words {i}") for i in range(1, 2500)]
+    table = spark.createDataFrame([(7, *t) for t in turns], "conv_id long, turn int, role string, text string")
+    sides = rotate_perspectives(table).collect()
+    assert {(r.speaker, r.segment, r.n_messages) for r in sides} == {(s, 0, 2500) for s in ("ann", "bob", "eve")}
+    for r in sides:
+        assert [m.split("|>\n", 1)[1] for m in r.text.split("<|end|>\n")[:-1]] == [t[2] for t in turns]
+        assert len(r["mask"]) == sum(t[1] == r.speaker for t in turns)
+
+    # Where a row cannot hold all of it, every side still has every message.
+    parts = rotate_perspectives(table, row_chars=8000).collect()
+    assert max(r.segment for r in parts) > 2 and max(sum(map(len, r.text.split("|>\n"))) for r in parts) < 3 * 8000
+    for speaker in ("ann", "bob", "eve"):
+        shown = {m.split("|>\n", 1)[1] for r in parts if r.speaker == speaker for m in r.text.split("<|end|>\n")[:-1]}
+        assert shown == {t[2] for t in turns}
+        assert sum(len(r["mask"]) for r in parts if r.speaker == speaker) == sum(t[1] == speaker for t in turns)
+
+
 def test_messages_without_a_turn_all_stay(spark):
     # Made-up chat turns.
     table = spark.createDataFrame([(1, None, "ann", "hi")] * 30 + [(1, 4, "bob", "yes")] * 2,
