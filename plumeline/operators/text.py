@@ -25,11 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from plumeline.sources.tables import keep_for_reuse
+from plumeline.sources.tables import keep_for_reuse, materialize
 
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 # Vocabularies up to this many distinct terms are broadcast to the token join.
 BROADCAST_TERMS = 1_000_000
+# Ids on several rows, up to this many, are broadcast to the documents.
+BROADCAST_IDS = 1_000_000
 # The English stop-word list used for search: the first 127 words of Spark's
 # default English list, which is the classic search-engine list ending at "now".
 STOP_WORD_COUNT = 127
@@ -39,21 +41,37 @@ def english_stop_words() -> list[str]:
     return StopWordsRemover.loadDefaultStopWords("english")[:STOP_WORD_COUNT]
 
 
-def token_positions(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, pos, term): every token of every document, lower-cased, numbered from 1."""
+def _terms_of_each(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, term, positions) for each distinct term of each row of ``docs``, without moving any row."""
     tokens = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(TOKEN_PATTERN), 0)
-    exploded = docs.select(F.col(id_col).alias("id"), F.posexplode(tokens).alias("_p", "_tok"))
-    return exploded.select("id", (F.col("_p") + 1).cast("int").alias("pos"),
-                           F.lower("_tok").alias("term"))
+    placed = docs.select(F.col(id_col).alias("id"), F.sort_array(F.transform(
+        tokens, lambda token, i: F.struct(F.lower(token).alias("term"), (i + 1).alias("pos")))).alias("placed"))
+    # Sorted tokens of one term are neighbours: where the term changes, the next run begins.
+    starts = placed.select("id", "placed", F.array_compact(F.transform("placed", lambda token, i: F.when(
+        (i == 0) | (F.get("placed", i - 1)["term"] != token["term"]), i))).alias("starts"))
+    runs = F.transform("starts", lambda start, k: F.struct(
+        F.get("placed", start)["term"].alias("term"),
+        F.slice("placed", start + 1, F.coalesce(F.get("starts", k + 1), F.size("placed")) - start)["pos"].alias("positions")))
+    return starts.select("id", F.explode(runs).alias("run")).select("id", "run.*")
 
 
 def term_positions(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, term, positions): one row per document and distinct term."""
-    return (
-        token_positions(docs, id_col, text_col)
-        .groupBy("id", "term")
-        .agg(F.sort_array(F.collect_list("pos")).alias("positions"))
-    )
+    """(id, term, positions): one row per document and distinct term.
+
+    Terms are gathered within each row. Only rows that share their id with
+    others are brought together, to give one document.
+    """
+    ids = docs.select(F.col(id_col).alias("shared_id"))
+    shared = materialize(ids.groupBy("shared_id").count().where("count > 1").select("shared_id"), "shared-ids")
+    n_shared = shared.count()
+    if not n_shared:
+        return _terms_of_each(docs, id_col, text_col)
+    if n_shared <= BROADCAST_IDS:
+        shared = F.broadcast(shared)
+    same = F.col(id_col).eqNullSafe(F.col("shared_id"))
+    together = _terms_of_each(docs.join(shared, same, "left_semi"), id_col, text_col).groupBy("id", "term").agg(
+        F.sort_array(F.flatten(F.collect_list("positions"))).alias("positions"))
+    return _terms_of_each(docs.join(shared, same, "left_anti"), id_col, text_col).unionByName(together)
 
 
 def stem_vocabulary(terms: DataFrame, stemmer: Callable[[str], str] | None) -> DataFrame:
@@ -78,17 +96,17 @@ def search_vectors(docs: DataFrame, id_col: str, text_col: str,
     Documents without lexemes keep a row with an empty array.
     """
     stops = list(stop_words)
-    tokens = token_positions(docs, id_col, text_col).where(~F.col("term").isin(stops))
+    terms = term_positions(docs, id_col, text_col).where(~F.col("term").isin(stops))
     # The stemmed vocabulary is kept once computed and counted; a vocabulary under
     # the limit is broadcast, a larger one joined by shuffle, where adaptive
     # execution splits the partitions of very common terms.
-    vocab = keep_for_reuse(stem_vocabulary(tokens, stemmer))
+    vocab = keep_for_reuse(stem_vocabulary(terms, stemmer))
     if vocab.count() <= BROADCAST_TERMS:
         vocab = F.broadcast(vocab)
     postings = (
-        tokens.join(vocab, "term")
+        terms.join(vocab, "term")
         .groupBy("id", "lexeme")
-        .agg(F.sort_array(F.collect_list("pos")).alias("positions"))
+        .agg(F.sort_array(F.flatten(F.collect_list("positions"))).alias("positions"))
     )
     vectors = postings.groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct("lexeme", "positions"))).alias("search")

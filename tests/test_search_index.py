@@ -4,6 +4,7 @@ import re
 import shutil
 
 from plumeline.functions.stemming import stem
+from plumeline.operators.text import term_positions
 from plumeline.plans.search import (
     SEARCH,
     run_event_search_index,
@@ -43,3 +44,17 @@ def test_found_events_hold_all_words(spark, sf001):
 
     want = {e.id for e in events.collect() if holds(e, "plume") and holds(e, "scans")}
     assert {r.id for r in run_keyword_search(spark, sf001).collect()} == want
+
+
+def test_terms_are_gathered_within_their_documents(spark):
+    texts = [(1, "The plume, the Plume"), (2, ""), (3, None), (4, "\u0130x one")]
+    docs = spark.createDataFrame(texts, "id long, text string")
+    terms = term_positions(docs, "id", "text")
+    assert "Exchange" not in terms._jdf.queryExecution().executedPlan().toString()
+    assert {(r.id, r.term): r.positions for r in terms.collect()} == {
+        (1, "the"): [1, 3], (1, "plume"): [2, 4], (4, "i\u0307x"): [1], (4, "one"): [2]}
+    # Rows that share an id, or have none, are one document each.
+    shared = spark.createDataFrame([*texts, (1, "a plume"), (None, "b"), (None, "b c")], "id long, text string")
+    found = {(r.id, r.term): r.positions for r in term_positions(shared, "id", "text").collect()}
+    assert found == {(1, "the"): [1, 3], (1, "plume"): [2, 2, 4], (1, "a"): [1], (None, "b"): [1, 1], (None, "c"): [2],
+                     (4, "i\u0307x"): [1], (4, "one"): [2]}
