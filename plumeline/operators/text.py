@@ -113,7 +113,8 @@ def search_vectors(docs: DataFrame, id_col: str, text_col: str,
     )
     empty = F.array().cast("array<struct<lexeme:string,positions:array<int>>>")
     ids = docs.select(F.col(id_col).alias("id"))
-    return ids.join(vectors, "id", "left").select(
+    # Both sides grow with the documents, so neither is broadcast.
+    return ids.join(vectors.hint("merge"), "id", "left").select(
         "id", F.coalesce(F.col("search"), empty).alias("search")
     )
 

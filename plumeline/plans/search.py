@@ -62,10 +62,13 @@ def event_search_index(vectors: DataFrame) -> DataFrame:
 
 def keyword_search(index: DataFrame, target_events: DataFrame, words=DEFAULT_QUERY,
                    match_all: bool = True) -> DataFrame:
-    """Events whose search vector holds all (or any) of ``words``."""
+    """Events whose search vector holds all (or any) of ``words``.
+
+    Found events and all events are joined by shuffle: both grow with the plan, so neither is broadcast.
+    """
     lexemes = normalise_query(words, stem)
     hits = keyword_matches(index, lexemes, match_all)
-    return target_events.join(hits, "id").select(
+    return target_events.join(hits.hint("merge"), "id").select(
         "id", "time_stamp", "event", "title", F.col("matched").cast("long")
     )
 
@@ -77,7 +80,8 @@ def keyword_search_any(index: DataFrame, target_events: DataFrame, words=RANKED_
     better = Window.orderBy(F.desc("matched")).rowsBetween(Window.unboundedPreceding, -1)
     ranks = hits.groupBy("matched").count().select(
         "matched", (F.coalesce(F.sum("count").over(better), F.lit(0)) + 1).alias("rank"))
-    return target_events.join(hits.join(F.broadcast(ranks), "matched"), "id").select("id", "title", "matched", "rank")
+    ranked = hits.join(F.broadcast(ranks), "matched")
+    return target_events.join(ranked.hint("merge"), "id").select("id", "title", "matched", "rank")
 
 
 def _target_events(spark: SparkSession, data_dir: str) -> DataFrame:

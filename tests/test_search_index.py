@@ -4,7 +4,7 @@ import re
 import shutil
 
 from plumeline.functions.stemming import stem
-from plumeline.operators.text import term_positions
+from plumeline.operators.text import english_stop_words, search_vectors, term_positions
 from plumeline.plans.search import (
     SEARCH,
     run_event_search_index,
@@ -46,6 +46,16 @@ def test_found_events_hold_all_words(spark, sf001):
     assert {r.id for r in run_keyword_search(spark, sf001).collect()} == want
 
 
+def test_events_are_not_broadcast_to_their_matches(spark, sf0001):
+    for search in (run_keyword_search, run_keyword_search_any):
+        plan = search(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+        assert re.search(r"SortMergeJoin \[id#\d+L?\], \[id#\d+L?\], Inner", plan), plan
+    texts = spark.createDataFrame([(1, "Plumes, plume"), (2, None)], "id long, text string")
+    vectors = search_vectors(texts, "id", "text", english_stop_words(), stem)
+    assert "SortMergeJoin" in vectors._jdf.queryExecution().sparkPlan().toString()
+    assert {r.id: [(e.lexeme, e.positions) for e in r.search] for r in vectors.collect()} == {1: [("plume", [1, 2])], 2: []}
+
+
 def test_terms_are_gathered_within_their_documents(spark):
     texts = [(1, "The plume, the Plume"), (2, ""), (3, None), (4, "\u0130x one")]
     docs = spark.createDataFrame(texts, "id long, text string")
