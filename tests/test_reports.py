@@ -54,3 +54,10 @@ def test_ranked_search_ignores_order_repeats_and_stop_words(spark):
     again = sorted(search.keyword_search_any(index, events, ["vapor", "JETS plume plume"]).collect())
     assert first == again
     assert [(r.id, r.matched, r["rank"]) for r in first] == [(1, 3, 1), (2, 1, 2), (3, 1, 2)]
+
+
+def test_tracks_of_long_passes_have_every_minute(spark):
+    readings = spark.sql("""SELECT timestamp_ntz(time) AS time_stamp, CAST(altitude AS decimal(10,3)) AS altitude FROM VALUES
+        ('2005-03-09 08:00:00', 900), ('2005-03-09 09:00:00', 300), ('2005-03-09 10:00:00', 900) AS t(time, altitude)""")
+    found = {r.minute: r.altitude for r in telemetry.pass_tracks(readings).collect()}
+    assert found == {m: 300 + 10 * abs(m) for m in range(-60, 61)}
